@@ -79,3 +79,10 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = fresh_output(spark, name)
     write_parquet(df, path)
     return spark.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (shared) file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

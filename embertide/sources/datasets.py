@@ -61,19 +61,20 @@ def variable_dictionary(variables: DataFrame, dataset_id: int) -> DataFrame:
     return rows.select(*[F.col(c).cast(T.StringType()).alias(c) for c in DICTIONARY_COLUMNS])
 
 
-def dictionary_roles(variables: DataFrame, dataset_id: int) -> list[tuple[str, str]]:
-    """(name, role) of the dataset's variables, in dictionary order."""
-    ordered = variables.withColumn("_pos", F.monotonically_increasing_id())
-    rows = ordered.where(F.col("dataset_id") == dataset_id).orderBy("_pos").select("name", "role").collect()
-    return [(r["name"], r["role"]) for r in rows]
-
-
-def select_by_role(data: DataFrame, roles: list[tuple[str, str]], role: str) -> DataFrame:
-    """The ``ID`` variable, then every variable of ``role``, in dictionary
-    order; variables absent from the data are skipped."""
-    present = set(data.columns)
-    ids = [n for n, r in roles if r == "ID" and n in present]
-    chosen = [n for n, r in roles if r == role and n in present and n not in ids]
+def dictionary_roles(variables: DataFrame, dataset_id: int) -> dict[str, str]:
+    """Role of each of the dataset's variables, by name."""
+    rows = variables.where(F.col("dataset_id") == dataset_id).select("name", "role").distinct().collect()
+    return {r["name"]: r["role"] for r in rows}
+
+
+def select_by_role(data: DataFrame, roles: dict[str, str], role: str) -> DataFrame:
+    """The ``ID`` variable, then every variable of ``role``.
+
+    A table's rows carry no order, so variables follow the data's column
+    order; dictionary variables absent from the data are skipped.
+    """
+    ids = [c for c in data.columns if roles.get(c) == "ID"]
+    chosen = [c for c in data.columns if roles.get(c) == role and c not in ids]
     return data.select(*ids, *chosen)
 
 
