@@ -38,11 +38,15 @@ def nearest_rank_percentiles(
     return ranked.groupBy(*keys).agg(F.max("_total").alias("n"), *picks)
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
-    """Per key, the middle value, or the mean of the two middle values."""
+def exact_median(
+    df: DataFrame, keys: Sequence[str], value: str, name: str = "median", count_name: str | None = None
+) -> DataFrame:
+    """Per key, the middle value, or the mean of the two middle values (and,
+    with ``count_name``, the number of non-null values)."""
     ranked = _ranked_values(df.where(F.col(value).isNotNull()), keys, value)
     low_rank = F.floor((F.col("_total") + 1) / 2)
     high_rank = F.floor(F.col("_total") / 2) + 1
     low = F.min(F.when(F.col("_cum") >= low_rank, F.col(value)))
     high = F.min(F.when(F.col("_cum") >= high_rank, F.col(value)))
-    return ranked.groupBy(*keys).agg(((low + high) / 2).cast("double").alias(name))
+    extra = [F.max("_total").alias(count_name)] if count_name else []
+    return ranked.groupBy(*keys).agg(((low + high) / 2).cast("double").alias(name), *extra)
