@@ -50,3 +50,26 @@ def exact_median(
     high = F.min(F.when(F.col("_cum") >= high_rank, F.col(value)))
     extra = [F.max("_total").alias(count_name)] if count_name else []
     return ranked.groupBy(*keys).agg(((low + high) / 2).cast("double").alias(name), *extra)
+
+
+def banded_quantiles(
+    df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], band: float, names: Sequence[str]
+) -> DataFrame:
+    """Per key: ``n`` and, for each probability p, a value whose rank lies
+    within ``band * n`` of ``p * n``.
+
+    The rank taken is the integer nearest ``p * n`` when that is inside the
+    band, else ``ceil(p * n)`` (the value whose share of the cumulative
+    distribution covers ``p``). Ranks come from counts per distinct value,
+    so state is bounded by the number of distinct values, not rows.
+    """
+    ranked = _ranked_values(df.where(F.col(value).isNotNull()), keys, value)
+    total = F.col("_total")
+    picks = []
+    for p, name in zip(probs, names):
+        target = total * F.lit(p)
+        nearest = F.round(target)
+        rank = F.when(F.abs(nearest - target) <= total * F.lit(band), nearest).otherwise(F.ceil(target))
+        rank = F.greatest(F.lit(1), F.least(total, rank))
+        picks.append(F.min(F.when(F.col("_cum") >= rank, F.col(value))).alias(name))
+    return ranked.groupBy(*keys).agg(F.max("_total").alias("n"), *picks)

@@ -1,8 +1,8 @@
 """Approximate and sampled answers over the call log.
 
-Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna summaries for
-quantiles) merge map-side, so each group's state stays a few kilobytes however
-many rows it holds.
+Every estimate keeps a bounded state per group that merges map-side: a
+HyperLogLog++ sketch for distinct counts, counts per distinct value for
+quantiles and heavy hitters, and a Bernoulli sample for the sampled summary.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from embertide.functions.text import normalize_spaces
 from embertide.functions.times import parse_call_date
+from embertide.operators.percentiles import banded_quantiles
 from embertide.plans.calls import load_calls, response_delay
 
 QUANTILES = [0.5, 0.9, 0.99]
@@ -28,17 +29,20 @@ def approx_distinct_addresses(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_delay_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate 50th, 90th and 99th percentile positive delay per call
-    type, with the exact row count (rank error at most n / accuracy)."""
+def approx_delay_quantiles(df: DataFrame, band: float = 0.01) -> DataFrame:
+    """50th, 90th and 99th percentile positive delay per call type, each a
+    delay whose rank is within ``band * n`` of ``p * n``, with the exact
+    row count.
+
+    Delays are whole seconds, so the per-type state is one counter per
+    distinct delay; the counts combine map-side and stay small however many
+    rows a type holds. (A fixed-accuracy sketch would also be bounded, but at
+    small n its rank can fall outside a band narrower than one row.)
+    """
     d = df.select("CallType", response_delay(df).alias("_d"))
     d = d.where(F.col("CallType").isNotNull() & (F.col("_d") > 0))
-    q = d.groupBy("CallType").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("_d", QUANTILES, accuracy).alias("_q")
-    )
-    return q.select(
-        "CallType", "n", *[F.col("_q")[i].cast("long").alias(name) for i, name in enumerate(["q50", "q90", "q99"])]
-    )
+    q = banded_quantiles(d, ["CallType"], "_d", QUANTILES, band, ["q50", "q90", "q99"])
+    return q.select("CallType", "n", *[F.col(c).cast("long").alias(c) for c in ("q50", "q90", "q99")])
 
 
 def approx_top_call_types(df: DataFrame, share: float = 0.01) -> DataFrame:
