@@ -52,9 +52,14 @@ def source_tag(*parts: str) -> str:
     return hashlib.sha1("\x1f".join(parts).encode()).hexdigest()[:12]
 
 
+# Bumped whenever the layout of resumable state changes, so a new layout
+# never resumes from state an older one wrote.
+STATE_LAYOUT = "v1"
+
+
 def stable_output(spark: SparkSession, name: str, *inputs: str) -> str:
     """A folder that stays the same across reruns over the same inputs."""
-    return f"{shared_dir(spark)}/embertide/{name}-{source_tag(*inputs)}"
+    return f"{shared_dir(spark)}/embertide/{name}-{STATE_LAYOUT}-{source_tag(*inputs)}"
 
 
 def fresh_output(spark: SparkSession, name: str) -> str:
