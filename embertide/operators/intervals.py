@@ -29,11 +29,13 @@ def peak_overlap_per_day(
         F.greatest(F.col(start), midnight).alias("_s"),
         F.when(F.col(end) < next_midnight, F.col(end)).alias("_e"),
     )
-    events = clipped.select(*keys, "day", F.col("_s").alias("_t"), F.lit(1).alias("_d")).unionByName(
-        clipped.where(F.col("_e").isNotNull()).select(
-            *keys, "day", F.col("_e").alias("_t"), F.lit(-1).alias("_d")
-        )
+    # Both events of an interval come from one row, so the input is read once.
+    pair = F.array(
+        F.struct(F.col("_s").alias("t"), F.lit(1).alias("d")),
+        F.struct(F.col("_e").alias("t"), F.lit(-1).alias("d")),
     )
+    events = clipped.select(*keys, "day", F.explode(pair).alias("_ev")).where(F.col("_ev.t").isNotNull())
+    events = events.select(*keys, "day", F.col("_ev.t").alias("_t"), F.col("_ev.d").alias("_d"))
     net = events.groupBy(*keys, "day", "_t").agg(F.sum("_d").alias("_d"))
     upto = Window.partitionBy(*keys, "day").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
     running = net.select(*keys, "day", "_t", F.sum("_d").over(upto).alias("_open"))
