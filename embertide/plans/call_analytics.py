@@ -1,7 +1,8 @@
 """Operational analytics over the call log: mixes, rollups, rankings, time
 profiles, workload, concurrency and data quality.
 
-Questions about dispatches use the deduplicated log (``dedupe_call_log``);
+Questions about dispatches take the deduplicated log (``dedupe_call_log``; the
+jobs read the copy kept in shared storage by ``deduped_calls``);
 questions about calls count distinct ``CallNumber`` values, so repeats and
 multi-unit calls count once. Reference SQL constants (``*_SQL``) state the
 same results over a view named ``fire_calls``.
@@ -18,7 +19,7 @@ from embertide.operators.intervals import peak_overlap_per_day
 from embertide.operators.percentiles import nearest_rank_percentiles
 from embertide.operators.pick import asc_nulls_last, pick_one_per_key
 from embertide.operators.sessions import sessionize
-from embertide.plans.calls import dedupe_call_log, load_calls, response_delay
+from embertide.plans.calls import deduped_calls, load_calls, response_delay
 from embertide.plans.sql import (
     CALLS_PARSED_CTE,
     DEDUPED_PARSED_CTE,
@@ -40,7 +41,7 @@ def _share(rows: str, *part: str) -> F.Column:
 
 def disposition_mix_by_type(df: DataFrame) -> DataFrame:
     """Share of each final disposition within each call type (deduplicated)."""
-    d = dedupe_call_log(df).where(F.col("CallType").isNotNull())
+    d = df.where(F.col("CallType").isNotNull())
     counts = d.groupBy("CallType", "CallFinalDisposition").agg(F.count(F.lit(1)).alias("rows"))
     return counts.select("CallType", "CallFinalDisposition", "rows", _share("rows", "CallType").alias("share"))
 
@@ -48,7 +49,7 @@ def disposition_mix_by_type(df: DataFrame) -> DataFrame:
 def battalion_station_rollup(df: DataFrame) -> DataFrame:
     """Rows and mean positive delay by battalion and station area, with
     battalion subtotals (level 1) and a grand total (level 2)."""
-    d = dedupe_call_log(df)
+    d = df
     d = d.select("Battalion", "StationArea", response_delay(d).alias("_d"))
     agg = d.rollup("Battalion", "StationArea").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -104,7 +105,7 @@ def zip_dominant_neighborhood(df: DataFrame) -> DataFrame:
 
 def concurrent_units_peak(df: DataFrame) -> DataFrame:
     """Per battalion and day, the most units committed at one instant."""
-    d = dedupe_call_log(df)
+    d = df
     d = d.select(
         "Battalion",
         parse_call_time(d["DispatchDtTm"]).alias("_s"),
@@ -115,7 +116,7 @@ def concurrent_units_peak(df: DataFrame) -> DataFrame:
 
 def unit_activity_sessions(df: DataFrame, idle_minutes: int = 30) -> DataFrame:
     """Each unit's work sessions, split by at least ``idle_minutes`` idle."""
-    d = dedupe_call_log(df)
+    d = df
     dispatch = parse_call_time(d["DispatchDtTm"])
     available = parse_call_time(d["AvailableDtTm"])
     rows = d.select("UnitID", dispatch.alias("_s"), available.alias("_a")).where(F.col("_s").isNotNull())
@@ -128,7 +129,7 @@ def unit_activity_sessions(df: DataFrame, idle_minutes: int = 30) -> DataFrame:
 
 def transport_times_by_neighborhood(df: DataFrame) -> DataFrame:
     """Transports and mean scene-to-transport / transport-to-hospital seconds."""
-    d = dedupe_call_log(df).where(F.col("Neighborhood").isNotNull())
+    d = df.where(F.col("Neighborhood").isNotNull())
     tr = parse_call_time(d["TransportDtTm"])
     ho = parse_call_time(d["HospitalDtTm"])
     on = parse_call_time(d["OnSceneDtTm"])
@@ -146,7 +147,7 @@ def transport_times_by_neighborhood(df: DataFrame) -> DataFrame:
 
 def unit_workload_daily(df: DataFrame) -> DataFrame:
     """Per unit and dispatch day: dispatches and committed seconds."""
-    d = dedupe_call_log(df)
+    d = df
     s = parse_call_time(d["DispatchDtTm"])
     a = parse_call_time(d["AvailableDtTm"])
     rows = d.select("UnitID", s.alias("_s"), a.alias("_a")).where(F.col("_s").isNotNull())
@@ -159,7 +160,7 @@ def unit_workload_daily(df: DataFrame) -> DataFrame:
 
 def dispatch_stage_durations(df: DataFrame) -> DataFrame:
     """Mean seconds in each dispatch stage per call type."""
-    d = dedupe_call_log(df).where(F.col("CallType").isNotNull())
+    d = df.where(F.col("CallType").isNotNull())
     t = {c: parse_call_time(d[c]) for c in ("ReceivedDtTm", "EntryDtTm", "DispatchDtTm", "ResponseDtTm", "OnSceneDtTm")}
     return d.groupBy("CallType").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -172,7 +173,7 @@ def dispatch_stage_durations(df: DataFrame) -> DataFrame:
 
 def delay_percentiles_by_battalion(df: DataFrame) -> DataFrame:
     """Exact nearest-rank median and 90th percentile of positive delays."""
-    d = dedupe_call_log(df)
+    d = df
     d = d.select("Battalion", response_delay(d).alias("_d"))
     d = d.where(F.col("Battalion").isNotNull() & (F.col("_d") > 0))
     return nearest_rank_percentiles(d, ["Battalion"], "_d", [50, 90]).select(
@@ -211,7 +212,7 @@ def neighborhood_year_rank(df: DataFrame) -> DataFrame:
 def station_area_yoy(df: DataFrame) -> DataFrame:
     """Mean positive delay per station area and year, with the change from
     the previous calendar year."""
-    d = dedupe_call_log(df)
+    d = df
     d = d.select(
         "StationArea", F.year(parse_call_date(d["CallDate"])).alias("IncidentYear"), response_delay(d).alias("_d")
     ).where(F.col("StationArea").isNotNull() & F.col("IncidentYear").isNotNull() & (F.col("_d") > 0))
@@ -227,7 +228,7 @@ def station_area_yoy(df: DataFrame) -> DataFrame:
 
 def priority_escalation_matrix(df: DataFrame) -> DataFrame:
     """How often each original priority ends as each final priority."""
-    d = dedupe_call_log(df)
+    d = df
     counts = d.groupBy("OriginalPriority", "FinalPriority").agg(F.count(F.lit(1)).alias("rows"))
     return counts.select(
         "OriginalPriority", "FinalPriority", "rows", _share("rows", "OriginalPriority").alias("share")
@@ -314,22 +315,31 @@ def _job(transform):
     return run
 
 
-run_disposition_mix_by_type = _job(disposition_mix_by_type)
-run_battalion_station_rollup = _job(battalion_station_rollup)
+def _dispatch_job(transform):
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return transform(deduped_calls(spark, tables_dir))
+
+    run.__name__ = f"run_{transform.__name__}"
+    run.__doc__ = f"Read the deduplicated call log of ``tables_dir`` and apply ``{transform.__name__}``."
+    return run
+
+
+run_disposition_mix_by_type = _dispatch_job(disposition_mix_by_type)
+run_battalion_station_rollup = _dispatch_job(battalion_station_rollup)
 run_call_type_year_pivot = _job(call_type_year_pivot)
 run_busiest_week_per_year = _job(busiest_week_per_year)
 run_zip_dominant_neighborhood = _job(zip_dominant_neighborhood)
-run_concurrent_units_peak = _job(concurrent_units_peak)
-run_unit_activity_sessions = _job(unit_activity_sessions)
-run_transport_times_by_neighborhood = _job(transport_times_by_neighborhood)
-run_unit_workload_daily = _job(unit_workload_daily)
-run_dispatch_stage_durations = _job(dispatch_stage_durations)
-run_delay_percentiles_by_battalion = _job(delay_percentiles_by_battalion)
+run_concurrent_units_peak = _dispatch_job(concurrent_units_peak)
+run_unit_activity_sessions = _dispatch_job(unit_activity_sessions)
+run_transport_times_by_neighborhood = _dispatch_job(transport_times_by_neighborhood)
+run_unit_workload_daily = _dispatch_job(unit_workload_daily)
+run_dispatch_stage_durations = _dispatch_job(dispatch_stage_durations)
+run_delay_percentiles_by_battalion = _dispatch_job(delay_percentiles_by_battalion)
 run_monthly_call_volume = _job(monthly_call_volume)
 run_hourly_call_profile = _job(hourly_call_profile)
 run_neighborhood_year_rank = _job(neighborhood_year_rank)
-run_station_area_yoy = _job(station_area_yoy)
-run_priority_escalation_matrix = _job(priority_escalation_matrix)
+run_station_area_yoy = _dispatch_job(station_area_yoy)
+run_priority_escalation_matrix = _dispatch_job(priority_escalation_matrix)
 run_frequent_addresses = _job(frequent_addresses)
 run_normalized_call_type_counts = _job(normalized_call_type_counts)
 run_call_log_quality_report = _job(call_log_quality_report)

@@ -16,7 +16,7 @@ from embertide.functions.times import parse_call_date, parse_call_time, seconds_
 from embertide.operators.pick import asc_nulls_last, desc_nulls_last_numeric, pick_one_per_key
 from embertide.plans.sql import CALLS_PARSED_CTE, DEDUPED_CTE, time_sql
 from embertide.schemas import CALL_LOG_COLUMNS
-from embertide.session import materialize, prepare, read_table
+from embertide.session import derived_table, materialize, prepare, read_table
 
 DERIVED_COLUMNS = ["ResponseDelayedinSecs", "IncidentDate", "OnWatchDate", "AvailableDtTS"]
 
@@ -62,9 +62,17 @@ def dedupe_call_log(df: DataFrame) -> DataFrame:
     return pick_one_per_key(df, ["RowID"], order, CALL_LOG_COLUMNS)
 
 
+def deduped_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deduplicated call log, written once to shared storage and reused
+    by every job that needs it while ``fire_calls`` is unchanged."""
+    prepare(spark)
+    source = f"{tables_dir.rstrip('/')}/fire_calls.parquet"
+    return derived_table(spark, "deduped_calls", source, lambda: dedupe_call_log(load_calls(spark, tables_dir)))
+
+
 def run_dedupe_call_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the deduplicated call table to shared storage and return it."""
-    return materialize(dedupe_call_log(load_calls(spark, tables_dir)), spark, "deduped_calls")
+    return deduped_calls(spark, tables_dir)
 
 
 # ---------------------------------------------------------------- Q-series

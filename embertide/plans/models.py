@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from embertide.functions.times import parse_call_date
 from embertide.operators.kmeans import kmeans_fixed_point
 from embertide.operators.percentiles import exact_median
-from embertide.plans.calls import dedupe_call_log, load_calls, response_delay
+from embertide.plans.calls import deduped_calls, load_calls, response_delay
 from embertide.plans.retail import customer_rfm, load_invoice_lines
 from embertide.plans.specimens import clean_specimens, load_specimens
 from embertide.schemas import FEATURES
@@ -92,9 +92,9 @@ POINT_PATTERN = r"^POINT \((-?[0-9.]+(?:[eE][-+]?[0-9]+)?) (-?[0-9.]+(?:[eE][-+]
 
 
 def call_hotspots(df: DataFrame, k: int = 20) -> DataFrame:
-    """Twenty geographic clusters of the dispatch locations (one point per
-    deduplicated row, so busy addresses weigh more)."""
-    d = dedupe_call_log(df)
+    """Twenty geographic clusters of the dispatch locations, given the
+    deduplicated log (one point per row, so busy addresses weigh more)."""
+    d = df
     lon = F.regexp_extract("CaseLocation", POINT_PATTERN, 1)
     lat = F.regexp_extract("CaseLocation", POINT_PATTERN, 2)
     points = d.select("RowID", lon.try_cast("double").alias("lon"), lat.try_cast("double").alias("lat"))
@@ -104,7 +104,7 @@ def call_hotspots(df: DataFrame, k: int = 20) -> DataFrame:
 
 
 def run_call_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return call_hotspots(load_calls(spark, tables_dir))
+    return call_hotspots(deduped_calls(spark, tables_dir))
 
 
 def customer_segments(df: DataFrame, k: int = 4) -> DataFrame:
@@ -143,8 +143,8 @@ SEGMENTS = [
 MIN_SEGMENT_ROWS = 30
 
 
-def delay_rows(df: DataFrame) -> DataFrame:
-    d = dedupe_call_log(df)
+def delay_rows(deduped: DataFrame) -> DataFrame:
+    d = deduped
     return d.select(
         "RowID", "CallType", "Battalion", "UnitType", "UnitSequenceInCallDispatch",
         F.year(parse_call_date(d["CallDate"])).alias("_year"),
@@ -197,8 +197,9 @@ def score_delay_model(model: DataFrame, rows: DataFrame) -> DataFrame:
 
 def response_delay_model(df: DataFrame, model_dir: str | None = None, train_until: int = 2023,
                          score_year: int = 2024) -> DataFrame:
-    """Segment-median delay model trained on years up to ``train_until`` and
-    scored on ``score_year``: RowID, actual and predicted delay."""
+    """Segment-median delay model over the deduplicated log, trained on years
+    up to ``train_until`` and scored on ``score_year``: RowID, actual and
+    predicted delay."""
     rows = delay_rows(df)
     model = train_delay_model(rows.where(F.col("_year") <= train_until))
     if model_dir:
@@ -212,7 +213,7 @@ def response_delay_model(df: DataFrame, model_dir: str | None = None, train_unti
 def run_response_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, keep the segment table in shared storage, score 2024."""
     prepare(spark)
-    return response_delay_model(load_calls(spark, tables_dir), fresh_output(spark, "response_delay_model"))
+    return response_delay_model(deduped_calls(spark, tables_dir), fresh_output(spark, "response_delay_model"))
 
 
 # ---------------------------------------------------------------- call volume forecast

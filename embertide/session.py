@@ -91,3 +91,39 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def source_signature(spark: SparkSession, path: str) -> str:
+    """Size, file count and modification time of a file or folder, so that a
+    table derived from it is rebuilt whenever it changes."""
+    hpath, fs = _hadoop_path(spark, path)
+    summary = fs.getContentSummary(hpath)
+    status = fs.getFileStatus(hpath)
+    return f"{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}"
+
+
+def derived_table(spark: SparkSession, name: str, source: str, build) -> DataFrame:
+    """A table derived from ``source`` by ``build()``, written once to shared
+    storage and reused by later jobs while the source is unchanged.
+
+    The table is written to a new folder and then renamed into place, so a
+    reader never sees a half-written table and concurrent builders do not
+    clash (the loser's copy stays under its own name).
+    """
+    path = stable_output(spark, name, source, source_signature(spark, source))
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        staging = f"{path}.build-{uuid.uuid4().hex}"
+        write_parquet(build(), staging)
+        src, fs = _hadoop_path(spark, staging)
+        dst, _ = _hadoop_path(spark, path)
+        if not fs.exists(dst):
+            fs.rename(src, dst)
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            return spark.read.parquet(staging)
+    return spark.read.parquet(path)

@@ -9,7 +9,7 @@ from embertide.functions.text import normalize_spaces
 from embertide.functions.times import parse_call_date
 from embertide.plans import call_estimates as est
 from embertide.plans import models
-from embertide.plans.calls import load_calls, response_delay
+from embertide.plans.calls import deduped_calls, load_calls, response_delay
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +59,7 @@ def test_customer_segments_fixed_point(spark, mid):
 
 def test_delay_model_beats_median(spark, mid):
     scored = models.run_response_delay_model(spark, mid)
-    rows = models.delay_rows(load_calls(spark, mid))
+    rows = models.delay_rows(deduped_calls(spark, mid))
     median = rows.where("_year <= 2023").approxQuantile("delay", [0.5], 0.0)[0]
     mae = models.mean_absolute_error(scored, "actual_delay", "predicted_delay")
     base = scored.agg(F.avg(F.abs(F.col("actual_delay") - F.lit(median)))).first()[0]
