@@ -10,6 +10,7 @@ null; missing trailing fields are null and extra fields are ignored.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,10 +64,10 @@ def _is_int32(c: Column) -> Column:
     return c.rlike(r"^[+-]?[0-9]+$") & c.try_cast("int").isNotNull()
 
 
-def quarantine_reason(line: Column) -> Column:
+def quarantine_reason(f: Column, line: Column) -> Column:
     """Why a data line is set aside, or null when it is accepted: the first
-    of field_count, bad_number, missing_key, bad_time."""
-    f = text_fields(line)
+    of field_count, bad_number, missing_key, bad_time. ``f`` is the line's
+    text fields (``text_fields``)."""
     bad_number = F.lit(False)
     for name in NUMBER_FIELDS:
         v = f.getField(name)
@@ -83,11 +84,29 @@ def quarantine_reason(line: Column) -> Column:
     )
 
 
+def _typed_from_text(f: Column) -> list[Column]:
+    """Typed columns from text fields already checked by the quarantine: the
+    numbers are plain 32-bit integers and the flag is true or false."""
+    cols = []
+    for field in CSV_DECLARED_SCHEMA.fields:
+        v = f.getField(field.name)
+        if isinstance(field.dataType, T.BooleanType):
+            v = F.lower(v) == "true"
+        elif not isinstance(field.dataType, T.StringType):
+            v = v.cast(field.dataType)
+        cols.append(v.alias(field.name))
+    return cols
+
+
 def split_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted typed rows, quarantined lines with their reason)."""
-    checked = data_lines(lines).withColumn("reason", quarantine_reason(F.col("line")))
+    """(accepted typed rows, quarantined lines with their reason).
+
+    Each line is split once; both outputs come from that one parse.
+    """
+    split = data_lines(lines).select("file_name", "line_no", "line", text_fields(F.col("line")).alias("_f"))
+    checked = split.withColumn("reason", quarantine_reason(F.col("_f"), F.col("line")))
     bad = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
-    good = parse_call_csv(checked.where(F.col("reason").isNull()).drop("reason"))
+    good = checked.where(F.col("reason").isNull()).select("file_name", "line_no", *_typed_from_text(F.col("_f")))
     return good, bad
 
 
@@ -122,10 +141,12 @@ def run_call_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write accepted lines as typed rows and quarantined lines with their
     reason; return the quarantined lines."""
     prepare(spark)
-    good, bad = split_quarantine(read_table(spark, tables_dir, "call_csv_lines"))
+    lines = read_table(spark, tables_dir, "call_csv_lines").persist(StorageLevel.MEMORY_AND_DISK)
+    good, bad = split_quarantine(lines)
     write_parquet(good, fresh_output(spark, "call_log_accepted"))
     bad_path = fresh_output(spark, "call_log_quarantine")
     write_parquet(bad, bad_path)
+    lines.unpersist()
     return spark.read.parquet(bad_path)
 
 

@@ -104,3 +104,12 @@ def test_raw_preview_keeps_headers(spark):
 def test_booleans_in_any_case(spark, value):
     out = parse_call_csv(lines_frame(spark, [with_field(24, value)])).first()
     assert out.ALSUnit is (value.lower() == "true")
+
+
+def test_accepted_rows_equal_the_typed_parse(spark, data_root):
+    lines = spark.read.parquet(f"{data_root}/sf0.01/call_csv_lines.parquet")
+    good, bad = split_quarantine(lines)
+    accepted = lines.join(bad.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+    typed = parse_call_csv(accepted)
+    assert good.exceptAll(typed).count() == 0 and typed.exceptAll(good).count() == 0
+    assert good.count() + bad.count() == lines.where("line_no > 1 and line != ''").count()
