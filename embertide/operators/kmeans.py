@@ -36,7 +36,7 @@ def _initial_centers(points: DataFrame, features: Sequence[str], k: int, seed: i
     from pyspark.ml.feature import VectorAssembler
 
     vectors = VectorAssembler(inputCols=list(features), outputCol="_v").transform(points)
-    model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50).fit(vectors)
+    model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=100, tol=0.0).fit(vectors)
     return [list(map(float, c)) for c in model.clusterCenters()]
 
 

@@ -51,7 +51,7 @@ def text_fields(line: Column) -> Column:
 def field_count(line: Column) -> Column:
     """Number of fields: commas outside double-quoted runs, plus one."""
     unquoted = F.regexp_replace(line, r'"(?:[^"]|"")*"', "")
-    return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
+    return F.size(F.split(unquoted, ",", -1))
 
 
 def parse_call_csv(lines: DataFrame) -> DataFrame:
