@@ -33,6 +33,20 @@ EXPECTED_FIELDS = len(CALL_LOG_COLUMNS)
 _TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in CALL_LOG_COLUMNS])
 
 
+def read_call_log_csv_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Scan call-log CSV files with the declared schema.
+
+    The header line is skipped and never read for names: fields bind by
+    position, so files whose headers are spelled differently load alike. No
+    schema is inferred (inference would read every file once more); values
+    that do not parse as their type become null.
+    """
+    reader = spark.read.schema(CSV_DECLARED_SCHEMA).option("header", True).option("enforceSchema", True)
+    for key, value in CSV_OPTIONS.items():
+        reader = reader.option(key, value)
+    return reader.csv(paths)
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """All lines but each file's header (line 1) and empty lines."""
     return lines.where((F.col("line_no") > 1) & (F.col("line") != ""))

@@ -113,3 +113,23 @@ def test_accepted_rows_equal_the_typed_parse(spark, data_root):
     typed = parse_call_csv(accepted)
     assert good.exceptAll(typed).count() == 0 and typed.exceptAll(good).count() == 0
     assert good.count() + bad.count() == lines.where("line_no > 1 and line != ''").count()
+
+
+def test_file_scan_matches_line_parse(spark, scratch):
+    from embertide.sources.csv_lines import read_call_log_csv_files
+
+    # Made-up export files: two header spellings, odd rows in the body.
+    bodies = {
+        "a.csv": ["Call Number,Unit ID,whatever", GOOD, ",".join(fields(GOOD)[:5]), with_field(0, "9999999999")],
+        "b.csv": ["CALL_NUMBER,UNIT_ID", GOOD + ",extra", with_field(17, "94l02"), with_field(24, "False")],
+    }
+    rows = []
+    for name, lines in bodies.items():
+        with open(f"{scratch}/{name}", "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+        rows += [(name, i + 1, line) for i, line in enumerate(lines)]
+    scanned = read_call_log_csv_files(spark, [f"{scratch}/{n}" for n in bodies])
+    parsed = parse_call_csv(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
+    parsed = parsed.drop("file_name", "line_no")
+    assert scanned.count() == 6
+    assert scanned.exceptAll(parsed).count() == 0 and parsed.exceptAll(scanned).count() == 0
