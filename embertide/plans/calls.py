@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from embertide.functions.times import parse_call_date, parse_call_time, seconds_between
 from embertide.operators.pick import asc_nulls_last, desc_nulls_last_numeric, pick_one_per_key
-from embertide.plans.sql import CALLS_PARSED_CTE, DEDUPED_CTE, time_sql
+from embertide.plans.sql import CALLS_PARSED_CTE, DEDUPED_CTE
 from embertide.schemas import CALL_LOG_COLUMNS
 from embertide.session import derived_table, materialize, prepare, read_table
 
@@ -286,6 +286,3 @@ SELECT Neighborhood, avg(ResponseDelayedinSecs) AS AvgResponseDelayedinSecs
 FROM calls
 WHERE year(IncidentDate) = 2018 AND Neighborhood IS NOT NULL AND ResponseDelayedinSecs > 0
 GROUP BY Neighborhood ORDER BY AvgResponseDelayedinSecs DESC, Neighborhood LIMIT 20"""
-
-# Used by tests: the available time parsed the same way as the dedupe key.
-AVAILABLE_TIME_SQL = time_sql("AvailableDtTm")

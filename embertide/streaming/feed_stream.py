@@ -30,6 +30,7 @@ LATENESS_HOURS = 6
 def lateness() -> Column:
     return F.make_interval(hours=F.lit(LATENESS_HOURS))
 
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
