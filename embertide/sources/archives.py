@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from datetime import datetime
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,8 +102,29 @@ def select_workbook(archives: DataFrame) -> DataFrame:
     )
 
 
-def _member_bytes(content: bytes, member: str) -> bytes:
-    return zipfile.ZipFile(io.BytesIO(content)).read(member)
+def choose_workbook(names: list[str]) -> str | None:
+    """The top-level ``.xlsx`` member (any letter case) with the smallest name."""
+    books = [n for n in names if "/" not in n and n.lower().endswith(".xlsx")]
+    return min(books) if books else None
+
+
+def open_chosen_workbook(status, content) -> tuple[bytes | None, str | None]:
+    """(workbook bytes, None) or (None, reason) for one archive, by the same
+    rule as ``select_workbook``."""
+    if status != 200 or content is None:
+        return None, "download"
+    try:
+        z = zipfile.ZipFile(io.BytesIO(content))
+        names = [i.filename for i in z.infolist()]
+    except (zipfile.BadZipFile, ValueError, OSError):
+        return None, "unreadable"
+    chosen = choose_workbook(names)
+    if chosen is None:
+        return None, "no_workbook"
+    try:
+        return z.read(chosen), None
+    except (zipfile.BadZipFile, KeyError, OSError, EOFError, ValueError) as exc:
+        return None, f"unreadable_workbook: {exc}"
 
 
 def _to_text(cell):
@@ -152,11 +174,16 @@ def _decode_sales(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     names = [n for n, _ in SALES_COLUMNS]
     for pdf in batches:
         out = []
-        for aid, content, member in zip(pdf["archive_id"], pdf["content"], pdf["workbook"]):
-            try:
-                rows = read_first_sheet(_member_bytes(content, member))
-            except (WorkbookError, zipfile.BadZipFile, KeyError, OSError) as exc:
-                out.append((aid, *([None] * len(names)), f"unreadable_workbook: {exc}"))
+        for aid, status, content in zip(pdf["archive_id"], pdf["http_status"], pdf["content"]):
+            book, error = open_chosen_workbook(status, content)
+            rows = []
+            if book is not None:
+                try:
+                    rows = read_first_sheet(book)
+                except WorkbookError as exc:
+                    error = f"unreadable_workbook: {exc}"
+            if error is not None:
+                out.append((aid, *([None] * len(names)), error))
                 continue
             if not rows:
                 continue
@@ -178,32 +205,38 @@ def _decode_sales(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def decode_workbooks(archives: DataFrame) -> DataFrame:
-    """Invoice rows of each archive's chosen workbook (first sheet), typed,
-    with an ``error`` column set on one row per workbook that fails."""
-    chosen = select_workbook(archives).where(F.col("error").isNull())
-    work = archives.select("archive_id", "content").join(chosen.select("archive_id", "workbook"), "archive_id")
+    """Invoice rows of each archive's chosen workbook (first sheet), typed;
+    an archive that gives no rows because it cannot be read yields one row
+    whose ``error`` says why. One pass: each task opens its archives once."""
+    work = archives.select("archive_id", "http_status", "content")
     return _spread(work).mapInPandas(_decode_sales, SALES_SCHEMA)
 
 
 def zipped_workbook_sales(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(sales rows with ``SalesAmount``, failed archives with their reason)."""
-    decoded = decode_workbooks(archives)
+    return zipped_workbook_sales_from(decode_workbooks(archives))
+
+
+def zipped_workbook_sales_from(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split decoded rows into sales rows and failed archives."""
     names = [n for n, _ in SALES_COLUMNS]
     sales = decoded.where(F.col("error").isNull()).select(
         "archive_id", *names, (F.col("Quantity") * F.col("UnitPrice")).cast("double").alias("SalesAmount")
     )
-    failed_select = select_workbook(archives).where(F.col("error").isNotNull()).select("archive_id", "error")
-    failed_decode = decoded.where(F.col("error").isNotNull()).select("archive_id", "error")
-    return sales, failed_select.unionByName(failed_decode)
+    failed = decoded.where(F.col("error").isNotNull()).select("archive_id", "error")
+    return sales, failed
 
 
 def _column_kinds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
-        for aid, content, member in zip(pdf["archive_id"], pdf["content"], pdf["workbook"]):
+        for aid, status, content in zip(pdf["archive_id"], pdf["http_status"], pdf["content"]):
+            book, error = open_chosen_workbook(status, content)
+            if book is None:
+                continue
             try:
-                rows = read_first_sheet(_member_bytes(content, member))
-            except (WorkbookError, zipfile.BadZipFile, KeyError, OSError):
+                rows = read_first_sheet(book)
+            except WorkbookError:
                 continue
             if not rows:
                 continue
@@ -237,9 +270,8 @@ def workbook_column_types(archives: DataFrame) -> DataFrame:
     the counts, so no workbook's cells ever leave its task. Columns and their
     (0-based) positions come from the first workbook by archive id.
     """
-    chosen = select_workbook(archives).where(F.col("error").isNull())
-    work = archives.select("archive_id", "content").join(chosen.select("archive_id", "workbook"), "archive_id")
-    kinds = _spread(work).mapInPandas(_column_kinds, KIND_SCHEMA)
+    work = archives.select("archive_id", "http_status", "content")
+    kinds = _spread(work).mapInPandas(_column_kinds, KIND_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
     first = kinds.agg(F.min("archive_id").alias("archive_id"))
     columns = kinds.join(first, "archive_id").select("column_name", "position")
     totals = kinds.groupBy("column_name").agg(
@@ -275,9 +307,12 @@ def run_workbook_column_types(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_zipped_workbook_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode every archive in parallel, write the sales table and the report
-    of failed archives, and return the sales rows."""
-    sales, failed = zipped_workbook_sales(load_archives(spark, tables_dir))
+    of failed archives, and return the sales rows. The decoded rows are kept
+    for both writes so each archive is opened once."""
+    decoded = decode_workbooks(load_archives(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    sales, failed = zipped_workbook_sales_from(decoded)
     write_parquet(failed, fresh_output(spark, "retail_archive_failures"))
     path = fresh_output(spark, "retail_sales")
     write_parquet(sales, path)
+    decoded.unpersist()
     return spark.read.parquet(path)

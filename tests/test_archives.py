@@ -79,3 +79,13 @@ def test_column_types(spark):
     assert got["UnitPrice"] == (5, "double", 6)
     assert got["CustomerID"] == (6, "long", 4)
     assert got["Description"][1:] == ("string", 4)
+
+
+def test_task_side_choice_agrees_with_select_workbook(spark, data_root):
+    from embertide.sources.archives import open_chosen_workbook
+
+    archives = spark.read.parquet(f"{data_root}/sf0.01/retail_archives.parquet")
+    chosen = {r.archive_id: r.error for r in select_workbook(archives).collect()}
+    for r in archives.collect():
+        _, error = open_chosen_workbook(r.http_status, r.content)
+        assert error == chosen[r.archive_id]
