@@ -9,6 +9,7 @@ kept small because a row carries a whole archive. Everything after decoding
 from __future__ import annotations
 
 import io
+import math
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from embertide.sources.xlsx import WorkbookError, number_text, read_first_sheet, serial_to_datetime
 from embertide.session import fresh_output, prepare, read_table, write_parquet
 
-ARCHIVE_BATCH_ROWS = "8"
+# Archives per task, on average: a row carries a whole archive, so tasks (and
+# the Arrow batches inside them) are kept to a handful of archives.
+ARCHIVES_PER_TASK = 8
 
 MEMBER_SCHEMA = "archive_id long, member string, top_level boolean, size long, readable boolean"
 
@@ -45,12 +48,14 @@ KIND_SCHEMA = (
 
 def load_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARCHIVE_BATCH_ROWS)
     return read_table(spark, tables_dir, "retail_archives")
 
 
 def _spread(archives: DataFrame) -> DataFrame:
-    parts = max(1, archives.sparkSession.sparkContext.defaultParallelism)
+    """Hash the archives over enough tasks for a few archives each (the row
+    count of a Parquet table comes from its metadata)."""
+    count = archives.count()
+    parts = max(archives.sparkSession.sparkContext.defaultParallelism, math.ceil(count / ARCHIVES_PER_TASK), 1)
     return archives.repartition(parts, "archive_id")
 
 
