@@ -6,6 +6,8 @@ from embertide.sources.archives import select_workbook, workbook_column_types, z
 from embertide.sources.xlsx import read_first_sheet
 from tests.xlsx_builder import archive, workbook
 
+# Invoice lines and archives below are made up for the test, including a
+# deliberately truncated archive.
 HEADER = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
 # Serial 44927.5 is 2023-01-01 12:00:00.
 LINES = [
