@@ -117,7 +117,9 @@ WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, call_type string,
 def hourly_handler(state_dir: str) -> BatchHandler:
     """Split each batch into kept and late versions; count distinct records
     per hour and call type; emit an hour once no later page can change it."""
-    kept_table, late_table, windows_table = (f"{state_dir}/{t}" for t in ("kept", "late", "windows"))
+    kept_table, late_table, windows_table, clock_table = (
+        f"{state_dir}/{t}" for t in ("kept", "late", "windows", "clock")
+    )
 
     def handle(versions: DataFrame, batch_id: int) -> None:
         spark = versions.sparkSession
@@ -131,8 +133,9 @@ def hourly_handler(state_dir: str) -> BatchHandler:
             seconds_between(F.col("fetched_at"), F.col("event_time")).alias("lateness_secs"),
         )
         append_batch(late, late_table, batch_id)
+        append_batch(versions.agg(F.max("fetched_at").alias("fetched_at")), clock_table, batch_id)
         versions.unpersist()
-        emit_final_windows(spark, kept_table, windows_table, batch_id)
+        emit_final_windows(spark, kept_table, windows_table, clock_table, batch_id)
 
     return handle
 
@@ -145,15 +148,17 @@ def _window_counts(kept: DataFrame) -> DataFrame:
     )
 
 
-def emit_final_windows(spark: SparkSession, kept_table: str, windows_table: str, batch_id: int) -> None:
+def emit_final_windows(spark: SparkSession, kept_table: str, windows_table: str, clock_table: str,
+                       batch_id: int) -> None:
     """Append the hours that can no longer change and were not yet emitted.
 
     Pages arrive in fetch order and a version older than six hours at fetch
     is late, so an hour ending more than six hours before the newest fetch
-    seen is final.
+    seen (of any page, kept versions or not) is final.
     """
     kept = read_state(spark, kept_table, f"{KEPT_SCHEMA}, batch_id int")
-    newest = kept.agg(F.max("fetched_at")).first()[0]
+    clock = read_state(spark, clock_table, "fetched_at timestamp, batch_id int")
+    newest = clock.agg(F.max("fetched_at")).first()[0]
     if newest is None:
         return
     emitted = read_state(spark, windows_table, f"{WINDOW_SCHEMA}, batch_id int").select("window_start")
