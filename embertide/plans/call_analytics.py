@@ -235,6 +235,30 @@ def priority_escalation_matrix(df: DataFrame) -> DataFrame:
     )
 
 
+def call_type_delay_summary(df: DataFrame) -> DataFrame:
+    """The response summary per call type: over rows with a positive delay,
+    their count, alarm total and mean, minimum and maximum delay."""
+    d = df.select("CallType", "NumAlarms", response_delay(df).alias("_d"))
+    d = d.where(F.col("CallType").isNotNull() & (F.col("_d") > 0))
+    return d.groupBy("CallType").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("NumAlarms").cast("long").alias("TotalAlarms"),
+        F.avg("_d").alias("AvgResponseDelayedinSecs"),
+        F.min("_d").alias("MinResponseDelayedinSecs"),
+        F.max("_d").alias("MaxResponseDelayedinSecs"),
+    )
+
+
+def hourly_delay_heatmap(df: DataFrame) -> DataFrame:
+    """Mean positive delay of dispatches (deduplicated log) by day of week
+    (1 = Monday) and hour of receipt."""
+    r = parse_call_time(df["ReceivedDtTm"])
+    d = df.select(r.alias("_r"), response_delay(df).alias("_d")).where(F.col("_r").isNotNull() & (F.col("_d") > 0))
+    return d.groupBy(
+        ((F.dayofweek("_r") + 5) % 7 + 1).alias("day_of_week"), F.hour("_r").alias("hour")
+    ).agg(F.count(F.lit(1)).alias("rows"), F.avg("_d").alias("avg_delay"))
+
+
 # ---------------------------------------------------------------- text and quality
 
 
@@ -344,6 +368,8 @@ run_frequent_addresses = _job(frequent_addresses)
 run_normalized_call_type_counts = _job(normalized_call_type_counts)
 run_call_log_quality_report = _job(call_log_quality_report)
 run_incident_rollup = _job(incident_rollup)
+run_call_type_delay_summary = _job(call_type_delay_summary)
+run_hourly_delay_heatmap = _dispatch_job(hourly_delay_heatmap)
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -507,3 +533,15 @@ net AS (SELECT Battalion, day, t, sum(d) AS d FROM ev GROUP BY 1, 2, 3),
 run AS (SELECT *, sum(d) OVER (PARTITION BY Battalion, day ORDER BY t ROWS UNBOUNDED PRECEDING) AS open FROM net)
 SELECT Battalion, day, CAST(max(open) AS BIGINT) AS peak, arg_min(t, (-open, t)) AS peak_at
 FROM run GROUP BY Battalion, day"""
+
+CALL_TYPE_DELAY_SUMMARY_SQL = f"""WITH {CALLS_PARSED_CTE}
+SELECT CallType, count(*) AS rows, CAST(sum(NumAlarms) AS BIGINT) AS TotalAlarms,
+       avg(ResponseDelayedinSecs) AS AvgResponseDelayedinSecs,
+       min(ResponseDelayedinSecs) AS MinResponseDelayedinSecs,
+       max(ResponseDelayedinSecs) AS MaxResponseDelayedinSecs
+FROM calls WHERE CallType IS NOT NULL AND ResponseDelayedinSecs > 0 GROUP BY CallType"""
+
+HOURLY_DELAY_HEATMAP_SQL = f"""WITH {DEDUPED_PARSED_CTE}
+SELECT CAST(isodow(t_ReceivedDtTm) AS INTEGER) AS day_of_week, CAST(hour(t_ReceivedDtTm) AS INTEGER) AS hour,
+       count(*) AS rows, avg(ResponseDelayedinSecs) AS avg_delay
+FROM dcalls WHERE t_ReceivedDtTm IS NOT NULL AND ResponseDelayedinSecs > 0 GROUP BY 1, 2"""
