@@ -34,3 +34,26 @@ def test_filter_reaches_the_scan(fire_calls):
 def test_no_python_in_call_questions(fire_calls, transform):
     text = plan_text(transform(fire_calls))
     assert "Python" not in text and "ArrowEval" not in text and "BatchEval" not in text
+
+
+def test_api_sample_reads_only_pages_below_the_limit(spark, small):
+    from embertide.sources import feed
+
+    text = plan_text(feed.call_api_sample(feed.load_pages(spark, small)))
+    assert "LessThan(page_offset,2000)" in text
+
+
+def test_csv_and_json_parsing_stay_in_the_jvm(spark, small):
+    from embertide.sources import csv_lines, feed
+    from embertide.session import read_table
+
+    lines = read_table(spark, small, "call_csv_lines")
+    for df in (csv_lines.parse_call_csv(lines), csv_lines.split_quarantine(lines)[1],
+               feed.feed_records(feed.load_pages(spark, small))):
+        text = plan_text(df)
+        assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_dedupe_combines_before_the_shuffle(fire_calls):
+    text = plan_text(calls.dedupe_call_log(fire_calls))
+    assert "partial_min" in text
