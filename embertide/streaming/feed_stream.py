@@ -57,12 +57,15 @@ def latest_order() -> list[Column]:
     return [-F.unix_micros("fetched_at"), F.col("page_id"), F.col("pos")]
 
 
-def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
+def append_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Append one micro-batch's rows to ``table`` exactly once."""
     target = f"{table}/batch_id={batch_id}"
     if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
         return
-    df.write.mode("errorifexists").parquet(target)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
 
 
 def read_state(spark: SparkSession, table: str, schema: str) -> DataFrame:
@@ -109,7 +112,7 @@ def run_stream(spark: SparkSession, pages_path: str, state_dir: str, handler: Ba
 
 # ---------------------------------------------------------------- calls per hour and late records
 
-KEPT_SCHEMA = "window_start timestamp, call_type string, rowid string, fetched_at timestamp"
+KEPT_SCHEMA = "window_start timestamp, call_type string, rowid string, fetched_at timestamp, hour_key long"
 LATE_SCHEMA = "event_date date, rowid string, lateness_secs long"
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, call_type string, records long"
 
@@ -125,9 +128,10 @@ def hourly_handler(state_dir: str) -> BatchHandler:
         spark = versions.sparkSession
         versions = versions.persist()
         kept = kept_versions(versions).select(
-            F.date_trunc("hour", "event_time").alias("window_start"), "call_type", "rowid", "fetched_at"
+            F.date_trunc("hour", "event_time").alias("window_start"), "call_type", "rowid", "fetched_at",
+            F.floor(F.unix_seconds("event_time") / 3600).alias("hour_key"),
         )
-        append_batch(kept, kept_table, batch_id)
+        append_batch(kept, kept_table, batch_id, ["hour_key"])
         late = versions.where(F.col("event_time").isNotNull() & F.col("late")).select(
             F.to_date("event_time").alias("event_date"), "rowid",
             seconds_between(F.col("fetched_at"), F.col("event_time")).alias("lateness_secs"),
@@ -148,6 +152,20 @@ def _window_counts(kept: DataFrame) -> DataFrame:
     )
 
 
+def _open_hours(spark: SparkSession, kept_table: str, windows_table: str) -> DataFrame:
+    """Kept versions of hours not yet emitted.
+
+    Hours close in time order, so every hour up to the last emitted one is
+    final; reading only later hour partitions keeps each batch's work to the
+    open hours instead of the whole history.
+    """
+    kept = read_state(spark, kept_table, f"{KEPT_SCHEMA}, batch_id int")
+    last = read_state(spark, windows_table, f"{WINDOW_SCHEMA}, batch_id int").agg(F.max("window_start")).first()[0]
+    if last is None:
+        return kept
+    return kept.where(F.col("hour_key") > F.lit(int(last.timestamp()) // 3600))
+
+
 def emit_final_windows(spark: SparkSession, kept_table: str, windows_table: str, clock_table: str,
                        batch_id: int) -> None:
     """Append the hours that can no longer change and were not yet emitted.
@@ -156,14 +174,12 @@ def emit_final_windows(spark: SparkSession, kept_table: str, windows_table: str,
     is late, so an hour ending more than six hours before the newest fetch
     seen (of any page, kept versions or not) is final.
     """
-    kept = read_state(spark, kept_table, f"{KEPT_SCHEMA}, batch_id int")
     clock = read_state(spark, clock_table, "fetched_at timestamp, batch_id int")
     newest = clock.agg(F.max("fetched_at")).first()[0]
     if newest is None:
         return
-    emitted = read_state(spark, windows_table, f"{WINDOW_SCHEMA}, batch_id int").select("window_start")
     closed = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + lateness() <= F.lit(newest)
-    pending = kept.where(closed).join(emitted.distinct(), "window_start", "left_anti")
+    pending = _open_hours(spark, kept_table, windows_table).where(closed)
     append_batch(_window_counts(pending), windows_table, batch_id)
 
 
@@ -180,8 +196,7 @@ def stream_calls_per_hour(spark: SparkSession, pages_path: str, state_dir: str)
     """
     run_hourly_stream(spark, pages_path, state_dir)
     emitted = read_state(spark, f"{state_dir}/windows", f"{WINDOW_SCHEMA}, batch_id int").drop("batch_id")
-    kept = read_state(spark, f"{state_dir}/kept", f"{KEPT_SCHEMA}, batch_id int")
-    still_open = _window_counts(kept.join(emitted.select("window_start").distinct(), "window_start", "left_anti"))
+    still_open = _window_counts(_open_hours(spark, f"{state_dir}/kept", f"{state_dir}/windows"))
     return emitted.unionByName(still_open)
 
 
