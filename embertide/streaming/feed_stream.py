@@ -112,7 +112,7 @@ def run_stream(spark: SparkSession, pages_path: str, state_dir: str, handler: Ba
 
 # ---------------------------------------------------------------- calls per hour and late records
 
-KEPT_SCHEMA = "window_start timestamp, call_type string, rowid string, fetched_at timestamp, hour_key long"
+KEPT_SCHEMA = "window_start timestamp, call_type string, rowid string, fetched_at timestamp, day_key long"
 LATE_SCHEMA = "event_date date, rowid string, lateness_secs long"
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, call_type string, records long"
 
@@ -129,9 +129,9 @@ def hourly_handler(state_dir: str) -> BatchHandler:
         versions = versions.persist()
         kept = kept_versions(versions).select(
             F.date_trunc("hour", "event_time").alias("window_start"), "call_type", "rowid", "fetched_at",
-            F.floor(F.unix_seconds("event_time") / 3600).alias("hour_key"),
+            F.floor(F.unix_seconds("event_time") / 86400).alias("day_key"),
         )
-        append_batch(kept, kept_table, batch_id, ["hour_key"])
+        append_batch(kept, kept_table, batch_id, ["day_key"])
         late = versions.where(F.col("event_time").isNotNull() & F.col("late")).select(
             F.to_date("event_time").alias("event_date"), "rowid",
             seconds_between(F.col("fetched_at"), F.col("event_time")).alias("lateness_secs"),
@@ -156,14 +156,15 @@ def _open_hours(spark: SparkSession, kept_table: str, windows_table: str) -> Dat
     """Kept versions of hours not yet emitted.
 
     Hours close in time order, so every hour up to the last emitted one is
-    final; reading only later hour partitions keeps each batch's work to the
-    open hours instead of the whole history.
+    final. The kept log is partitioned by day, so only the days holding open
+    hours are read, not the whole history.
     """
     kept = read_state(spark, kept_table, f"{KEPT_SCHEMA}, batch_id int")
     last = read_state(spark, windows_table, f"{WINDOW_SCHEMA}, batch_id int").agg(F.max("window_start")).first()[0]
     if last is None:
         return kept
-    return kept.where(F.col("hour_key") > F.lit(int(last.timestamp()) // 3600))
+    day = int(last.timestamp()) // 86400
+    return kept.where((F.col("day_key") >= F.lit(day)) & (F.col("window_start") > F.lit(last)))
 
 
 def emit_final_windows(spark: SparkSession, kept_table: str, windows_table: str, clock_table: str,
