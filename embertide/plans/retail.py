@@ -136,35 +136,42 @@ def cancellation_matching(df: DataFrame) -> DataFrame:
     """Match each cancellation line to the customer's latest purchase of the
     same stock code at or before it (latest date, then largest invoice).
 
-    Purchases are first reduced to one row per (customer, code, date); then
-    purchases and cancellations are merged in time order per (customer, code)
-    and each cancellation takes the last purchase seen (an as-of join).
+    An as-of join in two steps, so that a (customer, code) pair with a large
+    share of the lines is still spread over many tasks: purchases and
+    cancellations are merged in time order within each (customer, code, day),
+    and the latest purchase of the earlier days is carried in from a summary
+    with one row per (customer, code, day).
     """
+    keys = ["CustomerID", "StockCode"]
     purchases = df.where(is_purchase() & (F.col("Quantity") > 0) & F.col("CustomerID").isNotNull())
-    latest = purchases.groupBy("CustomerID", "StockCode", "InvoiceDate").agg(
-        F.max("InvoiceNo").alias("_inv")
-    )
+    latest = purchases.groupBy(*keys, "InvoiceDate").agg(F.max("InvoiceNo").alias("_inv"))
+    match = F.struct(F.col("InvoiceDate").alias("date"), F.col("_inv").alias("inv"))
     p = latest.select(
-        "CustomerID", "StockCode", "InvoiceDate", F.lit(0).alias("_kind"),
-        F.struct(F.col("_inv").alias("inv"), F.col("InvoiceDate").alias("date")).alias("_match"),
+        *keys, "InvoiceDate", F.lit(0).alias("_kind"), match.alias("_match"),
         F.lit(None).cast("string").alias("InvoiceNo"), F.lit(None).cast("long").alias("Quantity"),
     )
     cancels = df.where(is_cancellation() & (F.col("Quantity") < 0) & F.col("CustomerID").isNotNull())
     c = cancels.select(
-        "CustomerID", "StockCode", "InvoiceDate", F.lit(1).alias("_kind"),
-        F.lit(None).cast("struct<inv:string,date:timestamp>").alias("_match"),
+        *keys, "InvoiceDate", F.lit(1).alias("_kind"),
+        F.lit(None).cast("struct<date:timestamp,inv:string>").alias("_match"),
         "InvoiceNo", "Quantity",
     )
-    w = (
-        Window.partitionBy("CustomerID", "StockCode")
-        .orderBy("InvoiceDate", "_kind")
-        .rowsBetween(Window.unboundedPreceding, 0)
+    events = p.unionByName(c).withColumn("_day", F.to_date("InvoiceDate"))
+    within = Window.partitionBy(*keys, "_day").orderBy("InvoiceDate", "_kind").rowsBetween(
+        Window.unboundedPreceding, 0
     )
-    merged = p.unionByName(c).withColumn("_m", F.last("_match", ignorenulls=True).over(w))
-    return merged.where(F.col("_kind") == 1).select(
+    local = events.withColumn("_local", F.last("_match", ignorenulls=True).over(within))
+    # One row per (customer, code, day) with any event; null where the day
+    # has no purchase, so cancellation-only days still receive a carry-in.
+    daily = events.groupBy(*keys, "_day").agg(F.max("_match").alias("_day_last"))
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = daily.select(*keys, "_day", F.max("_day_last").over(earlier).alias("_carry"))
+    matched = local.where(F.col("_kind") == 1).join(carried, [*keys, "_day"], "left")
+    best = F.coalesce(F.col("_local"), F.col("_carry"))
+    return matched.select(
         "InvoiceNo", "StockCode", "CustomerID",
         F.col("InvoiceDate").alias("cancel_date"), F.col("Quantity").alias("quantity"),
-        F.col("_m.inv").alias("matched_invoice"), F.col("_m.date").alias("matched_date"),
+        best.getField("inv").alias("matched_invoice"), best.getField("date").alias("matched_date"),
     )
 
 
