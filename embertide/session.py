@@ -17,11 +17,26 @@ SESSION_SETTINGS = {
 }
 
 
+def ship_code() -> None:
+    """Send this package's Python functions to executors with each job.
+
+    Functions run by ``mapInPandas`` are otherwise pickled by reference, and
+    a worker that cannot import the package (not installed on the cluster,
+    or the driver found it through its own path) would fail the task.
+    """
+    import pyspark.cloudpickle as cloudpickle
+
+    import embertide
+
+    cloudpickle.register_pickle_by_value(embertide)
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the session settings the jobs rely on and return the session."""
     for key, value in SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_code()
     return spark
 
 
