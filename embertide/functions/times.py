@@ -20,16 +20,27 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_call_time(c: Column | str) -> Column:
-    """``MM/dd/yyyy hh:mm:ss a`` text to a timestamp, or null when invalid."""
+def _strictly(text: Column, parsed: Column, strict: bool, what: str) -> Column:
+    if not strict:
+        return parsed
+    bad = text.isNotNull() & parsed.isNull()
+    message = F.concat(F.lit(f"not a valid {what}: "), text)
+    return F.when(bad, F.raise_error(message)).otherwise(parsed)
+
+
+def parse_call_time(c: Column | str, strict: bool = False) -> Column:
+    """``MM/dd/yyyy hh:mm:ss a`` text to a timestamp, or null when invalid
+    (with ``strict``, invalid non-null text fails the job instead)."""
     text = _col(c)
-    parsed = F.try_to_timestamp(text, F.lit(CALL_TIME_FORMAT))
-    return F.when(F.substring(text, -2, 2).isin("AM", "PM"), parsed)
+    parsed = F.when(F.substring(text, -2, 2).isin("AM", "PM"), F.try_to_timestamp(text, F.lit(CALL_TIME_FORMAT)))
+    return _strictly(text, parsed, strict, "call time")
 
 
-def parse_call_date(c: Column | str) -> Column:
-    """``MM/dd/yyyy`` text to a midnight timestamp, or null when invalid."""
-    return F.try_to_timestamp(_col(c), F.lit(CALL_DATE_FORMAT))
+def parse_call_date(c: Column | str, strict: bool = False) -> Column:
+    """``MM/dd/yyyy`` text to a midnight timestamp, or null when invalid
+    (with ``strict``, invalid non-null text fails the job instead)."""
+    text = _col(c)
+    return _strictly(text, F.try_to_timestamp(text, F.lit(CALL_DATE_FORMAT)), strict, "call date")
 
 
 def parse_feed_time(c: Column | str) -> Column:

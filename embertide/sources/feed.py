@@ -63,8 +63,7 @@ def call_api_sample(pages: DataFrame, limit: int = 2000) -> DataFrame:
         before = Window.orderBy("page_offset").rowsBetween(Window.unboundedPreceding, -1)
         starts = counted.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
         found = starts.agg(F.sum("_n")).first()[0] or 0
-        more = ok_pages(pages).where(F.col("page_offset") >= bound).limit(1).count() > 0
-        if found >= limit or not more:
+        if found >= limit or ok_pages(pages).where(F.col("page_offset") >= bound).limit(1).count() == 0:
             break
         bound *= 2
     needed = starts.where(F.col("_start") < limit)

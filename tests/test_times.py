@@ -80,3 +80,13 @@ def test_derived_columns_and_order(spark):
     r = out.first()
     assert (r.ResponseDelayedinSecs, r.IncidentDate, r.AvailableDtTS) == (
         600, dt.datetime(2023, 1, 2), dt.datetime(2023, 1, 2, 14, 0))
+
+
+def test_strict_parsing_fails_on_bad_text(spark):
+    import pytest
+
+    df = spark.createDataFrame([("01/02/2023 01:00:00 AM",), (None,)], "t string")
+    assert df.select(parse_call_time(F.col("t"), strict=True)).count() == 2
+    bad = spark.createDataFrame([("02/30/2023 01:00:00 AM",)], "t string")
+    with pytest.raises(Exception, match="not a valid call time"):
+        bad.select(parse_call_time(F.col("t"), strict=True)).collect()
