@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from embertide.functions.times import parse_feed_time, seconds_between
@@ -80,15 +81,7 @@ def earlier_batches(spark: SparkSession, table: str, schema: str, batch_id: int)
     return rows.where(F.col("batch_id") < batch_id)
 
 
-def run_stream(spark: SparkSession, pages_path: str, state_dir: str, handler: BatchHandler,
-               files_per_batch: int = 1) -> None:
-    """Process every page file not yet processed, then stop.
-
-    The source is a folder (or single file) of page Parquet files; each
-    trigger takes the oldest ``files_per_batch`` files, so pages are processed
-    in the order they were fetched.
-    """
-    prepare(spark)
+def _page_stream(spark: SparkSession, pages_path: str, files_per_batch: int) -> DataFrame:
     schema = spark.read.parquet(pages_path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     folder = pages_path.rstrip("/")
@@ -96,18 +89,35 @@ def run_stream(spark: SparkSession, pages_path: str, state_dir: str, handler: Ba
         # A single stored table file: watch its folder, taking only that name.
         folder, name = folder.rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
-    stream = reader.parquet(folder)
+    return reader.parquet(folder)
+
+
+def start_stream(spark: SparkSession, pages_path: str, state_dir: str, handler: BatchHandler,
+                 files_per_batch: int = 1, every: str | None = None) -> StreamingQuery:
+    """Start the stream over the page files with its checkpoint in
+    ``state_dir``. With ``every`` (for example ``"10 minutes"``, the polling
+    interval) it keeps running and takes new files as they land; without it
+    it processes what is there and stops."""
+    prepare(spark)
+    stream = _page_stream(spark, pages_path, files_per_batch)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         handler(record_versions(batch), batch_id)
 
-    query = (
-        stream.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", f"{state_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{state_dir}/_checkpoint")
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_stream(spark: SparkSession, pages_path: str, state_dir: str, handler: BatchHandler,
+               files_per_batch: int = 1) -> None:
+    """Process every page file not yet processed, then stop.
+
+    The source is a folder (or single file) of page Parquet files; each
+    trigger takes the oldest ``files_per_batch`` files, so pages are processed
+    in the order they were fetched.
+    """
+    start_stream(spark, pages_path, state_dir, handler, files_per_batch).awaitTermination()
 
 
 # ---------------------------------------------------------------- calls per hour and late records

@@ -52,3 +52,21 @@ def test_resume_after_stop(spark, data_root, scratch):
     keys = [(r.window_start, r.call_type) for r in emitted]
     assert emitted and len(keys) == len(set(keys))
     assert all(hourly[(r.window_start, r.call_type)] == r.records for r in emitted)
+
+
+def test_continuous_stream_takes_new_files(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    pages = pd.read_parquet(f"{tables}/call_feed_pages.parquet").sort_values(["fetched_at", "page_id"])
+    folder, state = f"{scratch}/landing", f"{scratch}/upsert"
+    land_pages(pages, folder, 0, len(pages) // 2, 4)
+    query = feed_stream.start_stream(spark, folder, state, feed_stream.upsert_handler(state), every="1 second")
+    try:
+        query.processAllAvailable()
+        land_pages(pages, folder, len(pages) // 2, len(pages), 4)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    versions = spark.read.parquet(f"{state}/versions")
+    got = feed_stream.current_records(versions)
+    latest = feed.run_feed_records(spark, tables).select(*got.columns)
+    assert got.exceptAll(latest).count() == 0 and latest.exceptAll(got).count() == 0
