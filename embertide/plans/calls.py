@@ -30,21 +30,24 @@ def load_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- derived times
 
 
-def response_delay(df: DataFrame) -> Column:
+def response_delay(df: DataFrame, strict: bool = False) -> Column:
     """On-scene minus received time in whole seconds, signed."""
-    return seconds_between(parse_call_time(df["OnSceneDtTm"]), parse_call_time(df["ReceivedDtTm"]))
+    return seconds_between(
+        parse_call_time(df["OnSceneDtTm"], strict), parse_call_time(df["ReceivedDtTm"], strict)
+    )
 
 
-def derive_call_times(df: DataFrame) -> DataFrame:
+def derive_call_times(df: DataFrame, strict: bool = False) -> DataFrame:
     """Add the response delay and the parsed incident, watch and availability
-    times, dropping the three source texts. Bad time text becomes null."""
+    times, dropping the three source texts. Bad time text becomes null, or
+    with ``strict`` fails the job naming the text."""
     kept = [c for c in df.columns if c not in ("CallDate", "WatchDate", "AvailableDtTm")]
     return df.select(
         *kept,
-        response_delay(df).alias("ResponseDelayedinSecs"),
-        parse_call_date(df["CallDate"]).alias("IncidentDate"),
-        parse_call_date(df["WatchDate"]).alias("OnWatchDate"),
-        parse_call_time(df["AvailableDtTm"]).alias("AvailableDtTS"),
+        response_delay(df, strict).alias("ResponseDelayedinSecs"),
+        parse_call_date(df["CallDate"], strict).alias("IncidentDate"),
+        parse_call_date(df["WatchDate"], strict).alias("OnWatchDate"),
+        parse_call_time(df["AvailableDtTm"], strict).alias("AvailableDtTS"),
     )
 
 

@@ -90,3 +90,15 @@ def test_strict_parsing_fails_on_bad_text(spark):
     bad = spark.createDataFrame([("02/30/2023 01:00:00 AM",)], "t string")
     with pytest.raises(Exception, match="not a valid call time"):
         bad.select(parse_call_time(F.col("t"), strict=True)).collect()
+
+
+def test_strict_derivation_names_the_bad_text(spark):
+    import pytest
+
+    # Made-up corrupted time text for the test.
+    rows = [{"CallDate": "01/02/2023", "WatchDate": "01/02/2023", "ReceivedDtTm": "01/02/2023 01:00:00 AM",
+             "OnSceneDtTm": "2023-01-02T01:05:00", "AvailableDtTm": None}]
+    df = calls_frame(spark, rows)
+    assert derive_call_times(df).first().ResponseDelayedinSecs is None
+    with pytest.raises(Exception, match="2023-01-02T01:05:00"):
+        derive_call_times(df, strict=True).collect()
