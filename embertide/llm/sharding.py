@@ -45,58 +45,71 @@ def place_items(items: np.ndarray, shards: int) -> np.ndarray:
     return placed
 
 
-def pack_shards(docs: DataFrame, shards: int = 8, parcels: int = PARCELS) -> DataFrame:
-    """Shard and slot of every row, with its size, tokens and text checksum.
+def pack_shards(
+    docs: DataFrame, shards: int = 8, parcels: int = PARCELS, keep: list[str] | None = None
+) -> DataFrame:
+    """The rows with their size, text checksum, ``shard`` and ``slot``.
 
     Size is the UTF-8 length plus one; a null text counts as empty. Slots run
-    from 0 without gaps in each shard, ordered by ``doc_id`` within a cell;
-    repeated rows take a slot each. Other columns are ignored, and an empty
-    table gives an empty result.
+    from 0 without gaps in each shard; repeated rows take a slot each. ``keep``
+    names the columns to return, all by default; those called like an added
+    one give way to it. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     text = whole_text("text")
-    sized = materialize(
-        docs.select(
-            "doc_id",
-            (F.octet_length(text).cast("long") + 1).alias("size"),
-            word_count(text).alias("tokens"),
-            F.crc32(text.cast("binary")).alias("text_crc32"),
-            F.xxhash64(text).alias("text_key"),
-        ),
-        spark,
-        "document-sizes",
-    )
+    keys = {
+        "doc_id": F.col("doc_id"),
+        "size": F.octet_length(text).cast("long") + 1,
+        "text_key": F.xxhash64(text),
+    }
+    sizes = docs.select(*[c.alias(n) for n, c in keys.items()], word_count(text).alias("tokens"))
+    sized = materialize(sizes, spark, "document-sizes")
     sums = [F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("rows")]
     total = sized.agg(*sums).first()
-    if not total["rows"]:
-        return _with_law(sized.withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")}))
 
     # At most 64 groups per shard and dimension can pass this share.
-    share = F.greatest(*[F.col(c) / max(total[c], 1) for c in SIZES]) * shards
-    large = (
+    share = F.greatest(*[F.col(c) / max(total[c] or 0, 1) for c in SIZES]) * shards
+    large = materialize(
         sized.groupBy("text_key").agg(*sums).withColumn("share", share).where(F.col("share") > 1 / 64)
         .select(
             "text_key",
             (F.col("share") <= 0.5).alias("whole"),
             F.ceil(F.greatest(F.col("share") * 64, F.col("rows") / ROWS_PER_CELL)).alias("pieces"),
-        )
+        ),
+        spark,
+        "large-groups",
     )
     parcels = max(parcels, math.ceil(total["rows"] / ROWS_PER_CELL))
-    piece = F.pmod(F.xxhash64("doc_id", "size"), F.col("pieces"))
-    is_large = F.col("pieces").isNotNull()
-    cells = sized.join(F.broadcast(large), "text_key", "left").select(
-        *sized.columns,
-        F.when(is_large, F.col("text_key")).otherwise(F.pmod("text_key", F.lit(parcels))).alias("item"),
-        F.when(is_large, piece).otherwise(F.lit(-1)).alias("piece"),
-        F.coalesce("whole", F.lit(True)).alias("whole"),
-    )
-    summary = cells.groupBy("item", "piece", "whole").agg(*sums).orderBy("item", "piece").toPandas()
+
+    def with_cell(df: DataFrame) -> DataFrame:
+        """The item a row is placed with, and its piece of a large group."""
+        is_large = F.col("pieces").isNotNull()
+        piece = F.pmod(F.xxhash64("doc_id", "size"), F.col("pieces"))
+        return df.join(F.broadcast(large), "text_key", "left").withColumns(
+            {
+                "item": F.when(is_large, F.col("text_key")).otherwise(F.pmod("text_key", F.lit(parcels))),
+                "piece": F.when(is_large, piece).otherwise(F.lit(-1)),
+                "whole": F.coalesce("whole", F.lit(True)),
+            }
+        )
+
+    summary = with_cell(sized).groupBy("item", "piece", "whole").agg(*sums).orderBy("item", "piece").toPandas()
     placement = spark.createDataFrame(_place_cells(summary, shards), "item long, piece long, shard int, first long")
+
+    added = ["size", "text_crc32", "shard", "slot"]
+    kept = [F.col(c) for c in keep or docs.columns if c not in added]
+    rows = docs.select(
+        F.struct(*kept).alias("row"),
+        *[c.alias(n) for n, c in keys.items()],
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+    )
     order = W.partitionBy("item", "piece").orderBy("doc_id", "text_crc32")
-    return _with_law(
-        cells.withColumn("nth", F.row_number().over(order))
+    return (
+        with_cell(rows)
+        .withColumn("nth", F.row_number().over(order))
         .join(F.broadcast(placement), ["item", "piece"])
         .withColumn("slot", F.col("first") + F.col("nth") - 1)
+        .select("row.*", *added)
     )
 
 
@@ -106,22 +119,18 @@ def _place_cells(cells, shards: int):
     unit += np.where(cells["piece"] < 0, "p", "")
     items = cells.groupby(unit, sort=False)[SIZES].sum()
     shard_of = dict(zip(items.index, place_items(items.to_numpy(dtype=float), shards)))
-    cells["shard"] = unit.map(shard_of)
+    cells["shard"] = unit.map(shard_of).astype("int32")
     cells["first"] = cells.groupby("shard")["rows"].cumsum() - cells["rows"]
     return cells[["item", "piece", "shard", "first"]]
 
 
-def _with_law(df: DataFrame) -> DataFrame:
-    return df.select(
-        "doc_id", "size", "text_crc32",
-        F.lit("bytes").alias("law"),
-        F.col("shard").cast("int").alias("shard"),
-        "slot",
+def run_pack_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight shards over the whole ``documents`` table, their sizes near equal.
+
+    ``grown_shard`` stays null: another number of shards is packed afresh.
+    """
+    docs = read_table(prepare(spark), tables_dir, "documents")
+    return pack_shards(docs, keep=["doc_id"]).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
-        "tokens",
     )
-
-
-def run_pack_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Eight shards over the whole ``documents`` table."""
-    return pack_shards(read_table(prepare(spark), tables_dir, "documents"))
