@@ -33,7 +33,9 @@ CODES = np.random.default_rng(50).integers(1, 1 << 63, 256, np.uint64)
 
 # Columns of phrases and spans as they travel: many rows packed into one, with
 # ``doc`` pointing into the documents listed beside them.
-KINDS = {"trigger": "u8", "phrase": "u4", "doc": "u4", "start": "i4", "size": "u1", "before": "u1"}
+# Within a part, half the trigger's hash tells triggers well enough apart: two
+# that agree only cost a comparison.
+KINDS = {"trigger": "u4", "phrase": "u4", "doc": "u4", "start": "i4", "size": "u1", "before": "u1"}
 PACKED = "doc_ids array<long>, text_keys array<long>, " + ", ".join(f"{c} binary" for c in KINDS)
 
 
@@ -95,6 +97,16 @@ def _encode(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
 
+def _to_planes(values: np.ndarray) -> bytes:
+    """First bytes of all values, then second bytes and so on, which compresses well."""
+    return values.view("u1").reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(planes: bytes, kind: str) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.frombuffer(planes, "u1").reshape(width, -1).T.copy().view(kind).ravel()
+
+
 def pack(rows: pd.DataFrame, by: np.ndarray, name: str) -> pd.DataFrame:
     """One packed row for each value of ``by``. ``rows`` has ``doc_id``, ``text_key``."""
     packed = []
@@ -103,7 +115,7 @@ def pack(rows: pd.DataFrame, by: np.ndarray, name: str) -> pd.DataFrame:
         _, first, doc = np.unique(keys, return_index=True, return_inverse=True)
         row = {name: value, "doc_ids": group["doc_id"].to_numpy()[first], "text_keys": group["text_key"].to_numpy()[first]}
         group = group.assign(doc=doc)
-        packed.append(row | {c: group[c].to_numpy().astype(t).tobytes() if c in group else b"" for c, t in KINDS.items()})
+        packed.append(row | {c: _to_planes(group[c].to_numpy().astype(t)) if c in group else b"" for c, t in KINDS.items()})
     return pd.DataFrame(packed, columns=[name, "doc_ids", "text_keys", *KINDS])
 
 
@@ -111,7 +123,7 @@ def unpack(packed: pd.DataFrame) -> pd.DataFrame:
     """The rows that ``pack`` put together."""
     rows = []
     for row in packed.itertuples():
-        columns = {c: np.frombuffer(getattr(row, c), t) for c, t in KINDS.items() if getattr(row, c)}
+        columns = {c: _from_planes(getattr(row, c), t) for c, t in KINDS.items() if getattr(row, c)}
         doc = columns.pop("doc")
         rows.append(pd.DataFrame(columns | {"doc_id": row.doc_ids[doc], "text_key": row.text_keys[doc]}))
     empty = {c: np.empty(0, t) for c, t in KINDS.items()} | {"doc_id": np.empty(0, "i8"), "text_key": np.empty(0, "i8")}
@@ -126,7 +138,7 @@ def _slot(rows: pd.DataFrame, slots: int) -> np.ndarray:
 def _keyed(docs: DataFrame, slots: int) -> DataFrame:
     """Texts with the keys that tell documents apart; a missing id counts as the largest."""
     ids = docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    slot = F.pmod(F.col("doc_id").bitwiseXOR(F.col("text_key")), F.lit(slots)).cast("int")
+    slot = F.pmod(F.col("doc_id").bitwiseXOR(F.col("text_key")), F.lit(slots)).cast("long")
     return ids.withColumn("slot", slot)
 
 
@@ -143,7 +155,7 @@ def _parse(docs: DataFrame, parts: int) -> DataFrame:
         for c in ("doc_id", "text_key"):
             rows[c] = docs[c].to_numpy()[rows["doc"]]
         smallest = rows.groupby(["trigger", "phrase"])["doc_id"].transform("min")
-        part = (rows["trigger"] % np.uint64(parts)).astype(np.int64)
+        part = (rows["trigger"] // np.uint64(1 << 32) % np.uint64(parts)).astype(np.int64)
         return pack(rows.drop(columns="doc"), np.where(rows["doc_id"] > smallest, -1 - part, part), "part")
 
     def parse(batches):
@@ -252,7 +264,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         rows["text"] = [
             text[i, k][a : a + n] for i, k, a, n in zip(rows["doc_id"], rows["text_key"], rows["start"], rows["size"].astype(int))
         ]
-        part = (rows["trigger"] % np.uint64(parts)).to_numpy().astype(np.int64)
+        part = rows["trigger"].to_numpy().astype(np.int64) % parts
         joined = [b"".join(group) for _, group in rows["text"].groupby(part)]
         return pack(rows, part, "part").assign(text=joined)
 
