@@ -23,8 +23,11 @@ from embertide.session import materialize, prepare, read_table
 
 LENGTH = 50
 TRIGGER = 20
-CHUNK_BYTES = 4 << 20
-PHRASES_PER_GROUP = 1_000_000
+# Text parsed at once, text whose spans are removed at once, and phrases
+# compared at once; each bounds the memory of a task.
+CHUNK_BYTES = 3 << 19
+SLOT_BYTES = 4 << 20
+PHRASES_PER_GROUP = 400_000
 LAST = np.iinfo(np.int64).max
 
 BASE = 0x9E3779B97F4A7C15
@@ -241,7 +244,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slots = 1 + size // CHUNK_BYTES
+    slots = 1 + size // SLOT_BYTES
     # A phrase starts about every (LENGTH - TRIGGER) / 2 bytes.
     parts = 1 + size * 2 // (LENGTH - TRIGGER) // PHRASES_PER_GROUP
     texts = _keyed(docs, slots)
