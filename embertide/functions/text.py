@@ -18,3 +18,19 @@ def normalize_spaces(c: Column | str, case: str = "upper") -> Column:
     if case == "lower":
         return F.lower(squeezed)
     return squeezed
+
+
+def plain_decimal(number: Column) -> Column:
+    """The shortest text that gives the number back, never in E notation.
+
+    Whole values end in ``.0``.
+    """
+    text = number.cast("string")
+    part = lambda i: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i)
+    digits = F.concat(part(2), F.regexp_replace(part(3), "^0$", ""))
+    power = part(4).try_cast("int")
+    filled = F.rpad(digits, F.greatest(F.length(digits), power + 1), F.lit("0"))
+    rest = F.substring(filled, power + 2, F.length(filled))
+    large = F.concat(F.substring(filled, F.lit(1), power + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(text.contains("E"), F.concat(part(1), F.when(power < 0, small).otherwise(large))).otherwise(text)

@@ -4,8 +4,9 @@ A time text is valid only when it is exactly ``MM/dd/yyyy hh:mm:ss a`` with an
 upper-case ``AM``/``PM`` and names a real calendar time; a date text must be
 exactly ``MM/dd/yyyy``. Anything else (empty, unpadded, ISO, zone suffix,
 February 30) becomes null instead of failing the job. Spark's strict parser
-already rejects unpadded fields, hours outside 01-12 and trailing text, so the
-only extra guard is the upper-case meridiem.
+already rejects unpadded fields, hours outside 01-12 and trailing text; the
+extra guards are the upper-case meridiem and the length, as the parser also
+takes signed years of more digits.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ def parse_call_time(c: Column | str, strict: bool = False) -> Column:
     """``MM/dd/yyyy hh:mm:ss a`` text to a timestamp, or null when invalid
     (with ``strict``, invalid non-null text fails the job instead)."""
     text = _col(c)
-    parsed = F.when(F.substring(text, -2, 2).isin("AM", "PM"), F.try_to_timestamp(text, F.lit(CALL_TIME_FORMAT)))
+    exact = (F.length(text) == 22) & F.substring(text, -2, 2).isin("AM", "PM")
+    parsed = F.when(exact, F.try_to_timestamp(text, F.lit(CALL_TIME_FORMAT)))
     return _strictly(text, parsed, strict, "call time")
 
 
@@ -40,7 +42,8 @@ def parse_call_date(c: Column | str, strict: bool = False) -> Column:
     """``MM/dd/yyyy`` text to a midnight timestamp, or null when invalid
     (with ``strict``, invalid non-null text fails the job instead)."""
     text = _col(c)
-    return _strictly(text, F.try_to_timestamp(text, F.lit(CALL_DATE_FORMAT)), strict, "call date")
+    parsed = F.when(F.length(text) == 10, F.try_to_timestamp(text, F.lit(CALL_DATE_FORMAT)))
+    return _strictly(text, parsed, strict, "call date")
 
 
 def parse_feed_time(c: Column | str) -> Column:

@@ -37,7 +37,9 @@ def _initial_centers(points: DataFrame, features: Sequence[str], k: int, seed: i
 
     vectors = VectorAssembler(inputCols=list(features), outputCol="_v").transform(points)
     model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=100, tol=0.0).fit(vectors)
-    return [list(map(float, c)) for c in model.clusterCenters()]
+    centers = [list(map(float, c)) for c in model.clusterCenters()]
+    # With few distinct points there are fewer centres; the rest are found empty.
+    return centers + [centers[0]] * (k - len(centers))
 
 
 def _farthest_point(points: DataFrame, features: Sequence[str], centers) -> list[float]:
@@ -48,20 +50,24 @@ def _farthest_point(points: DataFrame, features: Sequence[str], centers) -> list
         F.lit(0.0),
     )
     row = points.select(*features, dist.alias("_d")).orderBy(F.desc("_d")).first()
+    if not row or row["_d"] == 0:
+        raise ValueError("there are fewer distinct points than clusters")
     return [row[f] for f in features]
 
 
 def kmeans_fixed_point(
-    points: DataFrame, features: Sequence[str], k: int, seed: int = 7, max_iter: int = 200, tol: float = 1e-12
+    points: DataFrame, features: Sequence[str], k: int, seed: int = 7, tol: float = 1e-12
 ) -> tuple[DataFrame, list[list[float]]]:
     """Cluster ``points`` (rows with non-null ``features``) into ``k`` groups.
 
     Returns the points with a ``cluster`` column (0 to k-1) and the centres.
     An empty cluster is reseeded with the point farthest from its centre.
+    Passes go on until no point changes its cluster or no centre moves by more
+    than rounding; each pass lowers the total distance, so that comes.
     """
     data = points.persist(StorageLevel.MEMORY_AND_DISK)
     centers = _initial_centers(data, features, k, seed)
-    for _ in range(max_iter):
+    while True:
         means = _means(data, features, nearest_center(features, centers))
         if len(means) < k:
             missing = [i for i in range(k) if i not in means]
@@ -71,7 +77,8 @@ def kmeans_fixed_point(
             continue
         updated = [means[i] for i in range(k)]
         moved = max(abs(a - b) / (1.0 + abs(b)) for u, c in zip(updated, centers) for a, b in zip(u, c))
+        nearest, renewed = nearest_center(features, centers), nearest_center(features, updated)
         centers = updated
-        if moved <= tol:
+        if moved <= tol or data.where(nearest != renewed).isEmpty():
             break
     return data.withColumn("cluster", nearest_center(features, centers)), centers

@@ -69,7 +69,7 @@ def source_tag(*parts: str) -> str:
 
 # Bumped whenever the layout of resumable state changes, so a new layout
 # never resumes from state an older one wrote.
-STATE_LAYOUT = "v5"
+STATE_LAYOUT = "v6"
 
 
 def stable_output(spark: SparkSession, name: str, *inputs: str) -> str:
@@ -108,6 +108,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    hpath, fs = _hadoop_path(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def committed_writes(spark: SparkSession, table: str, pattern: str = "*") -> list[str]:
+    """Folders under ``table`` that a finished write left, in order of name.
+
+    A write that was cut off has no ``_SUCCESS`` file. Its folder stays as it
+    is and is never read; the next try writes to a folder of its own.
+    """
+    hpath, fs = _hadoop_path(spark, f"{table}/{pattern}/_SUCCESS")
+    return sorted(f.getPath().getParent().toString() for f in fs.globStatus(hpath) or [])
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

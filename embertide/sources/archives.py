@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embertide.sources.xlsx import WorkbookError, number_text, read_first_sheet, serial_to_datetime
+from embertide.sources.xlsx import number_text, read_first_sheet, serial_to_datetime
 from embertide.session import fresh_output, prepare, read_table, write_parquet
 
 # Archives per task, on average: a row carries a whole archive, so tasks (and
@@ -128,7 +128,7 @@ def open_chosen_workbook(status, content) -> tuple[bytes | None, str | None]:
         return None, "no_workbook"
     try:
         return z.read(chosen), None
-    except (zipfile.BadZipFile, KeyError, OSError, EOFError, ValueError) as exc:
+    except Exception as exc:  # damaged data fails in many ways, such as zlib.error
         return None, f"unreadable_workbook: {exc}"
 
 
@@ -175,38 +175,48 @@ def _to_time(cell):
 _CONVERT = {"string": _to_text, "long": _to_long, "double": _to_float, "timestamp": _to_time}
 
 
+def _sales_rows(book: bytes) -> list[tuple]:
+    """Typed invoice rows of a workbook's first sheet."""
+    rows = read_first_sheet(book)
+    if not rows:
+        return []
+    names = [n for n, _ in SALES_COLUMNS]
+    header = [_to_text(c) for c in rows[0]]
+    where = {name: header.index(name) for name in names if name in header}
+    out = []
+    for row in rows[1:]:
+        if all(kind is None for kind, _ in row):
+            continue
+        values = []
+        for name, dtype in SALES_COLUMNS:
+            i = where.get(name)
+            cell = row[i] if i is not None and i < len(row) else (None, None)
+            values.append(_CONVERT[dtype](cell))
+        out.append(tuple(values))
+    return out
+
+
 def _decode_sales(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One frame per archive; whatever is wrong with one becomes its error row."""
     names = [n for n, _ in SALES_COLUMNS]
     for pdf in batches:
-        out = []
         for aid, status, content in zip(pdf["archive_id"], pdf["http_status"], pdf["content"]):
             book, error = open_chosen_workbook(status, content)
             rows = []
             if book is not None:
                 try:
-                    rows = read_first_sheet(book)
-                except WorkbookError as exc:
+                    rows = _sales_rows(book)
+                except Exception as exc:
                     error = f"unreadable_workbook: {exc}"
             if error is not None:
-                out.append((aid, *([None] * len(names)), error))
-                continue
-            if not rows:
-                continue
-            header = [_to_text(c) for c in rows[0]]
-            where = {name: header.index(name) for name in names if name in header}
-            for row in rows[1:]:
-                if all(kind is None for kind, _ in row):
-                    continue
-                values = []
-                for name, dtype in SALES_COLUMNS:
-                    i = where.get(name)
-                    cell = row[i] if i is not None and i < len(row) else (None, None)
-                    values.append(_CONVERT[dtype](cell))
-                out.append((aid, *values, None))
-        frame = pd.DataFrame(out, columns=["archive_id", *names, "error"])
-        frame["InvoiceDate"] = pd.to_datetime(frame["InvoiceDate"])
-        frame["Quantity"] = frame["Quantity"].astype("Int64")
-        yield frame
+                rows = [(*([None] * len(names)), error)]
+            else:
+                rows = [(*r, None) for r in rows]
+            frame = pd.DataFrame(rows, columns=[*names, "error"])
+            frame.insert(0, "archive_id", aid)
+            frame["InvoiceDate"] = pd.to_datetime(frame["InvoiceDate"])
+            frame["Quantity"] = frame["Quantity"].astype("Int64")
+            yield frame
 
 
 def decode_workbooks(archives: DataFrame) -> DataFrame:
@@ -241,7 +251,7 @@ def _column_kinds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             try:
                 rows = read_first_sheet(book)
-            except WorkbookError:
+            except Exception:  # reported by the sales load; it has no columns to count
                 continue
             if not rows:
                 continue

@@ -10,6 +10,8 @@ null; missing trailing fields are null and extra fields are ignored.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +21,9 @@ from embertide.functions.times import parse_call_time
 from embertide.schemas import CALL_LOG_COLUMNS, CSV_DECLARED_SCHEMA
 from embertide.session import (
     fresh_output,
-    path_exists,
     prepare,
     read_table,
+    committed_writes,
     stable_output,
     write_parquet,
 )
@@ -63,8 +65,11 @@ def text_fields(line: Column) -> Column:
 
 
 def field_count(line: Column) -> Column:
-    """Number of fields: commas outside double-quoted runs, plus one."""
-    unquoted = F.regexp_replace(line, r'"(?:[^"]|"")*"', "")
+    """Number of fields: commas outside double-quoted runs, plus one.
+
+    A doubled quote ends one run and starts the next, which counts the same.
+    """
+    unquoted = F.regexp_replace(line, r'"[^"]*+"', "")
     return F.size(F.split(unquoted, ",", -1))
 
 
@@ -130,16 +135,32 @@ def raw_preview(lines: DataFrame, n: int = 20) -> DataFrame:
 
 
 def load_new_files(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
-    """Append the typed rows of files not yet in ``target`` and return it.
+    """Load files that ``target`` lacks or holds in another version; return its rows.
 
-    A file is recorded only by its rows landing in one committed write, so a
-    rerun after a stop loads every file exactly once.
+    Every load is a write of its own and counts only once it is committed, so
+    a rerun after a stop loads each file exactly once. Files are told apart by
+    name and content: the newest load of a file replaces earlier ones.
     """
-    if path_exists(spark, f"{target}/_SUCCESS"):
-        loaded = spark.read.parquet(target).select("file_name").distinct()
-        lines = lines.join(loaded, "file_name", "left_anti")
-    parse_call_csv(lines).write.mode("append").parquet(target)
-    return spark.read.parquet(target)
+    content = F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)")).cast("string")
+    current = lines.groupBy("file_name").agg(F.concat_ws(":", F.count("line"), content).alias("version"))
+    loads = committed_writes(spark, target, "load=*")
+    if loads:
+        current = current.join(_newest_versions(_read_loads(spark, target, loads)), ["file_name", "version"], "left_anti")
+    rows = parse_call_csv(lines).join(current, "file_name")
+    write_parquet(rows, f"{target}/load={len(loads):06d}-{uuid.uuid4().hex}")
+    table = _read_loads(spark, target, committed_writes(spark, target, "load=*"))
+    newest = _newest_versions(table)
+    return table.join(newest, ["file_name", "version", "load"], "left_semi").drop("version", "load")
+
+
+def _read_loads(spark: SparkSession, target: str, loads: list[str]) -> DataFrame:
+    return spark.read.option("basePath", target).parquet(*loads)
+
+
+def _newest_versions(table: DataFrame) -> DataFrame:
+    """The version and load of each file that was loaded last."""
+    newest = table.groupBy("file_name").agg(F.max(F.struct("load", "version")).alias("newest"))
+    return newest.select("file_name", "newest.version", "newest.load")
 
 
 def run_load_call_log_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

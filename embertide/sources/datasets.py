@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from embertide.functions.text import plain_decimal
 from embertide.session import prepare, read_table
 
 DICTIONARY_COLUMNS = ["name", "role", "type", "demographic", "description", "units", "missing_values"]
@@ -88,7 +89,7 @@ def all_strings(df: DataFrame) -> DataFrame:
     for field in df.schema.fields:
         c = F.col(field.name)
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            c = F.nanvl(c, F.lit(None).cast(field.dataType))
+            c = plain_decimal(F.nanvl(c, F.lit(None).cast(field.dataType)))
         cols.append(c.cast(T.StringType()).alias(field.name))
     return df.select(*cols)
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from embertide.functions.text import plain_decimal
 from embertide.functions.times import parse_feed_time
 from embertide.operators.pick import pick_one_per_key
 from embertide.schemas import CALL_LOG_FIELDS, FEED_RECORD_KEYS, feed_record_schema
@@ -96,7 +97,7 @@ def _point_text(loc: Column) -> Column:
     lon, lat = coords.getItem(0), coords.getItem(1)
     return F.when(
         lon.isNotNull() & lat.isNotNull(),
-        F.concat(F.lit("POINT ("), lon.cast("string"), F.lit(" "), lat.cast("string"), F.lit(")")),
+        F.concat(F.lit("POINT ("), plain_decimal(lon), F.lit(" "), plain_decimal(lat), F.lit(")")),
     )
 
 

@@ -15,9 +15,12 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from embertide.session import materialize
+from embertide.sources.archives import zipped_workbook_sales
+
 FETCH_SCHEMA = "url string, status int, content binary, error string"
 STAGE_SCHEMA = "url string, path string, bytes long, error string"
 
@@ -81,6 +84,9 @@ def _stream_copy(url: str, timeout: float, filesystem, path: str, chunk: int = 1
                 while block := resp.read(chunk):
                     stream.write(block)
                     size += len(block)
+            expected = resp.headers.get("Content-Length") if resp.headers else None
+            if expected is not None and size != int(expected):
+                raise OSError(f"download ended after {size} of {expected} bytes")
             return getattr(resp, "status", None) or 200, size
     except urllib.error.HTTPError as exc:
         return exc.code, 0
@@ -130,3 +136,41 @@ def stage_remote_files(
     parts = max(1, manifest.sparkSession.sparkContext.defaultParallelism)
     entries = manifest.select("url", "name").repartition(parts, "url")
     return entries.mapInPandas(_stage_batches(target_dir, transport, timeout), STAGE_SCHEMA)
+
+
+def fetch_workbook_sales(
+    urls: DataFrame, transport: Transport | None = None, timeout: float = 60.0
+) -> tuple[DataFrame, DataFrame]:
+    """Sales rows of the zipped workbooks behind ``archive_id, url``, and the
+    archives that gave none with their reason. Downloads are written once."""
+    spark = urls.sparkSession
+    fetched = materialize(fetch_urls(urls, transport=transport, timeout=timeout), spark, "fetched-workbooks")
+    archives = urls.join(fetched, "url").select("archive_id", F.col("status").alias("http_status"), "content")
+    return zipped_workbook_sales(archives)
+
+
+def fetch_api_pages(
+    spark: SparkSession, base_url: str, limit: int, page_size: int = 200, transport: Transport | None = None,
+    timeout: float = 60.0,
+) -> DataFrame:
+    """Pages of a record API up to ``limit`` records, fetched in parallel.
+
+    Gives ``page_id, page_offset, page_limit, fetched_at, http_status, body``,
+    as ``page_records`` takes them.
+    """
+    offset = F.col("id") * page_size
+    pages = spark.range(-(-limit // page_size)).select(
+        F.col("id").alias("page_id"),
+        offset.alias("page_offset"),
+        F.least(F.lit(page_size), F.lit(limit) - offset).cast("int").alias("page_limit"),
+    )
+    mark = "&" if "?" in base_url else "?"
+    query = F.format_string(f"{base_url.replace('%', '%%')}{mark}$limit=%d&$offset=%d", "page_limit", "page_offset")
+    pages = materialize(pages.withColumn("url", query), spark, "api-page-urls")
+    fetched = materialize(fetch_urls(pages, transport=transport, timeout=timeout), spark, "api-pages")
+    return pages.join(fetched, "url").select(
+        "page_id", "page_offset", "page_limit",
+        F.current_timestamp().alias("fetched_at"),
+        F.col("status").alias("http_status"),
+        F.col("content").cast("string").alias("body"),
+    )

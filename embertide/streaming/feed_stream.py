@@ -4,9 +4,9 @@ Pages arrive as files (one or more per poll) in a folder or table that
 ``readStream`` watches; a checkpoint records which files were processed. Each
 micro-batch explodes its pages into record versions and hands them to a
 handler that appends to tables in a state folder, one sub-folder per batch.
-A batch folder that already holds a committed write is skipped, so a batch
-replayed after a stop is never counted twice, and files not yet in the
-checkpoint are picked up on restart, so nothing is lost.
+A batch that already has a committed write is skipped, so a batch replayed
+after a stop is never counted twice; what a cut-off write left is not read.
+Files not yet in the checkpoint are picked up on restart, so nothing is lost.
 
 Event time is ``received_dttm`` in the API's ISO format. A version is late when
 its page was fetched more than six hours after its event time.
@@ -14,6 +14,8 @@ its page was fetched more than six hours after its event time.
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from embertide.functions.times import parse_feed_time, seconds_between
 from embertide.operators.pick import pick_one_per_key
-from embertide.session import path_exists, prepare, stable_output
+from embertide.session import committed_writes, is_folder, prepare, stable_output
 from embertide.sources.feed import page_records
 
 LATENESS_HOURS = 6
@@ -60,32 +62,30 @@ def latest_order() -> list[Column]:
 
 def append_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Append one micro-batch's rows to ``table`` exactly once."""
-    target = f"{table}/batch_id={batch_id}"
-    if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
+    batch = f"batch_id={batch_id}"
+    if committed_writes(df.sparkSession, table, f"{batch}/attempt=*"):
         return
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    writer.parquet(f"{table}/{batch}/attempt={uuid.uuid4().hex}")
 
 
 def read_state(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All committed batches of a state table (empty before the first)."""
-    if not path_exists(spark, table):
+    writes = committed_writes(spark, table, "batch_id=*/attempt=*")
+    if not writes:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table)
-
+    return spark.read.schema(schema).option("basePath", table).parquet(*writes).drop("attempt")
 
-def earlier_batches(spark: SparkSession, table: str, schema: str, batch_id: int) -> DataFrame:
-    rows = read_state(spark, table, f"{schema}, batch_id int")
-    return rows.where(F.col("batch_id") < batch_id)
 
-
-def _page_stream(spark: SparkSession, pages_path: str, files_per_batch: int) -> DataFrame:
+def _page_stream(spark: SparkSession, pages_path: str, files_per_batch: int | None) -> DataFrame:
     schema = spark.read.parquet(pages_path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     folder = pages_path.rstrip("/")
-    if folder.endswith(".parquet"):
+    if not is_folder(spark, folder):
         # A single stored table file: watch its folder, taking only that name.
         folder, name = folder.rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
@@ -93,7 +93,7 @@ def _page_stream(spark: SparkSession, pages_path: str, files_per_batch: int) ->
 
 
 def start_stream(spark: SparkSession, pages_path: str, state_dir: str, handler: BatchHandler,
-                 files_per_batch: int = 1, every: str | None = None) -> StreamingQuery:
+                 files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
     """Start the stream over the page files with its checkpoint in
     ``state_dir``. With ``every`` (for example ``"10 minutes"``, the polling
     interval) it keeps running and takes new files as they land; without it
@@ -110,12 +110,12 @@ def start_stream(spark: SparkSession, pages_path: str, state_dir: str, handler:
 
 
 def run_stream(spark: SparkSession, pages_path: str, state_dir: str, handler: BatchHandler,
-               files_per_batch: int = 1) -> None:
+               files_per_batch: int | None = None) -> None:
     """Process every page file not yet processed, then stop.
 
-    The source is a folder (or single file) of page Parquet files; each
-    trigger takes the oldest ``files_per_batch`` files, so pages are processed
-    in the order they were fetched.
+    The source is a folder (or single file) of page Parquet files. What is
+    there makes one batch, unless ``files_per_batch`` limits it. Results do
+    not depend on the order in which files are taken.
     """
     start_stream(spark, pages_path, state_dir, handler, files_per_batch).awaitTermination()
 
@@ -141,6 +141,7 @@ def hourly_handler(state_dir: str) -> BatchHandler:
             F.date_trunc("hour", "event_time").alias("window_start"), "call_type", "rowid", "fetched_at",
             F.floor(F.unix_seconds("event_time") / 86400).alias("day_key"),
         )
+        correct_emitted_windows(spark, kept, state_dir, batch_id)
         append_batch(kept, kept_table, batch_id, ["day_key"])
         late = versions.where(F.col("event_time").isNotNull() & F.col("late")).select(
             F.to_date("event_time").alias("event_date"), "rowid",
@@ -162,6 +163,22 @@ def _window_counts(kept: DataFrame) -> DataFrame:
     )
 
 
+def correct_emitted_windows(spark: SparkSession, kept: DataFrame, state_dir: str, batch_id: int) -> None:
+    """Write new counts for hours already emitted that this batch adds to.
+
+    That happens when page files arrive out of the order they were fetched in.
+    """
+    windows = read_state(spark, f"{state_dir}/windows", f"{WINDOW_SCHEMA}, batch_id int")
+    last = windows.where(F.col("batch_id") < batch_id).agg(F.max("window_start")).first()[0]
+    if last is None:
+        return
+    touched = kept.where(F.col("window_start") <= F.lit(last))
+    hours = touched.select("window_start").distinct()
+    before = read_state(spark, f"{state_dir}/kept", f"{KEPT_SCHEMA}, batch_id int").where(F.col("batch_id") < batch_id)
+    again = before.join(hours, "window_start", "left_semi").select(*kept.columns).unionByName(touched)
+    append_batch(_window_counts(again), f"{state_dir}/corrections", batch_id)
+
+
 def _open_hours(spark: SparkSession, kept_table: str, windows_table: str) -> DataFrame:
     """Kept versions of hours not yet emitted.
 
@@ -202,13 +219,12 @@ def stream_calls_per_hour(spark: SparkSession, pages_path: str, state_dir: str)
     """Distinct records per hour of receipt and call type from the feed,
     late versions excluded.
 
-    Hours the stream has emitted as final, plus the hours still open at the
-    end of the input (provisional: a later page could still add to them).
+    All hours are counted from the kept versions, so hours still open at the
+    end of the input are there too (a later page could still add to them), and
+    so is what arrived after an hour was emitted.
     """
     run_hourly_stream(spark, pages_path, state_dir)
-    emitted = read_state(spark, f"{state_dir}/windows", f"{WINDOW_SCHEMA}, batch_id int").drop("batch_id")
-    still_open = _window_counts(_open_hours(spark, f"{state_dir}/kept", f"{state_dir}/windows"))
-    return emitted.unionByName(still_open)
+    return _window_counts(read_state(spark, f"{state_dir}/kept", f"{KEPT_SCHEMA}, batch_id int"))
 
 
 def stream_late_records(spark: SparkSession, pages_path: str, state_dir: str) -> DataFrame:
@@ -227,7 +243,7 @@ def stream_late_records(spark: SparkSession, pages_path: str, state_dir: str) ->
 FIRST_COLUMNS = ["rowid", "call_number", "unit_id", "call_type", "received_dttm", "call_final_disposition"]
 FIRST_SCHEMA = (
     "rowid string, call_number string, unit_id string, call_type string, received_dttm string, "
-    "call_final_disposition string, first_fetched_at timestamp"
+    "call_final_disposition string, fetched_at timestamp, page_id long, pos int"
 )
 
 
@@ -235,36 +251,38 @@ def first_seen_handler(state_dir: str) -> BatchHandler:
     table = f"{state_dir}/first_seen"
 
     def handle(versions: DataFrame, batch_id: int) -> None:
-        spark = versions.sparkSession
         v = versions.where(F.col("rowid").isNotNull())
-        first = pick_one_per_key(v, ["rowid"], first_order(), [*FIRST_COLUMNS, "fetched_at"])
-        first = first.withColumnRenamed("fetched_at", "first_fetched_at")
-        seen = earlier_batches(spark, table, FIRST_SCHEMA, batch_id).select("rowid")
-        append_batch(first.join(seen, "rowid", "left_anti"), table, batch_id)
+        columns = [*FIRST_COLUMNS, "fetched_at", "page_id", "pos"]
+        append_batch(pick_one_per_key(v, ["rowid"], first_order(), columns), table, batch_id)
 
     return handle
 
 
 def stream_first_seen_records(spark: SparkSession, pages_path: str, state_dir: str) -> DataFrame:
-    """The first version seen of every record, appended as records arrive."""
+    """The first version seen of every record.
+
+    Each batch stores its own first versions; reading picks the first of all.
+    """
     run_stream(spark, pages_path, state_dir, first_seen_handler(state_dir))
-    return read_state(spark, f"{state_dir}/first_seen", f"{FIRST_SCHEMA}, batch_id int").drop("batch_id")
+    stored = read_state(spark, f"{state_dir}/first_seen", f"{FIRST_SCHEMA}, batch_id int")
+    first = pick_one_per_key(stored, ["rowid"], first_order(), [*FIRST_COLUMNS, "fetched_at"])
+    return first.withColumnRenamed("fetched_at", "first_fetched_at")
 
 
-DELAY_SCHEMA = "rowid string, battalion string, event_time timestamp, delay long"
+DELAY_COLUMNS = ["rowid", "battalion", "event_time", "delay", "fetched_at", "page_id", "pos"]
+DELAY_SCHEMA = (
+    "rowid string, battalion string, event_time timestamp, delay long, fetched_at timestamp, page_id long, pos int"
+)
 
 
 def first_kept_handler(state_dir: str) -> BatchHandler:
     table = f"{state_dir}/first_kept"
 
     def handle(versions: DataFrame, batch_id: int) -> None:
-        spark = versions.sparkSession
         kept = kept_versions(versions).where(F.col("rowid").isNotNull())
         delay = seconds_between(parse_feed_time(F.col("on_scene_dttm")), F.col("event_time"))
         kept = kept.withColumn("delay", delay)
-        first = pick_one_per_key(kept, ["rowid"], first_order(), ["rowid", "battalion", "event_time", "delay"])
-        seen = earlier_batches(spark, table, DELAY_SCHEMA, batch_id).select("rowid")
-        append_batch(first.join(seen, "rowid", "left_anti"), table, batch_id)
+        append_batch(pick_one_per_key(kept, ["rowid"], first_order(), DELAY_COLUMNS), table, batch_id)
 
     return handle
 
@@ -273,7 +291,8 @@ def stream_sliding_delay(spark: SparkSession, pages_path: str, state_dir: str) -
     """Mean delay per battalion over one-hour windows sliding every 15
     minutes, over each record's first kept version."""
     run_stream(spark, pages_path, state_dir, first_kept_handler(state_dir))
-    first = read_state(spark, f"{state_dir}/first_kept", f"{DELAY_SCHEMA}, batch_id int")
+    stored = read_state(spark, f"{state_dir}/first_kept", f"{DELAY_SCHEMA}, batch_id int")
+    first = pick_one_per_key(stored, ["rowid"], first_order(), DELAY_COLUMNS)
     rows = first.where(F.col("delay").isNotNull() & F.col("battalion").isNotNull())
     windows = rows.groupBy(F.window("event_time", "1 hour", "15 minutes").alias("w"), "battalion").agg(
         F.count(F.lit(1)).alias("records"), F.avg("delay").alias("avg_delay")
