@@ -19,7 +19,7 @@ from embertide.llm.text import byte_words
 from embertide.session import prepare, read_table
 
 # The model learns from this many labelled texts at most.
-SAMPLE_ROWS = 8000
+SAMPLE_ROWS = 6000
 HELD_OUT_OF = 5
 
 SUBWORD_BYTES = range(4, 8)
@@ -68,7 +68,7 @@ def _features(text: str | None, rarity: np.ndarray) -> tuple[np.ndarray, np.ndar
     slots, counts = np.unique(subwords(text), return_counts=True)
     used = rarity[slots] > 0
     share = counts[used] / max(counts.sum(), 1) * rarity[slots[used]]
-    return slots[used].astype(np.int32), share.astype(np.float32)
+    return slots[used].astype(np.int32), share.astype(np.float16)
 
 
 def train(texts: list[str | None], toxic: np.ndarray, seed: int = 1) -> ToxicityModel:
@@ -98,7 +98,7 @@ def train(texts: list[str | None], toxic: np.ndarray, seed: int = 1) -> Toxicity
         for at in range(0, len(order), BATCH):
             batch = order[at : at + BATCH]
             ids = np.concatenate([rows[i][0] for i in batch])
-            share = np.concatenate([rows[i][1] for i in batch])
+            share = np.concatenate([rows[i][1] for i in batch]).astype(np.float32)
             lengths = np.array([len(rows[i][0]) for i in batch])
             starts = np.cumsum(lengths) - lengths
 
