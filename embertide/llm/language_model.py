@@ -1,27 +1,50 @@
 """Katz backoff language model over words, with Good-Turing discounts.
 
-The model is a set of tables: one of words, and one of followers and one of
-backoff weights per longer order. A token's probability comes from the longest
-context in which it was seen; otherwise the backoff weight of that context
-passes the question on to the next shorter one.
+A token's probability comes from the longest context in which it was seen;
+otherwise the backoff weight of that context passes the question on to the next
+shorter one. The orders are worked off from the shortest: each refines the
+probabilities that the one before found.
+
+Texts are kept as numbers, in blocks of documents. A block asks for each of its
+distinct n-grams once. The questions meet in stored tables partitioned by
+context, where the n-grams are counted, and the counts go back to the blocks.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import defaultdict
+from itertools import count
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embertide.llm.text import WORD, ascii_lower, whole_text
+from embertide.llm.text import byte_words
 from embertide.session import materialize, prepare, read_table
 
 ORDER = 2
 # Counts above this are taken as they are.
 DISCOUNTED = 5
 HELD_OUT_OF, HELD_OUT = 7, 2
-# No word contains white space, so these can't be confused with one.
-START, END = "\n", " "
+# No word contains white space, so this can't be confused with one.
+END = b" "
+
+# Text in a block and tokens counted at once; both bound the memory of a task.
+BLOCK_BYTES = 16 << 20
+TOKENS_PER_PART = 1_000_000
+# Followers of a context with more than this share of all tokens are dealt over
+# all parts. At most 1000 contexts have one.
+HOT_SHARE = 0.001
+
+# In a block, token 0 stands before each text, in every order. ``ids`` name the
+# other n-grams across blocks, ``seen`` and ``p`` are their count and probability.
+SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+BLOCKS = f"block long, scores array<struct<{SCORES.replace(' ', ':').replace(',:', ',')}>>, tokens binary, ids binary, seen binary, p binary"
+QUESTIONS = "part long, block long, context binary, id binary, n binary, p binary"
+ANSWERS = "part long, block long, n binary, ids binary, having binary, shorter binary, sums array<array<double>>"
 
 
 def held_out(doc_id: Column) -> Column:
@@ -29,39 +52,87 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % HELD_OUT_OF == HELD_OUT, F.lit(False))
 
 
-def text_tokens(docs: DataFrame, order: int = ORDER) -> DataFrame:
-    """Distinct tokens of each row with their contexts and number ``n``.
+def pack(values: np.ndarray) -> bytes:
+    """Compressed 8-byte values: all first bytes, then all second bytes and so on."""
+    planes = np.ascontiguousarray(values).view("u1").reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
-    A token is the hash of a word; ``context2`` is that of the word before it,
-    ``context3`` of the two words before, and so on.
-    """
-    words = F.regexp_extract_all(ascii_lower(whole_text("text")), F.lit(WORD), F.lit(0))
-    padded = F.concat(F.array_repeat(F.lit(START), order - 1), words, F.array(F.lit(END)))
-    hashed = F.transform(padded, lambda w: F.xxhash64(w))
-
-    def token(i: Column) -> Column:
-        contexts = [
-            F.xxhash64(*[F.get("hashed", i - k) for k in range(1, o)]).alias(f"context{o}") for o in range(2, order + 1)
-        ]
-        return F.struct(F.get("hashed", i).alias("word"), *contexts)
-
-    places = F.sequence(F.lit(order - 1), F.size("hashed") - 1)
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), hashed.alias("hashed"))
-    return (
-        keyed.select("doc_id", "text_key", F.explode(F.transform(places, token)).alias("token"))
-        .select("doc_id", "text_key", "token.*")
-    )
+
+def unpack(packed: bytes, kind: str = "i8") -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(planes, "u1").reshape(8, -1).T.copy().view(kind).ravel()
+
+
+def pack_levels(values: np.ndarray) -> bytes:
+    """Like ``pack``, for numbers of which many are equal."""
+    levels, nth = np.unique(values, return_inverse=True)
+    return pack(np.concatenate([[len(levels)], levels.view("i8"), nth]))
+
+
+def unpack_levels(packed: bytes) -> np.ndarray:
+    values = unpack(packed)
+    levels, nth = np.split(values[1:], [values[0]])
+    return levels.view("f8")[nth]
+
+
+def _column(table: pa.Table, name: str, read=unpack) -> np.ndarray:
+    """The packed values of all rows, one after another."""
+    return np.concatenate([read(x.as_py()) for x in table[name]])
+
+
+def _block(number: int, scores: pa.StructArray, *packed: bytes) -> pa.Table:
+    columns = [pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(scores)], pa.int32()), scores)]
+    names = ["block", "scores", "tokens", "ids", "seen", "p"]
+    return pa.table(columns + [pa.array([x], pa.binary()) for x in packed], names=names)
+
+
+def _scores(doc_id, held, n_tokens, n_known, base, score) -> pa.StructArray:
+    columns = [doc_id, held, pa.array(n_tokens), pa.array(n_known), pa.array(base), pa.array(score)]
+    return pa.StructArray.from_arrays(columns, [c.split()[0] for c in SCORES.split(", ")])
+
+
+def number_words(docs: DataFrame) -> DataFrame:
+    """Stored blocks of documents with their words as numbers, see ``BLOCKS``."""
+
+    def close(number, doc_ids, held, texts, words):
+        ids = pd.util.hash_array(np.array([*words, None], object)[:-1], categorize=False).view("i8")
+        sizes = np.array([len(t) - 1 for t in texts])
+        none = np.zeros(len(texts))
+        scores = _scores(pa.array(doc_ids, pa.int64()), pa.array(held), sizes, none.astype("i8"), none, none)
+        unseen = np.zeros(len(ids) + 1)
+        packed = pack(np.concatenate(texts)), pack(np.r_[0, ids]), pack(unseen.astype("i8")), pack_levels(unseen + 1)
+        return _block(number, scores, *packed).to_batches()[0]
+
+    def read(batches):
+        number, size = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            for doc_id, held, text in zip(*(batch.column(c) for c in ("doc_id", "held_out", "text"))):
+                if not size:
+                    doc_ids, flags, texts, words = [], [], [], defaultdict(count(1).__next__)
+                found = [*byte_words(text.as_py()), END]
+                doc_ids.append(doc_id.as_py())
+                flags.append(held.as_py())
+                texts.append(np.fromiter(map(words.__getitem__, found), np.int64, len(found)))
+                texts[-1] = np.r_[0, texts[-1]]
+                size += 1 + len(text.as_py() or "")
+                if size >= BLOCK_BYTES:
+                    yield close(number, doc_ids, flags, texts, words)
+                    number, size = number + 1, 0
+        if size:
+            yield close(number, doc_ids, flags, texts, words)
+
+    rows = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
+    return materialize(rows.mapInArrow(read, BLOCKS), docs.sparkSession, "numbered-texts")
 
 
-def good_turing(counts: DataFrame) -> list[float]:
+def good_turing(having: np.ndarray) -> np.ndarray:
     """Discounts for counts 1 to ``DISCOUNTED``, from how many n-grams have each count.
 
     Where these are too few for the Good-Turing estimate to lie between 0 and
     1, half an occurrence is taken off.
     """
     top = DISCOUNTED + 1
-    having = {r["n"]: r["grams"] for r in counts.where(F.col("n") <= top).groupBy("n").agg(F.count("n").alias("grams")).collect()}
-    n = [0] + [having.get(r, 0) for r in range(1, top + 1)]
+    n = np.r_[0, having]
     discounts = []
     for r in range(1, top):
         d = 0.0
@@ -69,117 +140,181 @@ def good_turing(counts: DataFrame) -> list[float]:
             rest = top * n[top] / n[1]
             d = ((r + 1) * n[r + 1] / (n[r] * r) - rest) / (1 - rest)
         discounts.append(d if 0 < d < 1 else (r - 0.5) / r)
-    return discounts
+    return np.array(discounts)
 
 
-def _discounted(n: Column, discounts: list[float]) -> Column:
-    factor = F.element_at(F.array(*[F.lit(d) for d in discounts]), F.least(n, F.lit(DISCOUNTED)).cast("int"))
-    return n * F.when(n <= DISCOUNTED, factor).otherwise(1.0)
+class Grams:
+    """The distinct n-grams of a block, in the order in which it asks for them."""
 
+    def __init__(self, block: pa.Table, order: int, parts: int, hot: float):
+        self.scores = block["scores"][0].values
+        tokens = _column(block, "tokens")
+        self.ids, self.seen = _column(block, "ids"), _column(block, "seen")
+        before = np.r_[0, tokens[:-1]] if order > 1 else np.zeros_like(tokens)
+        # The place before each text sorts first and stays number 0.
+        pairs, self.tokens = np.unique(np.where(tokens == 0, -1, before << 32 | tokens), return_inverse=True)
+        context, last = pairs[1:] >> 32, pairs[1:] & 0xFFFFFFFF
+        spread = (context == 0) | (self.seen[context] > hot)
+        part = np.mod(self.ids[np.where(spread, last, context)], parts)
+        self.places = np.argsort(part, kind="stable")
+        self.part, self.context, self.last = part[self.places], context[self.places], last[self.places]
+        # Contexts whose followers are dealt over all parts have negative keys.
+        self.key = np.where(spread, -1 - self.ids[context], self.ids[context])[self.places]
+        self.p = _column(block, "p", unpack_levels)[self.last]
 
-@dataclass
-class KatzModel:
-    """``words`` has ``n`` and ``p``; ``followers[o]`` has ``p`` by context and
-    word, ``weights[o]`` the backoff weight by context."""
 
-    words: DataFrame
-    tokens: int
-    types: int
-    unknown: float
-    followers: dict[int, DataFrame]
-    weights: dict[int, DataFrame]
+def _runs(*columns: np.ndarray) -> np.ndarray:
+    """Where a run of equal rows starts."""
+    return np.r_[True, np.logical_or.reduce([c[1:] != c[:-1] for c in columns])]
 
-    def with_probability(self, rows: DataFrame, order: int) -> DataFrame:
-        """Adds ``p`` (and the word's count ``c``), recursively from shorter contexts."""
-        if order == 1:
-            known = self.words.select("word", F.col("n").alias("c"), "p")
-            return rows.join(known, "word", "left").fillna({"c": 0, "p": self.unknown})
-        context = f"context{order}"
-        seen = self.followers[order].withColumnRenamed("p", "seen")
-        return (
-            self.with_probability(rows, order - 1)
-            .join(seen, [context, "word"], "left")
-            .join(self.weights[order], context, "left")
-            .withColumn("p", F.coalesce("seen", F.coalesce("weight", F.lit(1.0)) * F.col("p")))
-            .drop("seen", "weight")
-        )
 
+def count_grams(questions: pa.Table, parts: int) -> pa.Table:
+    """Counts of the n-grams of one part, returned to each block that asks.
+
+    ``having`` says how many followers of a context have each small count, and
+    ``shorter`` what all of them together get from the next shorter context.
+    ``sums`` has the same for contexts spread over parts, and under key 0 for all.
+    """
+    part = questions["part"][0].as_py()
+    context, last, n = (_column(questions, c) for c in ("context", "id", "n"))
+    p = _column(questions, "p", unpack_levels)
+    sizes = [len(unpack(x.as_py())) for x in questions["id"]]
+    order = np.lexsort((last, context))
+    new = _runs(context[order], last[order])
+    gram = np.empty(len(order), np.int64)
+    gram[order] = np.cumsum(new) - 1
+    total = np.bincount(gram, n).astype(np.int64)
+    ids = np.empty(len(total), np.int64)
+    ids[np.argsort(-total, kind="stable")] = 1 + part + parts * np.arange(len(total))
+
+    keys = context[order][new]
+    first = _runs(keys)
+    facts = [total, total > 0, *(total == r for r in range(1, DISCOUNTED + 2)), p[order][new] * (total > 0)]
+    facts = np.stack([np.add.reduceat(f.astype(float), np.flatnonzero(first)) for f in facts], axis=1)
+    nth = np.cumsum(first) - 1
+    spread = keys[first] < 0
+    sums = [[0.0, *facts.sum(axis=0)], *np.column_stack([keys[first], facts])[spread].tolist()]
+
+    rows, end = [], 0
+    for block, size in zip(questions["block"].to_pylist(), sizes):
+        mine, end = slice(end, end + size), end + size
+        about = facts[nth[gram[mine][_runs(context[mine])]]]
+        having = about[:, 2 : 2 + DISCOUNTED].astype(np.int64)
+        rows.append((part, block, pack(total[gram[mine]]), pack(ids[gram[mine]]), pack(having.ravel()), pack(about[:, -1]), None))
+    rows.append((part, None, None, None, None, None, sums))
+    kinds = [pa.int64()] * 2 + [pa.binary()] * 4 + [pa.list_(pa.list_(pa.float64()))]
+    names = [c.split()[0] for c in ANSWERS.split(", ")]
+    return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
-def train(tokens: DataFrame, order: int = ORDER) -> KatzModel:
-    """Count n-grams of ``tokens`` and derive discounts and backoff weights.
 
-    Probabilities sum to one over the known words and one unknown word, in
-    every context. A context without discounted followers gives the rest of
-    the vocabulary the share of one more token.
+def refine(grams: Grams, answers: pa.Table, order: int, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Counts and probabilities of a block's n-grams, in the order of asking.
+
+    In every context, probabilities sum to one over the known words and one
+    unknown word. A context whose followers all keep their whole count gives
+    the rest of the vocabulary the share of one more token.
     """
-    spark = tokens.sparkSession
-    counts = materialize(tokens.groupBy("word").agg(F.count("word").alias("n")), spark, "word-counts")
-    discounts = good_turing(counts)
-    sums = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.coalesce(F.sum(_discounted(F.col("n"), discounts)), F.lit(0.0))
-    ).first()
-    total, types, mass = sums
-    whole = total + (mass >= total)
-    words = counts.withColumn("p", _discounted(F.col("n"), discounts) / F.lit(float(whole)))
-    model = KatzModel(words, total, types, 1 - mass / whole, {}, {})
-    for o in range(2, order + 1):
-        context = f"context{o}"
-        shorter = [f"context{k}" for k in range(2, o)]
-        grams = materialize(
-            tokens.groupBy(context, "word", *shorter).agg(F.count("word").alias("n")), spark, f"{o}-gram-counts"
-        )
-        kept = _discounted(F.col("n"), good_turing(grams))
-        contexts = materialize(
-            model.with_probability(grams, o - 1).groupBy(context).agg(
-                F.sum("n").alias("total"), F.sum(kept).alias("kept"), F.sum("p").alias("shorter")
-            )
-            .withColumn("total", F.col("total") + (F.col("kept") >= F.col("total")).cast("int")),
-            spark,
-            f"{o}-gram-contexts",
-        )
-        followers = grams.join(contexts, context).select(context, "word", (kept / F.col("total")).alias("p"))
-        model.followers[o] = materialize(followers, spark, f"{o}-gram-followers")
-        model.weights[o] = contexts.select(
-            context, ((1 - F.col("kept") / F.col("total")) / (1 - F.col("shorter"))).alias("weight")
-        )
-    return model
+    n = _column(answers, "n")
+    first = _runs(grams.part, grams.key)
+    key, total = grams.key[first], grams.seen[grams.context[first]].astype(float)
+    having, shorter = _column(answers, "having").reshape(-1, DISCOUNTED).astype(float), _column(answers, "shorter", lambda x: unpack(x, "f8"))
+    # Spread contexts are complete only in the sums, which are sorted by key.
+    at, spread = np.searchsorted(sums[:, 0], key), key < 0
+    total[spread], having[spread], shorter[spread] = (
+        sums[at[spread], 1], sums[at[spread], 3 : 3 + DISCOUNTED], sums[at[spread], -1]
+    )
+    discounts = good_turing(sums[sums[:, 0] == 0][0, 3:-1])
+    small = np.arange(1, DISCOUNTED + 1)
+    kept = total - having @ (small * (1 - discounts))
+    whole = total + (kept >= total)
+    weight = (1 - kept / whole) / (1 - (shorter if order > 1 else 0))
+    run = np.cumsum(first) - 1
+    factor = np.r_[0, discounts, 1][np.minimum(n, DISCOUNTED + 1)]
+    return n, np.where(n > 0, n * factor / whole[run], weight[run] * grams.p)
 
 
 def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Log-probabilities (base 10) of every text under a model of those not held out.
 
     ``base_score`` is that of single words with one added to each count. Null
-    texts are empty and consist of the end token; rows repeated with the same
-    id and text are learnt from each time and give equal results; other
-    columns are ignored; an empty table gives an empty result.
+    texts are empty and consist of the end token; repeated rows are learnt from
+    each time and give equal results; other columns are ignored; an empty table
+    gives an empty result.
     """
-    tokens = text_tokens(docs, order)
-    model = train(tokens.where(~held_out(F.col("doc_id"))), order)
-    contexts = [f"context{o}" for o in range(2, order + 1)]
-    distinct = tokens.groupBy("doc_id", "text_key", "word", *contexts).agg(F.count("word").alias("times"))
-    base = F.log10((F.col("c") + 1) / F.lit(float(model.tokens + model.types + 1)))
-    times = F.col("times")
-    scored = (
-        model.with_probability(distinct, order).groupBy("doc_id", "text_key").agg(
-            F.sum("times").alias("n_tokens"),
-            F.sum(F.when(F.col("c") > 0, times).otherwise(0)).alias("n_known"),
-            F.sum(times * base).alias("base_score"),
-            F.sum(times * F.log10("p")).alias("score"),
+    spark = docs.sparkSession
+    blocks = number_words(docs)
+    each = F.col("scores.n_tokens")
+    tokens = blocks.agg(F.sum(F.aggregate(each, F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    parts, hot = 1 + tokens // TOKENS_PER_PART, tokens * HOT_SHARE
+    train_tokens = 0
+    for o in range(1, order + 1):
+        answers = materialize(_ask(blocks, o, parts, hot), spark, f"{o}-gram-counts")
+        fact = F.col("fact")
+        sums = (
+            answers.select(F.explode("sums").alias("fact")).groupBy(fact[0])
+            .agg(*[F.sum(fact[i]) for i in range(1, DISCOUNTED + 5)]).collect()
         )
+        sums = np.array(sorted(map(tuple, sums)), float)
+        if o == 1 and len(sums):
+            train_tokens = int(sums[-1, 1])
+        blocks = _settle(blocks, answers.where("block IS NOT NULL"), o, parts, hot, sums, o == order)
+        if o < order:
+            blocks = materialize(blocks, spark, f"{o}-gram-probabilities")
+    return blocks.select(F.inline("scores")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
+        "base_score", "score",
     )
-    rows = docs.groupBy("doc_id", F.xxhash64("text").alias("text_key")).agg(F.count(F.lit(1)).alias("rows"))
-    s, r = scored.alias("s"), rows.alias("r")
-    share = lambda c: (F.col(f"s.{c}") / F.col("r.rows")).alias(c)
-    return s.join(r, F.expr("s.doc_id <=> r.doc_id AND s.text_key = r.text_key")).select(
-        "s.doc_id",
-        held_out(F.col("s.doc_id")).alias("held_out"),
-        share("n_tokens").cast("long").alias("n_tokens"),
-        share("n_known").cast("long").alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        share("base_score"),
-        share("score"),
-        F.explode(F.sequence(F.lit(1), F.col("r.rows"))).alias("row"),
-    ).drop("row")
+
+
+def _ask(blocks: DataFrame, order: int, parts: int, hot: float) -> DataFrame:
+    """The counts of all n-grams of one order, see ``count_grams``."""
+
+    def ask(batches):
+        for batch in batches:
+            for i in range(len(batch)):
+                block = pa.Table.from_batches([batch.slice(i, 1)])
+                grams = Grams(block, order, parts, hot)
+                learnt = ~np.array(grams.scores.field("held_out").to_pylist(), bool)
+                learnt = learnt[np.cumsum(grams.tokens == 0) - 1]
+                n = np.bincount(grams.tokens, learnt)[1:].astype(np.int64)[grams.places]
+                starts = np.flatnonzero(_runs(grams.part))
+                rows = [
+                    (int(grams.part[a]), block["block"][0].as_py(), pack(grams.key[a:b]), pack(grams.ids[grams.last[a:b]]),
+                     pack(n[a:b]), pack_levels(grams.p[a:b]))
+                    for a, b in zip(starts, np.r_[starts[1:], len(n)])
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], [c.split()[0] for c in QUESTIONS.split(", ")])
+
+    def tally(questions: pa.Table) -> pa.Table:
+        return count_grams(questions, parts)
+
+    return blocks.mapInArrow(ask, QUESTIONS).groupBy("part").applyInArrow(tally, ANSWERS)
+
+
+def _settle(
+    blocks: DataFrame, answers: DataFrame, order: int, parts: int, hot: float, sums: np.ndarray, done: bool
+) -> DataFrame:
+    """Blocks with the counts and probabilities of this order, and their scores so far."""
+
+    def settle(block: pa.Table, answers: pa.Table) -> pa.Table:
+        grams, answers = Grams(block, order, parts, hot), answers.sort_by("part")
+        n, p = np.zeros(len(grams.places) + 1, np.int64), np.ones(len(grams.places) + 1)
+        n[1 + grams.places], p[1 + grams.places] = refine(grams, answers, order, sums)
+        starts = np.flatnonzero(grams.tokens == 0)
+        by_text = lambda values: np.add.reduceat(values[grams.tokens], starts)
+        doc_id, held, n_tokens, n_known, base, _ = grams.scores.flatten()
+        if order == 1:
+            _, total, types, *_ = sums[-1]
+            n_known = by_text((n > 0).astype(np.int64))
+            base = by_text(np.r_[0, np.log10((n[1:] + 1) / (total + types + 1))])
+        scores = _scores(doc_id, held, n_tokens, n_known, base, by_text(np.log10(p)))
+        if done:
+            return _block(block["block"][0].as_py(), scores, b"", b"", b"", b"")
+        ids = np.zeros(len(n), np.int64)
+        ids[1 + grams.places] = _column(answers, "ids")
+        return _block(block["block"][0].as_py(), scores, pack(grams.tokens), pack(ids), pack(n), pack_levels(p))
+
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(settle, BLOCKS)
 
 
 def run_score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

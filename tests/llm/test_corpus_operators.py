@@ -9,6 +9,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -137,13 +138,55 @@ def test_toxicity_catches_unseen_misspellings(spark, docs):
     assert len(got) == len(ROWS) and all(0 <= r.score <= 1 for r in got.values())
 
 
-def test_language_model_is_normalised(spark, docs):
-    tokens = language_model.text_tokens(docs.where("doc_id < 60"), 3)
-    model = language_model.train(tokens, 3)
-    words = model.words.select("word").unionByName(spark.range(1).select(F.lit(-1).cast("long").alias("word")))
-    contexts = tokens.select("context2", "context3").distinct().limit(40)
-    sums = model.with_probability(contexts.crossJoin(words), 3).groupBy("context2", "context3").agg(F.sum("p").alias("p"))
-    assert all(math.isclose(r.p, 1, abs_tol=1e-9) for r in sums.collect())
+def katz(sequences, order):
+    """Probability of a word after a context, by plain counting, and the vocabulary."""
+    counts = [Counter() for _ in range(order + 1)]
+    for words in sequences:
+        padded = ["\n"] * (order - 1) + words
+        for o in range(1, order + 1):
+            counts[o].update(tuple(padded[i - o + 1 : i + 1]) for i in range(order - 1, len(padded)))
+    cuts = [None] + [
+        language_model.good_turing(np.array([sum(n == r for n in c.values()) for r in range(1, 7)])) for c in counts[1:]
+    ]
+    kept = lambda gram: counts[len(gram)][gram] * [*cuts[len(gram)], 1][min(counts[len(gram)][gram], 6) - 1]
+    followers = defaultdict(list)
+    for o in range(1, order + 1):
+        for gram in counts[o]:
+            followers[gram[:-1]].append(gram)
+
+    @cache
+    def share(context):
+        mine = followers.get(context, [])
+        total, mass = sum(counts[len(g)][g] for g in mine), sum(map(kept, mine))
+        total += mass >= total
+        shorter = sum(chance(g[1:]) for g in mine) if context else 0
+        return total, (1 - mass / total) / (1 - shorter)
+
+    @cache
+    def chance(gram):
+        if not gram:
+            return 1
+        total, weight = share(gram[:-1])
+        return kept(gram) / total if counts[len(gram)][gram] else weight * chance(gram[1:])
+
+    return chance, [g[0] for g in counts[1]]
+
+
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_language_model(docs, order, monkeypatch):
+    # Small parts and blocks, so that contexts are both spread over parts and not.
+    monkeypatch.setattr(language_model, "TOKENS_PER_PART", 700)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 3000)
+    monkeypatch.setattr(language_model, "HOT_SHARE", 0.06)
+    words = {i: re.findall("[^\x20\x09-\x0D]+", lower(t)) + [" "] for i, t, *_ in ROWS}
+    got = by_id(language_model.score_texts(docs, order))
+    chance, vocabulary = katz([w for i, w in words.items() if not got[i].held_out], order)
+    for i, mine in words.items():
+        padded = ["\n"] * (order - 1) + mine
+        grams = [tuple(padded[k : k + order]) for k in range(len(mine))]
+        assert math.isclose(got[i].score, sum(math.log10(chance(g)) for g in grams), rel_tol=1e-9)
+        for gram in grams[:3]:
+            assert math.isclose(sum(chance((*gram[:-1], w)) for w in [*vocabulary, "\r"]), 1, rel_tol=1e-9)
 
 
 def test_base_scores(docs):
