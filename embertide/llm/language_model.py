@@ -168,9 +168,11 @@ def _runs(*columns: np.ndarray) -> np.ndarray:
     return np.r_[True, np.logical_or.reduce([c[1:] != c[:-1] for c in columns])]
 
 
-def count_grams(questions: pa.Table, parts: int) -> pa.Table:
+def count_grams(questions: pa.Table, parts: int, name: bool = True) -> pa.Table:
     """Counts of the n-grams of one part, returned to each block that asks.
 
+    With ``name``, each n-gram gets an id, for the next longer order to use.
+
     ``having`` says how many followers of a context have each small count, and
     ``shorter`` what all of them together get from the next shorter context.
     ``sums`` has the same for contexts spread over parts, and under key 0 for all.
@@ -200,7 +202,7 @@ def count_grams(questions: pa.Table, parts: int) -> pa.Table:
         mine, end = slice(end, end + size), end + size
         about = facts[nth[gram[mine][_runs(context[mine])]]]
         having = about[:, 2 : 2 + DISCOUNTED].astype(np.int64)
-        rows.append((part, block, pack(total[gram[mine]]), pack(ids[gram[mine]]), pack(having.ravel()), pack(about[:, -1]), None))
+        rows.append((part, block, pack(total[gram[mine]]), pack(ids[gram[mine]]) if name else None, pack(having.ravel()), pack(about[:, -1]), None))
     rows.append((part, None, None, None, None, None, sums))
     kinds = [pa.int64()] * 2 + [pa.binary()] * 4 + [pa.list_(pa.list_(pa.float64()))]
     names = [c.split()[0] for c in ANSWERS.split(", ")]
@@ -248,7 +250,7 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     parts, hot = 1 + tokens // TOKENS_PER_PART, tokens * HOT_SHARE
     train_tokens = 0
     for o in range(1, order + 1):
-        answers = materialize(_ask(blocks, o, parts, hot), spark, f"{o}-gram-counts")
+        answers = materialize(_ask(blocks, o, parts, hot, o < order), spark, f"{o}-gram-counts")
         fact = F.col("fact")
         sums = (
             answers.select(F.explode("sums").alias("fact")).groupBy(fact[0])
@@ -266,7 +268,7 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     )
 
 
-def _ask(blocks: DataFrame, order: int, parts: int, hot: float) -> DataFrame:
+def _ask(blocks: DataFrame, order: int, parts: int, hot: float, name: bool) -> DataFrame:
     """The counts of all n-grams of one order, see ``count_grams``."""
 
     def ask(batches):
@@ -286,7 +288,7 @@ def _ask(blocks: DataFrame, order: int, parts: int, hot: float) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], [c.split()[0] for c in QUESTIONS.split(", ")])
 
     def tally(questions: pa.Table) -> pa.Table:
-        return count_grams(questions, parts)
+        return count_grams(questions, parts, name)
 
     return blocks.mapInArrow(ask, QUESTIONS).groupBy("part").applyInArrow(tally, ANSWERS)
 
