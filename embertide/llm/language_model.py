@@ -29,6 +29,7 @@ ORDER = 2
 # Counts above this are taken as they are.
 DISCOUNTED = 5
 HELD_OUT_OF, HELD_OUT = 7, 2
+LARGEST = np.iinfo(np.int64).max
 # No word contains white space, so this can't be confused with one.
 END = b" "
 
@@ -63,6 +64,17 @@ def unpack(packed: bytes, kind: str = "i8") -> np.ndarray:
     return np.frombuffer(planes, "u1").reshape(8, -1).T.copy().view(kind).ravel()
 
 
+def pack_steps(values: np.ndarray) -> bytes:
+    """Like ``pack``, for numbers mostly in order: keeps the steps, their sign in the last bit."""
+    steps = np.diff(values, prepend=0)
+    return pack(steps << 1 ^ steps >> 63)
+
+
+def unpack_steps(packed: bytes) -> np.ndarray:
+    steps = unpack(packed)
+    return np.cumsum(steps >> 1 & LARGEST ^ -(steps & 1))
+
+
 def pack_levels(values: np.ndarray) -> bytes:
     """Like ``pack``, for numbers of which many are equal."""
     levels, nth = np.unique(values, return_inverse=True)
@@ -156,10 +168,11 @@ class Grams:
         context, last = pairs[1:] >> 32, pairs[1:] & 0xFFFFFFFF
         spread = (context == 0) | (self.seen[context] > hot)
         part = np.mod(self.ids[np.where(spread, last, context)], parts)
-        self.places = np.argsort(part, kind="stable")
-        self.part, self.context, self.last = part[self.places], context[self.places], last[self.places]
         # Contexts whose followers are dealt over all parts have negative keys.
-        self.key = np.where(spread, -1 - self.ids[context], self.ids[context])[self.places]
+        key = np.where(spread, -1 - self.ids[context], self.ids[context])
+        self.places = np.lexsort((self.ids[last], key, part))
+        self.part, self.key = part[self.places], key[self.places]
+        self.context, self.last = context[self.places], last[self.places]
         self.p = _column(block, "p", unpack_levels)[self.last]
 
 
@@ -178,9 +191,10 @@ def count_grams(questions: pa.Table, parts: int, name: bool = True) -> pa.Table:
     ``sums`` has the same for contexts spread over parts, and under key 0 for all.
     """
     part = questions["part"][0].as_py()
-    context, last, n = (_column(questions, c) for c in ("context", "id", "n"))
+    context, last = (_column(questions, c, unpack_steps) for c in ("context", "id"))
+    n = _column(questions, "n")
     p = _column(questions, "p", unpack_levels)
-    sizes = [len(unpack(x.as_py())) for x in questions["id"]]
+    sizes = [len(unpack(x.as_py())) for x in questions["n"]]
     order = np.lexsort((last, context))
     new = _runs(context[order], last[order])
     gram = np.empty(len(order), np.int64)
@@ -281,7 +295,7 @@ def _ask(blocks: DataFrame, order: int, parts: int, hot: float, name: bool) -> D
                 n = np.bincount(grams.tokens, learnt)[1:].astype(np.int64)[grams.places]
                 starts = np.flatnonzero(_runs(grams.part))
                 rows = [
-                    (int(grams.part[a]), block["block"][0].as_py(), pack(grams.key[a:b]), pack(grams.ids[grams.last[a:b]]),
+                    (int(grams.part[a]), block["block"][0].as_py(), pack_steps(grams.key[a:b]), pack_steps(grams.ids[grams.last[a:b]]),
                      pack(n[a:b]), pack_levels(grams.p[a:b]))
                     for a, b in zip(starts, np.r_[starts[1:], len(n)])
                 ]
