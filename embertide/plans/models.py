@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from embertide.functions.times import parse_call_date
@@ -219,33 +219,48 @@ def run_response_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- call volume forecast
 
 
-def call_volume_forecast(df: DataFrame, start: str = "2024-10-01", end: str = "2024-12-31",
-                         history_days: int = 364) -> DataFrame:
+# A day counts half as much as one this many days later, and a day on the
+# weekday to forecast this many times as much as another.
+HALF_LIFE_DAYS = 120
+SAME_WEEKDAY = 3.0
+
+
+def call_volume_forecast(df: DataFrame, start: str = "2024-10-01", end: str = "2024-12-31") -> DataFrame:
     """Forecast daily calls per battalion over ``start``..``end``.
 
-    The forecast is the median daily count over the last ``history_days``
-    before ``start`` (days without calls count 0): daily counts are small and
-    steady, and the median is the constant with the smallest absolute error.
+    The forecast for a weekday is the weighted median of all daily counts
+    before ``start``, from the battalion's first day on (days without calls
+    count 0). Recent days and days on that weekday weigh more, so it follows
+    level and week; a median has the smallest absolute error.
     """
     day = F.to_date(parse_call_date(df["CallDate"]))
+    begin = F.lit(start).cast("date")
     d = df.select("Battalion", "CallNumber", day.alias("day")).where(
-        F.col("Battalion").isNotNull() & (F.col("day") < F.lit(start).cast("date"))
-    )
-    battalions = d.select("Battalion").distinct()
-    first = F.date_sub(F.lit(start).cast("date"), history_days)
-    counts = d.where(F.col("day") >= first).groupBy("Battalion", "day").agg(
-        F.count_distinct("CallNumber").alias("calls")
+        F.col("Battalion").isNotNull() & (F.col("day") < begin)
     )
-    calendar = battalions.select(
-        "Battalion", F.explode(F.sequence(first, F.date_sub(F.lit(start).cast("date"), 1))).alias("day")
+    counts = d.groupBy("Battalion", "day").agg(F.count_distinct("CallNumber").alias("calls"))
+    calendar = counts.groupBy("Battalion").agg(F.min("day").alias("first")).select(
+        "Battalion", F.explode(F.sequence("first", F.date_sub(begin, 1))).alias("day")
     )
     daily = calendar.join(counts, ["Battalion", "day"], "left").fillna(0, ["calls"])
-    level = exact_median(daily, ["Battalion"], "calls", "forecast")
-    horizon = level.select(
-        "Battalion", F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("day"),
-        F.col("forecast").cast("double"),
+    recency = F.pow(F.lit(2.0), -F.datediff(begin, "day") / HALF_LIFE_DAYS)
+    by_weekday = daily.groupBy("Battalion", F.weekday("day").alias("seen_on"), "calls").agg(F.sum(recency).alias("weight"))
+    weight = F.col("weight") * F.when(F.col("seen_on") == F.col("weekday"), SAME_WEEKDAY).otherwise(1.0)
+    values = (
+        by_weekday.withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .groupBy("Battalion", "weekday", "calls").agg(F.sum(weight).alias("weight"))
+    )
+    group = Window.partitionBy("Battalion", "weekday")
+    placed = values.select(
+        "Battalion", "weekday", "calls",
+        F.sum("weight").over(group.orderBy("calls")).alias("up_to"),
+        F.sum("weight").over(group).alias("total"),
+    )
+    level = placed.where(F.col("up_to") >= F.col("total") * 0.5).groupBy("Battalion", "weekday").agg(
+        F.min("calls").cast("double").alias("forecast")
     )
-    return horizon
+    days = level.withColumn("day", F.explode(F.sequence(begin, F.lit(end).cast("date"))))
+    return days.where(F.weekday("day") == F.col("weekday")).select("Battalion", "day", "forecast")
 
 
 def run_call_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
