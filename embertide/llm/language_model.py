@@ -34,7 +34,7 @@ LARGEST = np.iinfo(np.int64).max
 END = b" "
 
 # Text in a block and tokens counted at once; both bound the memory of a task.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
 TOKENS_PER_PART = 1_000_000
 # Followers of a context with more than this share of all tokens are dealt over
 # all parts. At most 1000 contexts have one.
@@ -160,12 +160,21 @@ class Grams:
 
     def __init__(self, block: pa.Table, order: int, parts: int, hot: float):
         self.scores = block["scores"][0].values
-        tokens = _column(block, "tokens")
         self.ids, self.seen = _column(block, "ids"), _column(block, "seen")
-        before = np.r_[0, tokens[:-1]] if order > 1 else np.zeros_like(tokens)
+        tokens = _column(block, "tokens")
         # The place before each text sorts first and stays number 0.
-        pairs, self.tokens = np.unique(np.where(tokens == 0, -1, before << 32 | tokens), return_inverse=True)
-        context, last = pairs[1:] >> 32, pairs[1:] & 0xFFFFFFFF
+        pairs = np.where(tokens == 0, -1, tokens)
+        if order > 1:
+            pairs[1:] |= tokens[:-1] << 32
+        del tokens
+        places = np.argsort(pairs)
+        pairs = pairs[places]
+        new = _runs(pairs)
+        self.tokens = np.empty(len(places), np.int32)
+        self.tokens[places] = np.cumsum(new, dtype=np.int32) - 1
+        pairs = pairs[new][1:]
+        del places, new
+        context, last = (pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32)
         spread = (context == 0) | (self.seen[context] > hot)
         part = np.mod(self.ids[np.where(spread, last, context)], parts)
         # Contexts whose followers are dealt over all parts have negative keys.
@@ -328,7 +337,7 @@ def _settle(
             return _block(block["block"][0].as_py(), scores, b"", b"", b"", b"")
         ids = np.zeros(len(n), np.int64)
         ids[1 + grams.places] = _column(answers, "ids")
-        return _block(block["block"][0].as_py(), scores, pack(grams.tokens), pack(ids), pack(n), pack_levels(p))
+        return _block(block["block"][0].as_py(), scores, pack(grams.tokens.astype(np.int64)), pack(ids), pack(n), pack_levels(p))
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(settle, BLOCKS)
 
