@@ -30,11 +30,22 @@ def load_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- derived times
 
 
-def response_delay(df: DataFrame, strict: bool = False) -> Column:
-    """On-scene minus received time in whole seconds, signed."""
-    return seconds_between(
-        parse_call_time(df["OnSceneDtTm"], strict), parse_call_time(df["ReceivedDtTm"], strict)
-    )
+def response_delay(df: DataFrame, strict: bool = False, zone: str | None = None) -> Column:
+    """On-scene minus received time in whole seconds, signed.
+
+    This is the difference of the clock times, or with ``zone`` the time that
+    really passed there. A clock time that a change of the clocks skips or
+    repeats takes the offset in force before the change.
+    """
+    times = [parse_call_time(df[c], strict) for c in ("OnSceneDtTm", "ReceivedDtTm")]
+    if zone:
+        times = [F.to_utc_timestamp(t, zone) for t in times]
+    return seconds_between(*times)
+
+
+def elapsed_response_delay(df: DataFrame, zone: str = "America/Los_Angeles") -> DataFrame:
+    """The really elapsed response delay of every row, beside the texts it comes from."""
+    return df.select("RowID", "ReceivedDtTm", "OnSceneDtTm", response_delay(df, zone=zone).alias("ResponseDelayedinSecs"))
 
 
 def derive_call_times(df: DataFrame, strict: bool = False) -> DataFrame:
@@ -56,13 +67,17 @@ def run_derive_call_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(derive_call_times(load_calls(spark, tables_dir)), spark, "derived_calls")
 
 
+def version_order() -> list[Column]:
+    """Order of the versions of a row, the one to keep first."""
+    available = F.unix_micros(parse_call_time(F.col("AvailableDtTm")))
+    return desc_nulls_last_numeric(available) + asc_nulls_last(F.col("CallFinalDisposition"))
+
+
 def dedupe_call_log(df: DataFrame) -> DataFrame:
     """One row per RowID: exact repeats collapse, and of different versions
     the one whose AvailableDtTm is latest wins (unparsable ranks lowest), then
     the smallest disposition, then the smallest row column by column."""
-    available = F.unix_micros(parse_call_time(F.col("AvailableDtTm")))
-    order = desc_nulls_last_numeric(available) + asc_nulls_last(F.col("CallFinalDisposition"))
-    return pick_one_per_key(df, ["RowID"], order, CALL_LOG_COLUMNS)
+    return pick_one_per_key(df, ["RowID"], version_order(), CALL_LOG_COLUMNS)
 
 
 def deduped_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,6 +196,10 @@ def worst_neighborhoods(df: DataFrame, year: int = 2018, k: int = 20) -> DataFra
 # ---------------------------------------------------------------- jobs
 
 
+def run_elapsed_response_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return elapsed_response_delay(load_calls(spark, tables_dir))
+
+
 def run_call_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return call_count(load_calls(spark, tables_dir))
 

@@ -8,15 +8,16 @@ coefficients) ever reach the driver.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from embertide.functions.times import parse_call_date
 from embertide.operators.kmeans import kmeans_fixed_point
 from embertide.operators.percentiles import exact_median
 from embertide.plans.calls import deduped_calls, load_calls, response_delay
-from embertide.plans.retail import customer_rfm, load_invoice_lines
+from embertide.plans.retail import customer_rfm, is_purchase, load_invoice_lines
 from embertide.plans.specimens import clean_specimens, load_specimens
 from embertide.schemas import FEATURES
 from embertide.session import fresh_output, prepare, write_parquet
@@ -132,6 +133,67 @@ def run_customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_segments(load_invoice_lines(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- returning customers
+
+RETURN_INPUTS = ["recency", "tenure", "invoices", "recent_invoices", "yearly_invoices", "days", "spend"]
+
+
+def purchases_before(purchases: DataFrame, cutoff: Column) -> DataFrame:
+    """What is known at ``cutoff`` of each customer who has bought by then."""
+    known = purchases.where(F.col("InvoiceDate") < cutoff)
+    age = F.datediff(cutoff, "InvoiceDate")
+    within = lambda days: F.count_distinct(F.when(age <= days, F.col("InvoiceNo")))
+    facts = known.groupBy("CustomerID").agg(
+        F.min(age).alias("recency"), F.max(age).alias("tenure"),
+        F.count_distinct("InvoiceNo").alias("invoices"),
+        within(90).alias("recent_invoices"), within(365).alias("yearly_invoices"),
+        F.count_distinct(F.to_date("InvoiceDate")).alias("days"),
+        F.greatest(F.sum(F.col("Quantity") * F.col("UnitPrice")), F.lit(0.0)).alias("spend"),
+    )
+    return facts.select("CustomerID", *[F.log1p(F.col(c).cast("double")).alias(c) for c in RETURN_INPUTS])
+
+
+def customer_return_prediction(
+    df: DataFrame, model_dir: str, cutoff: str = "2022-10-01", lessons: int = 4
+) -> DataFrame:
+    """The chance that a customer known at ``cutoff`` buys again.
+
+    A logistic regression learns from the ``lessons`` quarters before the
+    cutoff, each seen from its first day, so nothing later can reach it. The
+    model is kept in ``model_dir``.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    purchases = df.where(F.col("CustomerID").isNotNull() & is_purchase())
+
+    def seen_from(start: Column, end: Column | None = None) -> DataFrame:
+        span = F.col("InvoiceDate") >= start
+        if end is not None:
+            span &= F.col("InvoiceDate") < end
+        back = purchases.where(span).select("CustomerID").distinct().withColumn("returned", F.lit(True))
+        return purchases_before(purchases, start).join(back, "CustomerID", "left").fillna(False, ["returned"])
+
+    end = F.lit(cutoff).cast("timestamp")
+    quarters = [F.add_months(end, -3 * i).cast("timestamp") for i in range(lessons + 1)]
+    train = reduce(DataFrame.unionByName, [seen_from(a, b) for b, a in zip(quarters, quarters[1:])])
+    steps = [
+        VectorAssembler(inputCols=RETURN_INPUTS, outputCol="inputs"),
+        LogisticRegression(featuresCol="inputs", labelCol="label", probabilityCol="chances", regParam=0.001),
+    ]
+    model = Pipeline(stages=steps).fit(train.withColumn("label", F.col("returned").cast("double")))
+    model.save(model_dir)
+    scored = model.transform(seen_from(end))
+    return scored.select("CustomerID", "returned", vector_to_array("chances")[1].alias("probability"))
+
+
+def run_customer_return_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn who buys again, keep the model in shared storage, score the last quarter of 2022."""
+    return customer_return_prediction(load_invoice_lines(spark, tables_dir), fresh_output(spark, "return_model"))
+
+
 # ---------------------------------------------------------------- response delay model
 
 SEGMENTS = [

@@ -215,6 +215,20 @@ def purchase_baskets(df: DataFrame) -> DataFrame:
     return lines.groupBy("InvoiceNo").agg(F.collect_list("StockCode").alias("items"))
 
 
+def invoice_basket_size(df: DataFrame) -> DataFrame:
+    """How many purchase invoices of a country hold how many distinct stock codes.
+
+    An invoice with lines of several countries counts for the first by text.
+    """
+    bought = df.where(is_purchase() & (F.col("Quantity") > 0))
+    baskets = bought.groupBy("InvoiceNo").agg(
+        F.count_distinct("StockCode").alias("basket_size"), F.min("Country").alias("Country")
+    )
+    sizes = baskets.groupBy("Country", "basket_size").agg(F.count(F.lit(1)).alias("invoices"))
+    in_country = F.sum("invoices").over(Window.partitionBy("Country"))
+    return sizes.select("Country", "basket_size", "invoices", (F.col("invoices") / in_country).alias("share"))
+
+
 def _min_count(fraction: float, baskets: int) -> int:
     return max(2, math.ceil(fraction * baskets - 1e-9))
 
@@ -296,6 +310,7 @@ run_cancellation_matching = _job(cancellation_matching)
 run_customer_rfm = _job(customer_rfm)
 run_customer_cohort_retention = _job(customer_cohort_retention)
 run_product_pairs = _job(product_pairs)
+run_invoice_basket_size = _job(invoice_basket_size)
 run_frequent_itemsets = _job(frequent_itemsets)
 
 
@@ -385,6 +400,12 @@ FROM x JOIN s USING (cohort_month)"""
 _BASKETS = f"""b AS (SELECT DISTINCT InvoiceNo, StockCode FROM invoice_lines WHERE {_PURCHASE} AND Quantity > 0),
 n AS (SELECT count(DISTINCT InvoiceNo) AS p FROM b)"""
 
+BASKET_SIZES_SQL = f"""WITH i AS (SELECT InvoiceNo, count(DISTINCT StockCode) AS basket_size, min(Country) AS Country
+  FROM invoice_lines WHERE {_PURCHASE} AND Quantity > 0 GROUP BY InvoiceNo)
+SELECT Country, basket_size, count(*) AS invoices,
+       count(*) / (SELECT count(*) FROM i AS j WHERE j.Country = i.Country) AS share
+FROM i GROUP BY Country, basket_size"""
+
 PRODUCT_PAIRS_SQL = f"""WITH {_BASKETS}
 SELECT x.StockCode AS item_a, y.StockCode AS item_b, count(*) AS invoices, count(*) / max(n.p) AS support
 FROM b x JOIN b y ON x.InvoiceNo = y.InvoiceNo AND x.StockCode < y.StockCode, n

@@ -139,18 +139,21 @@ def source_signature(spark: SparkSession, path: str) -> str:
     return f"{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}"
 
 
-def derived_table(spark: SparkSession, name: str, source: str, build) -> DataFrame:
-    """A table derived from ``source`` by ``build()``, written once to shared
-    storage and reused by later jobs while the source is unchanged.
+def derived_table(
+    spark: SparkSession, name: str, source: str | list[str], build, partition_by: list[str] | None = None
+) -> DataFrame:
+    """A table derived from one or more ``source`` tables by ``build()``, written once to shared
+    storage and reused by later jobs while the sources are unchanged.
 
     The table is written to a new folder and then renamed into place, so a
     reader never sees a half-written table and concurrent builders do not
     clash (the loser's copy stays under its own name).
     """
-    path = stable_output(spark, name, source, source_signature(spark, source))
+    sources = [source] if isinstance(source, str) else source
+    path = stable_output(spark, name, *sources, *[source_signature(spark, s) for s in sources])
     if not path_exists(spark, f"{path}/_SUCCESS"):
         staging = f"{path}.build-{uuid.uuid4().hex}"
-        write_parquet(build(), staging)
+        write_parquet(build(), staging, partition_by)
         src, fs = _hadoop_path(spark, staging)
         dst, _ = _hadoop_path(spark, path)
         if not fs.exists(dst):

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embertide.sources.xlsx import number_text, read_first_sheet, serial_to_datetime
-from embertide.session import fresh_output, prepare, read_table, write_parquet
+from embertide.session import fresh_output, materialize, prepare, read_table, write_parquet
 
 # Archives per task, on average: a row carries a whole archive, so tasks (and
 # the Arrow batches inside them) are kept to a handful of archives.
@@ -308,6 +308,32 @@ def workbook_column_types(archives: DataFrame) -> DataFrame:
     )
 
 
+def merge_deliveries(lines: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The invoice table with the lines of further deliveries added.
+
+    Every line stands in the result as often as in the delivery that holds it
+    most often, ``lines`` being one delivery and each ``archive_id`` another.
+    So a line delivered again adds nothing, and merging again changes nothing.
+    """
+    names = [n for n, _ in SALES_COLUMNS]
+    every = lines.select(F.lit(None).cast("long").alias("archive_id"), *names).unionByName(
+        delivered.select("archive_id", *names)
+    )
+    copies = every.groupBy("archive_id", *names).agg(F.count(F.lit(1)).alias("copies"))
+    most = copies.groupBy(*names).agg(F.max("copies").alias("copies"))
+    return most.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*names)
+
+
+def run_merge_workbooks_into_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the merged invoice table and the report of archives that can't be
+    read; return the merged table."""
+    decoded = materialize(decode_workbooks(load_archives(spark, tables_dir)), spark, "decoded_workbooks")
+    sales, failed = zipped_workbook_sales_from(decoded)
+    write_parquet(failed, fresh_output(spark, "merged_archive_failures"))
+    merged = merge_deliveries(read_table(spark, tables_dir, "invoice_lines"), sales)
+    return materialize(merged, spark, "merged_invoice_lines")
+
+
 def run_zip_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zip_members(load_archives(spark, tables_dir))
 

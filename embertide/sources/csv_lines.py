@@ -11,6 +11,7 @@ null; missing trailing fields are null and extra fields are ignored.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -117,13 +118,17 @@ def _typed_from_text(f: Column) -> list[Column]:
     return cols
 
 
-def split_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_quarantine(lines: DataFrame, required: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """(accepted typed rows, quarantined lines with their reason).
 
-    Each line is split once; both outputs come from that one parse.
+    Each line is split once; both outputs come from that one parse. A line
+    without a value in one of the further ``required`` fields has ``missing_key``.
     """
     split = data_lines(lines).select("file_name", "line_no", "line", text_fields(F.col("line")).alias("_f"))
-    checked = split.withColumn("reason", quarantine_reason(F.col("_f"), F.col("line")))
+    reason = quarantine_reason(F.col("_f"), F.col("line"))
+    for name in required:
+        reason = F.coalesce(reason, F.when(F.col("_f").getField(name).isNull(), F.lit("missing_key")))
+    checked = split.withColumn("reason", reason)
     bad = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
     good = checked.where(F.col("reason").isNull()).select("file_name", "line_no", *_typed_from_text(F.col("_f")))
     return good, bad

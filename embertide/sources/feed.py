@@ -82,6 +82,35 @@ def feed_records(pages: DataFrame) -> DataFrame:
     return pick_one_per_key(versions, ["rowid"], order, out)
 
 
+def feed_record_history(pages: DataFrame) -> DataFrame:
+    """Every version of each record with the time span in which it was current.
+
+    Of several versions fetched at one time, the one from the smallest page_id
+    and then the earliest array position counts. A fetch that changes nothing
+    gives no row. ``changed`` lists the keys that differ from the version before.
+    """
+    versions = page_records(ok_pages(pages), "page_id", "fetched_at").where(F.col("rowid").isNotNull())
+    fetched = pick_one_per_key(
+        versions, ["rowid", "fetched_at"], [F.col("page_id"), F.col("pos")], ["fetched_at", *RECORD_KEYS]
+    )
+    by_time = Window.partitionBy("rowid").orderBy("fetched_at")
+    before = fetched.withColumn("before", F.lag(F.struct(*RECORD_KEYS)).over(by_time))
+    differing = [
+        F.when(~F.col(k).eqNullSafe(F.col("before").getField(k)), F.lit(k)) for k in sorted(RECORD_KEYS)
+    ]
+    first = F.col("before").isNull()
+    changed = F.when(first, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differing)))
+    changes = before.withColumn("changed", changed).where(first | (F.size("changed") > 0))
+    return changes.select(
+        "rowid",
+        F.row_number().over(by_time).alias("version"),
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(by_time).alias("valid_to"),
+        "changed",
+        *[k for k in RECORD_KEYS if k != "rowid"],
+    )
+
+
 def _call_log_time(text: Column) -> Column:
     parsed = parse_feed_time(text)
     return F.when(parsed.isNotNull(), F.date_format(parsed, "MM/dd/yyyy hh:mm:ss a")).otherwise(text)
@@ -156,6 +185,11 @@ def run_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_records(load_pages(spark, tables_dir))
 
 
+def run_feed_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the history table to shared storage and return it."""
+    return materialize(feed_record_history(load_pages(spark, tables_dir)), spark, "feed_record_history")
+
+
 def run_merge_feed_into_call_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the merged call table to shared storage and return it."""
     pages = load_pages(spark, tables_dir)

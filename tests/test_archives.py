@@ -2,7 +2,14 @@
 
 import datetime as dt
 
-from embertide.sources.archives import select_workbook, workbook_column_types, zip_members, zipped_workbook_sales
+from embertide.sources.archives import (
+    SALES_COLUMNS,
+    merge_deliveries,
+    select_workbook,
+    workbook_column_types,
+    zip_members,
+    zipped_workbook_sales,
+)
 from embertide.sources.xlsx import read_first_sheet
 from tests.xlsx_builder import archive, workbook
 
@@ -91,3 +98,15 @@ def test_task_side_choice_agrees_with_select_workbook(spark, data_root):
     for r in archives.collect():
         _, error = open_chosen_workbook(r.http_status, r.content)
         assert error == chosen[r.archive_id]
+
+
+def test_merged_lines_stand_as_often_as_in_their_fullest_delivery(spark):
+    kinds = ", ".join(f"{n} {t}" for n, t in SALES_COLUMNS)
+    line = lambda no: (no, "S", None, 1, None, 2.5, None, "X")
+    lines = spark.createDataFrame([line("1"), line("1"), line("2")], kinds)
+    delivered = [(7, "1"), (7, "3"), (7, "3"), (8, "3"), (8, "2"), (8, "2"), (8, "2")]
+    sales = spark.createDataFrame([(a, *line(no)) for a, no in delivered], f"archive_id long, {kinds}")
+    merged = merge_deliveries(lines, sales)
+    assert sorted(r.InvoiceNo for r in merged.collect()) == ["1", "1", "2", "2", "2", "3", "3"]
+    again = merge_deliveries(merged, sales)
+    assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0

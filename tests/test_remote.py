@@ -1,6 +1,10 @@
 """Fetching and staging files on executors, with an injected transport."""
 
-from embertide.sources.remote import fetch_urls, stage_remote_files
+import json
+
+import pytest
+
+from embertide.sources.remote import download_records, fetch_urls, stage_remote_files
 
 
 def fake_transport(url, timeout):
@@ -40,3 +44,29 @@ def test_stage_copies_into_shared_folder(spark, scratch):
     assert got["http://h/missing"].path is None
     staged = stage_remote_files(manifest, f"{scratch}/staged2", transport=fake_transport).collect()
     assert {r.url: r.error for r in staged}["http://h/missing"].endswith("404")
+
+
+def record_api(total, missing=()):
+    """A made-up record API that fails the first request of each page."""
+    asked = set()
+
+    def answer(url, timeout):
+        size, offset = (int(part.rpartition("=")[2]) for part in url.partition("?")[2].split("&"))
+        if offset not in asked or offset in missing:
+            asked.add(offset)
+            return 429, b""
+        return 200, json.dumps([{"rowid": str(i)} for i in range(offset, min(offset + size, total))]).encode()
+
+    return answer
+
+
+@pytest.mark.parametrize("total", [0, 1, 80, 123])
+def test_download_ends_with_the_last_record(spark, total):
+    got = download_records(spark, "http://h/calls", page_size=10, transport=record_api(total), tries=2, wait=0.0)
+    rows = sorted((r.position, r.page_offset, r.rowid) for r in got.collect())
+    assert rows == [(i, i - i % 10, str(i)) for i in range(total)]
+
+
+def test_download_fails_when_a_page_is_missing(spark):
+    with pytest.raises(RuntimeError, match="20"):
+        download_records(spark, "http://h/calls", page_size=10, transport=record_api(60, {20}), tries=2, wait=0.0)
