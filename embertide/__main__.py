@@ -19,6 +19,7 @@ JOB_MODULES = [
     "embertide.plans.calls",
     "embertide.plans.call_analytics",
     "embertide.plans.call_estimates",
+    "embertide.plans.call_table",
     "embertide.plans.retail",
     "embertide.plans.specimens",
     "embertide.plans.models",

@@ -10,6 +10,7 @@ from embertide.functions.times import parse_call_date
 from embertide.plans import call_estimates as est
 from embertide.plans import models
 from embertide.plans.calls import deduped_calls, load_calls, response_delay
+from embertide.plans.retail import load_invoice_lines
 
 
 @pytest.fixture(scope="module")
@@ -125,3 +126,16 @@ def test_heavy_hitters_bounds(spark, mid):
 def test_sampled_summary_shape(spark, mid):
     r = est.sampled_response_summary(load_calls(spark, mid)).first()
     assert r.est_rows == r.sample_rows * 100
+
+
+def test_return_prediction_ignores_what_comes_after_the_cutoff(spark, mid, scratch):
+    lines = load_invoice_lines(spark, mid)
+    early = lines.where("InvoiceDate < '2022-10-01'")
+    full, cut = (
+        {r.CustomerID: r for r in models.customer_return_prediction(rows, f"{scratch}/{name}").collect()}
+        for name, rows in (("full", lines), ("cut", early))
+    )
+    assert full.keys() == cut.keys() and any(r.returned for r in full.values())
+    assert not any(r.returned for r in cut.values())
+    assert all(0 <= r.probability <= 1 for r in full.values())
+    assert all(math.isclose(r.probability, cut[c].probability, abs_tol=1e-6) for c, r in full.items())
