@@ -19,17 +19,21 @@ from embertide.llm.text import byte_words
 from embertide.session import prepare, read_table
 
 # The model learns from this many labelled texts at most.
-SAMPLE_ROWS = 6000
+SAMPLE_ROWS = 8000
 HELD_OUT_OF = 5
 
 SUBWORD_BYTES = range(4, 8)
 SLOT_BITS = 20
-# Subwords in fewer of the sampled texts have no embedding.
-MIN_SHARE, MIN_TEXTS = 0.0075, 3
+# Subwords in fewer of the sampled texts have no embedding. The number does not
+# grow with the sample, so that words of smaller languages count as well.
+MIN_TEXTS = 3
 DIMENSIONS = 4
 EPOCHS = 6
 BATCH = 64
-RATE = 0.05
+RATE = 0.2
+# Squared slope that each embedding starts from. It keeps the first steps of rare
+# subwords in proportion to their slope, so that chance finds weigh little.
+FIRST_SQUARE = 1e-3
 SCALE = 30.0
 
 
@@ -64,11 +68,10 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
 
-def _features(text: str | None, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    slots, counts = np.unique(subwords(text), return_counts=True)
-    used = rarity[slots] > 0
-    share = counts[used] / max(counts.sum(), 1) * rarity[slots[used]]
-    return slots[used].astype(np.int32), share.astype(np.float16)
+def _pack(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Steps from each id to the next, and counts, in the smallest types that hold them."""
+    steps = np.diff(ids, prepend=0)
+    return tuple(x.astype(np.min_scalar_type(x.max(initial=0))) for x in (steps, counts))
 
 
 def train(texts: list[str | None], toxic: np.ndarray, seed: int = 1) -> ToxicityModel:
@@ -78,29 +81,40 @@ def train(texts: list[str | None], toxic: np.ndarray, seed: int = 1) -> Toxicity
     the model knows only how common toxic texts are.
     """
     slots = 1 << SLOT_BITS
-    seen = np.zeros(slots, np.int64)
-    for text in texts:
-        seen[np.unique(subwords(text))] += 1
-    enough = seen >= max(MIN_TEXTS, MIN_SHARE * len(texts))
-    rarity = np.where(enough, np.log((len(texts) + 1) / np.maximum(seen, 1)), 0) * SCALE
     bias = np.array([0.0, np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5))])
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel(np.zeros(slots, np.float32), float(bias[1]))
 
-    rows = [_features(t, rarity) for t in texts]
+    rows = [_pack(*np.unique(subwords(t), return_counts=True)) for t in texts]
+    totals = np.array([counts.sum() for _, counts in rows])
+    seen = np.zeros(slots, np.int64)
+    for steps, _ in rows:
+        seen[np.cumsum(steps, dtype=np.int64)] += 1
+    # Used slots are numbered from the commonest on, which keeps those close in memory.
+    used = np.argsort(-seen, kind="stable")[: np.count_nonzero(seen >= MIN_TEXTS)]
+    rarity = (np.log((len(texts) + 1) / seen[used]) * SCALE).astype(np.float32)
+    number = np.full(slots, -1)
+    number[used] = np.arange(len(used))
+    for i, (steps, counts) in enumerate(rows):
+        ids = number[np.cumsum(steps, dtype=np.int64)]
+        order = np.argsort(ids)[np.count_nonzero(ids < 0) :]
+        rows[i] = _pack(ids[order], counts[order])
+
     rng = np.random.default_rng(seed)
-    embedding = rng.normal(0, 0.01, (slots, DIMENSIONS)).astype(np.float32)
+    embedding = rng.normal(0, 0.01, (len(used), DIMENSIONS)).astype(np.float32)
     softmax = rng.normal(0, 1, (DIMENSIONS, 2))
-    embedding_sq, softmax_sq, bias_sq = np.full(slots, 1e-6, np.float32), 1e-6, 1e-6
-    usable = np.array([i for i, (ids, _) in enumerate(rows) if len(ids)], np.int64)
+    embedding_sq, softmax_sq, bias_sq = np.full(len(used), FIRST_SQUARE, np.float32), 1e-6, 1e-6
+    usable = np.array([i for i, (steps, _) in enumerate(rows) if len(steps)], np.int64)
+    present, place = np.zeros(len(used), bool), np.zeros(len(used), np.int32)
     for _ in range(EPOCHS):
         order = rng.permutation(usable)
         for at in range(0, len(order), BATCH):
             batch = order[at : at + BATCH]
-            ids = np.concatenate([rows[i][0] for i in batch])
-            share = np.concatenate([rows[i][1] for i in batch]).astype(np.float32)
+            ids = np.concatenate([np.cumsum(rows[i][0], dtype=np.int64) for i in batch])
+            counts = np.concatenate([rows[i][1] for i in batch]).astype(np.float32)
             lengths = np.array([len(rows[i][0]) for i in batch])
             starts = np.cumsum(lengths) - lengths
+            share = counts / np.repeat(totals[batch].astype(np.float32), lengths) * rarity[ids]
 
             hidden = np.add.reduceat(embedding[ids] * share[:, None], starts)
             logits = hidden @ softmax + bias
@@ -108,9 +122,13 @@ def train(texts: list[str | None], toxic: np.ndarray, seed: int = 1) -> Toxicity
             chance /= chance.sum(axis=1, keepdims=True)
             error = (chance - np.eye(2)[toxic[batch]]) / len(batch)
 
-            back = np.repeat(error @ softmax.T, lengths, axis=0) * share[:, None]
-            touched, nth = np.unique(ids, return_inverse=True)
-            slope = np.stack([np.bincount(nth, back[:, d]) for d in range(DIMENSIONS)], axis=1)
+            # The errors of both classes add up to 0, so one sum per slot gives its slope.
+            present[ids] = True
+            touched = np.flatnonzero(present)
+            present[touched] = False
+            place[touched] = np.arange(len(touched))
+            pull = np.bincount(place[ids], np.repeat(error[:, 1], lengths) * share)
+            slope = pull[:, None] * (softmax[:, 1] - softmax[:, 0])
             embedding_sq[touched] += (slope**2).mean(axis=1)
             embedding[touched] -= RATE * slope / np.sqrt(embedding_sq[touched])[:, None]
             slope = hidden.T @ error
@@ -120,8 +138,9 @@ def train(texts: list[str | None], toxic: np.ndarray, seed: int = 1) -> Toxicity
             bias_sq += (slope**2).mean()
             bias -= RATE * slope / np.sqrt(bias_sq)
     # The softmax is linear, so each slot's part in the log-odds is fixed.
-    weights = embedding @ (softmax[:, 1] - softmax[:, 0]) * rarity
-    return ToxicityModel(weights.astype(np.float32), float(bias[1] - bias[0]))
+    weights = np.zeros(slots, np.float32)
+    weights[used] = embedding @ (softmax[:, 1] - softmax[:, 0]) * rarity
+    return ToxicityModel(weights, float(bias[1] - bias[0]))
 
 
 def held_out(doc_id: Column) -> Column:

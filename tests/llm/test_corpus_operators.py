@@ -138,6 +138,14 @@ def test_toxicity_catches_unseen_misspellings(spark, docs):
     assert len(got) == len(ROWS) and all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_toxicity_learns_rare_insults_from_large_samples():
+    # Made-up insults; one stands in 20 of 4000 texts only.
+    insult = lambda i: " grumpelzwack" if i % 200 == 0 else " dreadful" if i % 10 == 0 else ""
+    model = toxicity.train([prose(12) + insult(i) for i in range(4000)], (np.arange(4000) % 10 == 0).astype(int))
+    assert all(model.score(prose(12) + " grumpelzwack") >= 0.5 for _ in range(20))
+    assert np.mean([model.score(prose(12)) < 0.5 for _ in range(20)]) >= 0.9
+
+
 def katz(sequences, order):
     """Probability of a word after a context, by plain counting, and the vocabulary."""
     counts = [Counter() for _ in range(order + 1)]
