@@ -37,10 +37,14 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "", 0.7, r"card|visa|credit|debit|pay"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", 0.6, r"phone|\btel|call|mobile|fax"),
     Kind(
-        "iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "", 0.7,
+        "iban",
+        r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11}[\s\S]{0,100}))[A-Z]{2}[0-9]{2}", "", 0.7,
         r"iban|account|bank|transfer",
     ),
 )
+# A match of an account number is only its first characters, as the pattern can't
+# tell where it ends; the group holds the longest number and its context.
+IBAN_HEAD = 4
 BASE_KINDS = ("email", "ip", "card", "phone")
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.1
@@ -73,6 +77,28 @@ def mod97_valid(value: Column) -> Column:
     return F.aggregate(turned, F.lit(0), step) == 1
 
 
+def account_number(window: Column) -> Column:
+    """The longest account number that a text starts with and a word ends with, or null."""
+    run = F.regexp_extract(window, r"^[A-Z0-9]{4}(?:\x20?[A-Z0-9]){11,30}+[A-Za-z0-9]?", 0)
+    words = F.split(run, " ")
+    starts = F.transform(
+        F.sequence(F.lit(1), F.size(words)), lambda n: F.array_join(F.slice(words, F.lit(1), n), " ")
+    )
+    whole = lambda v: v.rlike(r"^(?:\x20?[A-Z0-9]){15,34}$")
+    return F.get(F.reverse(F.filter(starts, lambda v: F.when(whole(v), mod97_valid(v)).otherwise(False))), F.lit(0))
+
+
+def _apart(spans: Column) -> Column:
+    """Spans in order, without those that start within an earlier one."""
+    return F.aggregate(
+        spans,
+        F.slice(spans, 1, 0),
+        lambda kept, s: F.when(
+            F.coalesce(F.get(kept, F.size(kept) - 1)["end"] > s["start"], F.lit(False)), kept
+        ).otherwise(F.concat(kept, F.array(s))),
+    )
+
+
 def _confirmed(kind: str, value: Column) -> Column:
     if kind == "ip":
         # Leading zeros are harmless; three digits at most are left to compare.
@@ -83,23 +109,29 @@ def _confirmed(kind: str, value: Column) -> Column:
         return F.when(n.between(14, 19), luhn_valid(_digits(value))).otherwise(False)
     if kind == "phone":
         return F.length(_digits(value)).between(10, 15)
-    return mod97_valid(value) if kind == "iban" else F.lit(True)
+    return value.isNotNull() if kind == "iban" else F.lit(True)
 
 
-def _spans(text: Column, gaps: Column, values: Column, kind: Kind) -> Column:
+def _spans(gaps: Column, values: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind from its matches and the texts between them."""
+    is_iban = kind.name == "iban"
+    matched = lambda i: F.lit(IBAN_HEAD) if is_iban else F.length(F.get(values, i))
     # Start of match i: all gaps up to it and all matches before it.
     starts = F.aggregate(
         F.sequence(F.lit(0), F.size(values) - 1),
         F.struct(F.lit(0).alias("end"), F.slice(F.array(F.lit(0)), 1, 0).alias("starts")),
         lambda s, i: F.struct(
-            (s["end"] + F.length(F.get(gaps, i)) + F.length(F.get(values, i))).alias("end"),
+            (s["end"] + F.length(F.get(gaps, i)) + matched(i)).alias("end"),
             F.concat(s["starts"], F.array(s["end"] + F.length(F.get(gaps, i)))).alias("starts"),
         ),
     )["starts"]
 
     def span(value: Column, i: Column) -> Column:
-        near = F.concat_ws(" ", F.right(F.get(gaps, i), F.lit(CONTEXT_CHARS)), F.left(F.get(gaps, i + 1), F.lit(CONTEXT_CHARS)))
+        after = F.get(gaps, i + 1)
+        if is_iban:
+            window, value = value, account_number(value)
+            after = F.substring(window, F.length(value) + 1, F.length(window))
+        near = F.concat_ws(" ", F.right(F.get(gaps, i), F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS)))
         bonus = F.when(ascii_lower(near).rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
         return F.struct(
             F.lit(0).alias("start"), F.lit(KINDS.index(kind)).alias("nth_kind"), F.lit(kind.name).alias("kind"),
@@ -114,7 +146,8 @@ def _spans(text: Column, gaps: Column, values: Column, kind: Kind) -> Column:
             (start + s["end"]).alias("end"), s["value"].alias("value"), s["score"].alias("score"),
         ),
     )
-    return F.filter(placed, lambda s: _confirmed(kind.name, s["value"]))
+    confirmed = F.filter(placed, lambda s: _confirmed(kind.name, s["value"]))
+    return _apart(confirmed) if is_iban else confirmed
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -129,7 +162,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     matched = texts.select(
         "*",
         *[
-            F.when(text.contains(k.hint), F.regexp_extract_all(text, F.lit(k.pattern), F.lit(0))).alias(f"{k.name}_values")
+            F.when(text.contains(k.hint), F.regexp_extract_all(text, F.lit(k.pattern), F.lit(int(k.name == "iban")))).alias(f"{k.name}_values")
             for k in KINDS
         ],
     )
@@ -138,7 +171,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         "*", *[F.when(some(k), F.split(text, k.pattern, -1)).alias(f"{k.name}_gaps") for k in KINDS]
     )
     each = [
-        F.when(some(k), _spans(text, F.col(f"{k.name}_gaps"), F.col(f"{k.name}_values"), k)) for k in KINDS
+        F.when(some(k), _spans(F.col(f"{k.name}_gaps"), F.col(f"{k.name}_values"), k)) for k in KINDS
     ]
     return split.select("doc_id", F.array_sort(F.flatten(F.array_compact(F.array(*each)))).alias("found"))
 

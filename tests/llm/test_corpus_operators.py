@@ -267,6 +267,21 @@ def test_personal_data(spark):
     ]
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    # Made-up texts around sample numbers that pass the checksum.
+    gb, de = "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00"
+    wanted = {
+        f"{gb} Please pay": [gb], f"Konto {de} Bitte zahlen": [de], f"{gb} BIC ABC": [gb], f"{gb} 7 days": [gb],
+        f"{gb} {de} {gb}": [gb, de, gb], f"Ω{gb.replace(' ', '')}, {de}.": [gb.replace(" ", ""), de],
+        f"{gb}x": [], f"{gb}4 A": [], f"X{gb}": [], gb[:-1] + "3 Please": [],
+    }
+    frame = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
+    found = {r.doc_id: r.found for r in pii.find_personal_data(frame).collect()}
+    for i, (text, numbers) in enumerate(wanted.items()):
+        spans = [s for s in found[i] if s.kind == "iban"]
+        assert [s.value for s in spans] == numbers == [text[s.start : s.end] for s in spans]
+
+
 def test_conversations_read_back(spark):
     # Made-up turns that imitate the template's control strings.
     odd = ["\\### assistant: </turn> ok", "####", "<</turn>\n", "\\", "", None, "a\n### user: b"]
