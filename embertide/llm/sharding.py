@@ -3,13 +3,14 @@
 Documents with equal texts form a group that stays in one shard. Small groups
 are gathered into parcels by hash, so the packing handles a bounded number of
 items however many documents there are; a group too large for that is an item
-of its own, and is split only when it outweighs half a shard. Items are placed,
+of its own, and is split only when no shard has room for it. Items are placed,
 largest first, where the dot product of their size vector with the shard's
 remaining capacity is highest.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 
 import numpy as np
@@ -25,23 +26,35 @@ ROWS_PER_CELL = 1_000_000
 SIZES = ["size", "tokens", "rows"]
 
 
-def place_items(items: np.ndarray, shards: int) -> np.ndarray:
+def place_items(items: np.ndarray, shards: int, groups: np.ndarray | None = None) -> np.ndarray:
     """The shard of each item; ``items`` holds one size vector per row.
 
     Sizes are scaled so that a shard's capacity is 1 in every dimension. Among
     the shards an item fits into, the highest dot product wins; when it fits
-    nowhere, it goes where it overfills least.
+    nowhere, it goes where it overfills least. Items with the same value in
+    ``groups`` are placed as one, unless that fits nowhere.
     """
     scale = np.maximum(items.sum(axis=0), 1) / shards
     need = items / scale
     left = np.ones((shards, items.shape[1]))
     placed = np.zeros(len(items), dtype=np.int64)
-    for i in np.argsort(-need.max(axis=1), kind="stable"):
-        after = (left - need[i]).min(axis=1)
+    together: dict = {}
+    for i in range(len(items)):
+        together.setdefault(i if groups is None else groups[i], []).append(i)
+    waiting = [(-need[m].sum(axis=0).max(), m[0], m) for m in together.values()]
+    heapq.heapify(waiting)
+    while waiting:
+        _, _, members = heapq.heappop(waiting)
+        size = need[members].sum(axis=0)
+        after = (left - size).min(axis=1)
         fits = after >= 0
-        best = np.where(fits, left @ need[i], -np.inf).argmax() if fits.any() else after.argmax()
-        placed[i] = best
-        left[best] -= need[i]
+        if len(members) > 1 and not fits.any():
+            for i in members:
+                heapq.heappush(waiting, (-need[i].max(), i, [i]))
+            continue
+        best = np.where(fits, left @ size, -np.inf).argmax() if fits.any() else after.argmax()
+        placed[members] = best
+        left[best] -= size
     return placed
 
 
@@ -73,7 +86,6 @@ def pack_shards(
         sized.groupBy("text_key").agg(*sums).withColumn("share", share).where(F.col("share") > 1 / 64)
         .select(
             "text_key",
-            (F.col("share") <= 0.5).alias("whole"),
             F.ceil(F.greatest(F.col("share") * 64, F.col("rows") / ROWS_PER_CELL)).alias("pieces"),
         ),
         spark,
@@ -89,11 +101,10 @@ def pack_shards(
             {
                 "item": F.when(is_large, F.col("text_key")).otherwise(F.pmod("text_key", F.lit(parcels))),
                 "piece": F.when(is_large, piece).otherwise(F.lit(-1)),
-                "whole": F.coalesce("whole", F.lit(True)),
             }
         )
 
-    summary = with_cell(sized).groupBy("item", "piece", "whole").agg(*sums).orderBy("item", "piece").toPandas()
+    summary = with_cell(sized).groupBy("item", "piece").agg(*sums).orderBy("item", "piece").toPandas()
     placement = spark.createDataFrame(_place_cells(summary, shards), "item long, piece long, shard int, first long")
 
     added = ["size", "text_crc32", "shard", "slot"]
@@ -114,12 +125,10 @@ def pack_shards(
 
 
 def _place_cells(cells, shards: int):
-    """Shard and first slot of every cell; cells of a whole group go together."""
-    unit = cells["item"].astype(str) + np.where(cells["whole"], "", "/" + cells["piece"].astype(str))
-    unit += np.where(cells["piece"] < 0, "p", "")
-    items = cells.groupby(unit, sort=False)[SIZES].sum()
-    shard_of = dict(zip(items.index, place_items(items.to_numpy(dtype=float), shards)))
-    cells["shard"] = unit.map(shard_of).astype("int32")
+    """Shard and first slot of every cell; pieces of a large group go together if they can."""
+    groups = cells["item"].astype(str) + np.where(cells["piece"] < 0, "p", "")
+    placed = place_items(cells[SIZES].to_numpy(dtype=float), shards, groups.to_numpy())
+    cells["shard"] = placed.astype("int32")
     cells["first"] = cells.groupby("shard")["rows"].cumsum() - cells["rows"]
     return cells[["item", "piece", "shard", "first"]]
 

@@ -117,10 +117,25 @@ def test_shards_are_balanced_and_numbered(docs):
         slots[r.shard].append(r.slot)
         of_text[r.text or ""].add(r.shard)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    # Only the longest text is too large for a shard once it is there twice.
+    longest = max(of_text, key=len)
+    assert all(len(s) == 1 for t, s in of_text.items() if t != longest)
     largest = max(len((t or "").encode()) for t in TEXTS)
     assert max(size.values()) - min(size.values()) <= 2 * largest + 2
 
 
+def test_equal_texts_share_a_shard_that_has_room(spark):
+    texts = [""] * 140 + ["same words"] * 400 + [f"text {i} {i * i}" for i in range(1460)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shards = defaultdict(Counter)
+    for r in sharding.pack_shards(frame, shards=8).collect():
+        shards[r.text][r.shard] += 1
+    # Empty texts fill over half a shard in rows; the others need more than a whole one.
+    assert len(shards[""]) == 1 and len(shards["same words"]) > 1
+    rows = sum(shards.values(), Counter())
+    assert max(rows.values()) - min(rows.values()) <= 25
+
+
 def test_packing_balances_all_dimensions():
     items = np.random.default_rng(1).integers(1, 100, (2000, 3)).astype(float)
     placed = sharding.place_items(items, 8)
