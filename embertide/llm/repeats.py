@@ -37,8 +37,9 @@ CODES = np.random.default_rng(50).integers(1, 1 << 63, 256, np.uint64)
 # Columns of phrases and spans as they travel: many rows packed into one, with
 # ``doc`` pointing into the documents listed beside them.
 # Within a part, half the trigger's hash tells triggers well enough apart: two
-# that agree only cost a comparison.
-KINDS = {"trigger": "u4", "phrase": "u4", "doc": "u4", "start": "i4", "size": "u1", "before": "u1"}
+# that agree only cost a comparison. Phrases that agree count as copies, so
+# they keep the whole hash.
+KINDS = {"trigger": "u4", "phrase": "u8", "doc": "u4", "start": "i4", "size": "u1", "before": "u1"}
 PACKED = "doc_ids array<long>, text_keys array<long>, " + ", ".join(f"{c} binary" for c in KINDS)
 
 
@@ -145,21 +146,23 @@ def _keyed(docs: DataFrame, slots: int) -> DataFrame:
     return ids.withColumn("slot", slot)
 
 
-def _parse(docs: DataFrame, parts: int) -> DataFrame:
+def _parse(docs: DataFrame, parts: int, slots: int) -> DataFrame:
     """The parse of the corpus, grouped by trigger into ``part``.
 
     Phrases that a smaller document of the same chunk holds are settled at
-    once and get a negative part, so a text with many copies is passed on once
-    per chunk only.
+    once and get a negative part that names their slot, so they go straight to
+    their documents however many phrases have the same trigger.
     """
 
-    def chunk(docs: pd.DataFrame) -> pd.DataFrame:
+    def chunk(docs: pd.DataFrame):
         rows = parse_phrases([_encode(t) for t in docs["text"]])
         for c in ("doc_id", "text_key"):
             rows[c] = docs[c].to_numpy()[rows["doc"]]
         smallest = rows.groupby(["trigger", "phrase"])["doc_id"].transform("min")
-        part = (rows["trigger"] // np.uint64(1 << 32) % np.uint64(parts)).astype(np.int64)
-        return pack(rows.drop(columns="doc"), np.where(rows["doc_id"] > smallest, -1 - part, part), "part")
+        settled = rows["doc_id"] > smallest
+        copies, rest = rows.loc[settled, ["start", "size", "doc_id", "text_key"]], rows[~settled].drop(columns="doc")
+        yield pack(copies, -1 - _slot(copies, slots), "part")
+        yield pack(rest, (rest["trigger"] // np.uint64(1 << 32) % np.uint64(parts)).astype(np.int64), "part")
 
     def parse(batches):
         held, size = [], 0
@@ -169,10 +172,10 @@ def _parse(docs: DataFrame, parts: int) -> DataFrame:
                 held.append(piece)
                 size += lengths[piece.index].sum()
                 if size >= CHUNK_BYTES:
-                    yield chunk(pd.concat(held))
+                    yield from chunk(pd.concat(held))
                     held, size = [], 0
         if held:
-            yield chunk(pd.concat(held))
+            yield from chunk(pd.concat(held))
 
     return docs.select("doc_id", "text_key", "text").mapInPandas(parse, f"part long, {PACKED}")
 
@@ -250,15 +253,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = _keyed(docs, slots)
 
     def settle(packed: pd.DataFrame) -> pd.DataFrame:
-        rows = unpack(packed)
-        if packed["part"].iloc[0] < 0:
-            rows["settled"] = True
-        elif len(rows):
-            rows = settle_by_parse(rows)
+        part = packed["part"].iloc[0]
+        if part < 0:
+            return packed.drop(columns="part").assign(slot=-1 - part, settled=True)
+        rows = settle_by_parse(unpack(packed)).drop(columns=["phrase", "before"])
         out = pack(rows, _slot(rows, slots) * 2 + rows["settled"], "slot")
         return out.assign(settled=out["slot"] % 2 == 1, slot=out["slot"] // 2)
 
-    parsed = _parse(texts, parts).groupBy("part").applyInPandas(settle, f"slot long, settled boolean, {PACKED}")
+    parsed = _parse(texts, parts, slots).groupBy("part").applyInPandas(settle, f"slot long, settled boolean, {PACKED}")
     parsed = materialize(parsed, spark, "phrases")
 
     def cut(texts: pd.DataFrame, packed: pd.DataFrame) -> pd.DataFrame:

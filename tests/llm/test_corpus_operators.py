@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +108,12 @@ def test_repeated_strings(docs):
         assert bytes(got[i].kept) == bytes(b for k, b in enumerate(raw) if k not in gone)
 
 
+def test_phrases_that_agree_in_half_their_hash_are_no_copies():
+    rows = pd.DataFrame({"trigger": 7, "phrase": np.array([5, 5 + (1 << 32)], np.uint64), "start": 0, "size": 60, "before": 9})
+    rows = rows.assign(doc_id=[1, 2], text_key=[3, 4])
+    assert not repeats.settle_by_parse(repeats.unpack(repeats.pack(rows, np.zeros(2), "part")))["settled"].any()
+
+
 def test_shards_are_balanced_and_numbered(docs):
     rows = sharding.pack_shards(docs.unionByName(docs), shards=4).collect()
     assert len(rows) == 2 * len(ROWS)
