@@ -34,3 +34,17 @@ def plain_decimal(number: Column) -> Column:
     large = F.concat(F.substring(filled, F.lit(1), power + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
     small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
     return F.when(text.contains("E"), F.concat(part(1), F.when(power < 0, small).otherwise(large))).otherwise(text)
+
+
+def distinct_names(names: list[str]) -> list[str]:
+    """The names, each made unique whatever its case by a number at its end."""
+    taken = {name.lower() for name in names}
+    seen: set[str] = set()
+    out = []
+    for name in names:
+        label, n = name, 2
+        while label.lower() in seen or (label != name and label.lower() in taken):
+            label, n = f"{name}_{n}", n + 1
+        seen.add(label.lower())
+        out.append(label)
+    return out

@@ -51,7 +51,7 @@ def load_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "retail_archives")
 
 
-def _spread(archives: DataFrame) -> DataFrame:
+def spread_archives(archives: DataFrame) -> DataFrame:
     """Hash the archives over enough tasks for a few archives each (the row
     count of a Parquet table comes from its metadata)."""
     count = archives.count()
@@ -78,7 +78,7 @@ def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def archive_members(archives: DataFrame) -> DataFrame:
     """One row per member of every archive with content; an archive that is
     not a readable ZIP gives one row with ``readable`` false and no member."""
-    return _spread(archives.select("archive_id", "content")).mapInPandas(_list_members, MEMBER_SCHEMA)
+    return spread_archives(archives.select("archive_id", "content")).mapInPandas(_list_members, MEMBER_SCHEMA)
 
 
 def zip_members(archives: DataFrame) -> DataFrame:
@@ -224,7 +224,7 @@ def decode_workbooks(archives: DataFrame) -> DataFrame:
     an archive that gives no rows because it cannot be read yields one row
     whose ``error`` says why. One pass: each task opens its archives once."""
     work = archives.select("archive_id", "http_status", "content")
-    return _spread(work).mapInPandas(_decode_sales, SALES_SCHEMA)
+    return spread_archives(work).mapInPandas(_decode_sales, SALES_SCHEMA)
 
 
 def zipped_workbook_sales(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -286,7 +286,7 @@ def workbook_column_types(archives: DataFrame) -> DataFrame:
     (0-based) positions come from the first workbook by archive id.
     """
     work = archives.select("archive_id", "http_status", "content")
-    kinds = _spread(work).mapInPandas(_column_kinds, KIND_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
+    kinds = spread_archives(work).mapInPandas(_column_kinds, KIND_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
     first = kinds.agg(F.min("archive_id").alias("archive_id"))
     columns = kinds.join(first, "archive_id").select("column_name", "position")
     totals = kinds.groupBy("column_name").agg(

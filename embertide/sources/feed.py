@@ -41,11 +41,11 @@ def page_records(pages: DataFrame, *keep: str) -> DataFrame:
 
 
 def first_good_fetch(pages: DataFrame) -> DataFrame:
-    """Per page offset, its earliest successful fetch (then smallest page_id)."""
-    cols = ["page_id", "page_offset", "fetched_at", "body"]
-    return pick_one_per_key(
-        ok_pages(pages).select(*cols), ["page_offset"], [F.col("fetched_at"), F.col("page_id")], cols
-    )
+    """Per page offset, its earliest successful fetch (then smallest page_id) and
+    the number of its ``records``. Bodies stay where they are."""
+    cols = ["page_id", "page_offset", "fetched_at", "records"]
+    counted = ok_pages(pages).withColumn("records", F.json_array_length("body").cast("long"))
+    return pick_one_per_key(counted.select(*cols), ["page_offset"], [F.col("fetched_at"), F.col("page_id")], cols)
 
 
 def call_api_sample(pages: DataFrame, limit: int = 2000) -> DataFrame:
@@ -59,16 +59,16 @@ def call_api_sample(pages: DataFrame, limit: int = 2000) -> DataFrame:
     bound = limit
     while True:
         firsts = first_good_fetch(pages.where(F.col("page_offset") < bound))
-        counted = firsts.select("page_offset", "fetched_at", "body", F.json_array_length("body").alias("_n"))
-        # At most ``bound`` pages, ordered by offset: a small window.
+        # At most ``bound`` pages, ordered by offset and without their bodies: a small window.
         before = Window.orderBy("page_offset").rowsBetween(Window.unboundedPreceding, -1)
-        starts = counted.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-        found = starts.agg(F.sum("_n")).first()[0] or 0
+        starts = firsts.withColumn("_start", F.coalesce(F.sum("records").over(before), F.lit(0)))
+        found = starts.agg(F.sum("records")).first()[0] or 0
         if found >= limit or ok_pages(pages).where(F.col("page_offset") >= bound).limit(1).count() == 0:
             break
         bound *= 2
-    needed = starts.where(F.col("_start") < limit)
-    records = page_records(needed, "_start")
+    needed = starts.where(F.col("_start") < limit).select("page_id", "_start")
+    bodies = pages.where(F.col("page_offset") < bound).select("page_id", "body")
+    records = page_records(bodies.join(needed, "page_id"), "_start")
     positioned = records.select((F.col("_start") + F.col("pos")).alias("position"), *RECORD_KEYS)
     return positioned.where(F.col("position") < limit)
 
@@ -166,10 +166,7 @@ def feed_page_audit(pages: DataFrame) -> DataFrame:
         F.count(F.when(~ok, 1)).alias("failures"),
         F.count_distinct(F.when(ok, F.sha2("body", 256))).alias("_bodies"),
     )
-    firsts = first_good_fetch(pages).select(
-        "page_offset", F.col("fetched_at").alias("first_ok_at"),
-        F.json_array_length("body").cast("long").alias("records"),
-    )
+    firsts = first_good_fetch(pages).select("page_offset", F.col("fetched_at").alias("first_ok_at"), "records")
     joined = stats.join(firsts, "page_offset", "left")
     consistent = F.when(F.col("_bodies") > 0, F.col("_bodies") == 1)
     return joined.select(

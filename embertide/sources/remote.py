@@ -14,15 +14,13 @@ import urllib.error
 import urllib.request
 import uuid
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embertide.session import materialize
 from embertide.sources.archives import decode_workbooks, zipped_workbook_sales_from
-from embertide.sources.feed import RECORD_KEYS, page_records
 
 FETCH_SCHEMA = "url string, status int, content binary, error string"
 STAGE_SCHEMA = "url string, path string, bytes long, error string"
@@ -39,7 +37,7 @@ def urllib_transport(url: str, timeout: float) -> tuple[int, bytes]:
         return exc.code, b""
 
 
-def _with_retries(transport: Transport, tries: int, wait: float) -> Transport:
+def with_retries(transport: Transport, tries: int, wait: float) -> Transport:
     """Repeat requests that fail in a way that may pass: no answer, 429 or 5xx."""
 
     def request(url: str, timeout: float) -> tuple[int, bytes]:
@@ -88,7 +86,7 @@ def fetch_urls(
     """
     distinct = urls.select(F.col(url_col).alias("url")).where(F.col("url").isNotNull()).distinct()
     parts = max(1, urls.sparkSession.sparkContext.defaultParallelism)
-    fn = _fetch_batches(_with_retries(transport or urllib_transport, tries, wait), timeout)
+    fn = _fetch_batches(with_retries(transport or urllib_transport, tries, wait), timeout)
     return distinct.repartition(parts, "url").mapInPandas(fn, FETCH_SCHEMA)
 
 
@@ -181,66 +179,3 @@ def load_workbook_urls(urls: DataFrame, transport: Transport | None = None, time
     sales, failed = fetch_workbook_sales(urls, transport, timeout)
     materialize(failed, urls.sparkSession, "workbook-url-failures")
     return materialize(sales, urls.sparkSession, "workbook-url-sales")
-
-
-def fetch_api_pages(
-    spark: SparkSession, base_url: str, limit: int, page_size: int = 200, transport: Transport | None = None,
-    timeout: float = 60.0, start: int = 0, tries: int = 1, wait: float = 1.0,
-) -> DataFrame:
-    """Pages of a record API up to ``limit`` records, fetched in parallel.
-
-    ``start``, a multiple of ``page_size``, leaves out the records before it.
-
-    Gives ``page_id, page_offset, page_limit, fetched_at, http_status, body``,
-    as ``page_records`` takes them.
-    """
-    offset = F.col("id") * page_size
-    pages = spark.range(start // page_size, -(-limit // page_size)).select(
-        F.col("id").alias("page_id"),
-        offset.alias("page_offset"),
-        F.least(F.lit(page_size), F.lit(limit) - offset).cast("int").alias("page_limit"),
-    )
-    mark = "&" if "?" in base_url else "?"
-    query = F.format_string(f"{base_url.replace('%', '%%')}{mark}$limit=%d&$offset=%d", "page_limit", "page_offset")
-    pages = materialize(pages.withColumn("url", query), spark, "api-page-urls")
-    fetched = materialize(fetch_urls(pages, transport=transport, timeout=timeout, tries=tries, wait=wait), spark, "api-pages")
-    return pages.join(fetched, "url").select(
-        "page_id", "page_offset", "page_limit",
-        F.current_timestamp().alias("fetched_at"),
-        F.col("status").alias("http_status"),
-        F.col("content").cast("string").alias("body"),
-    )
-
-
-def download_records(
-    spark: SparkSession, base_url: str, page_size: int = 2000, transport: Transport | None = None,
-    timeout: float = 60.0, tries: int = 6, wait: float = 1.0,
-) -> DataFrame:
-    """All records of a record API, each with its 0-based ``position``.
-
-    The number of records is not known before, so pages are fetched in waves,
-    each twice as large as the one before, until a page is not full. A page
-    that can't be had, or lacks records in the middle, fails the job.
-    """
-    waves, start, pages = [], 0, spark.sparkContext.defaultParallelism
-    records = F.json_array_length("body")
-    while True:
-        end = start + pages * page_size
-        wave = fetch_api_pages(spark, base_url, end, page_size, transport, timeout, start, tries, wait)
-        bad = [r.page_offset for r in wave.where(records.isNull()).select("page_offset").take(20)]
-        if bad:
-            raise RuntimeError(f"no records from the pages at offsets {bad}")
-        found, reached = wave.agg(F.sum(records), F.max(F.when(records > 0, F.col("page_offset") + records))).first()
-        if found != (reached or start) - start:
-            raise RuntimeError(f"pages between records {start} and {reached} are not full")
-        waves.append(wave)
-        if found < end - start:
-            break
-        start, pages = end, pages * 2
-    rows = page_records(reduce(DataFrame.unionByName, waves), "page_offset")
-    return rows.select((F.col("page_offset") + F.col("pos")).alias("position"), "page_offset", *RECORD_KEYS)
-
-
-def download_call_records(spark: SparkSession, base_url: str, **request) -> DataFrame:
-    """Download the whole call dataset and write it as one table."""
-    return materialize(download_records(spark, base_url, **request), spark, "downloaded-call-records")

@@ -13,6 +13,7 @@ import io
 import posixpath
 import re
 import zipfile
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 from xml.etree import ElementTree as ET
 
@@ -92,7 +93,8 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     return [_text_of(si) for si in root.findall("m:si", _NS)]
 
 
-def _cell(c, shared: list[str], dated: set[int]):
+def _cell_text(c, shared: list[str], dated: set[int]) -> tuple[str | None, str | None]:
+    """Kind and stored text of a cell; a number keeps the digits the file has."""
     kind = c.get("t", "n")
     v = c.find(f"{_M}v")
     if kind == "inlineStr":
@@ -105,11 +107,39 @@ def _cell(c, shared: list[str], dated: set[int]):
     if kind in ("str", "e"):
         return ("text", v.text)
     if kind == "b":
-        return ("bool", v.text.strip() == "1")
-    number = float(v.text)
-    if int(c.get("s", "0")) in dated:
-        return ("date", number)
-    return ("number", number)
+        return ("bool", v.text.strip())
+    return ("date" if int(c.get("s", "0")) in dated else "number", v.text.strip())
+
+
+def _cell(c, shared: list[str], dated: set[int]):
+    kind, text = _cell_text(c, shared, dated)
+    if kind in ("number", "date"):
+        return (kind, float(text))
+    return (kind, text == "1") if kind == "bool" else (kind, text)
+
+
+def stream_first_sheet(data: bytes) -> Iterator[list[tuple]]:
+    """Rows of the first sheet one by one, as lists of ``(kind, text)`` cells.
+
+    The sheet is never held as a whole, so long sheets take little memory.
+    """
+    z = zipfile.ZipFile(io.BytesIO(data))
+    shared, dated = _shared_strings(z), _date_styles(z)
+    with z.open(_first_sheet_path(z)) as sheet:
+        events = ET.iterparse(sheet, events=("start", "end"))
+        rows = None
+        for event, node in events:
+            if event == "start":
+                rows = node if node.tag == f"{_M}sheetData" else rows
+            elif node.tag == f"{_M}row":
+                cells: list[tuple] = []
+                for c in node.iter(f"{_M}c"):
+                    ref = c.get("r")
+                    at = _column_index(ref) if ref else len(cells)
+                    cells += [(None, None)] * (at - len(cells))
+                    cells.append(_cell_text(c, shared, dated))
+                yield cells
+                rows.clear()
 
 
 def read_first_sheet(data: bytes) -> list[list[tuple]]:

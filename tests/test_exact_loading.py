@@ -12,7 +12,6 @@ from embertide.functions.times import parse_call_date, parse_call_time
 from embertide.operators.kmeans import kmeans_fixed_point
 from embertide.sources import csv_lines
 from embertide.sources.archives import decode_workbooks
-from embertide.sources.remote import fetch_api_pages
 
 
 def one(df):
@@ -84,11 +83,3 @@ def test_damaged_workbooks_are_reported(spark):
 def test_fewer_points_than_clusters_is_an_error(spark):
     with pytest.raises(ValueError, match="distinct points"):
         kmeans_fixed_point(spark.createDataFrame([(1.0,), (1.0,), (2.0,)], "x double"), ["x"], 3)
-
-
-def test_api_pages_cover_the_limit(spark):
-    pages = fetch_api_pages(
-        spark, "http://feed.invalid/calls", limit=450, transport=lambda url, timeout: (200, url.encode())
-    ).orderBy("page_id").collect()
-    assert [p.page_limit for p in pages] == [200, 200, 50]
-    assert pages[2].body == "http://feed.invalid/calls?$limit=50&$offset=400"
