@@ -69,7 +69,7 @@ def source_tag(*parts: str) -> str:
 
 # Bumped whenever the layout of resumable state changes, so a new layout
 # never resumes from state an older one wrote.
-STATE_LAYOUT = "v6"
+STATE_LAYOUT = "v7"
 
 
 def stable_output(spark: SparkSession, name: str, *inputs: str) -> str:
@@ -101,13 +101,6 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (shared) file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
     hpath, fs = _hadoop_path(spark, path)
@@ -145,19 +138,12 @@ def derived_table(
     """A table derived from one or more ``source`` tables by ``build()``, written once to shared
     storage and reused by later jobs while the sources are unchanged.
 
-    The table is written to a new folder and then renamed into place, so a
-    reader never sees a half-written table and concurrent builders do not
-    clash (the loser's copy stays under its own name).
+    Every build writes to a folder of its own, and readers take a finished one.
+    So a reader never sees a half-written table, and jobs that build the same
+    table at once do not get in each other's way.
     """
     sources = [source] if isinstance(source, str) else source
     path = stable_output(spark, name, *sources, *[source_signature(spark, s) for s in sources])
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        staging = f"{path}.build-{uuid.uuid4().hex}"
-        write_parquet(build(), staging, partition_by)
-        src, fs = _hadoop_path(spark, staging)
-        dst, _ = _hadoop_path(spark, path)
-        if not fs.exists(dst):
-            fs.rename(src, dst)
-        if not path_exists(spark, f"{path}/_SUCCESS"):
-            return spark.read.parquet(staging)
-    return spark.read.parquet(path)
+    if not committed_writes(spark, path, "build=*"):
+        write_parquet(build(), f"{path}/build={uuid.uuid4().hex}", partition_by)
+    return spark.read.parquet(committed_writes(spark, path, "build=*")[0])

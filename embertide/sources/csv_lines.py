@@ -22,6 +22,7 @@ from embertide.functions.times import parse_call_time
 from embertide.schemas import CALL_LOG_COLUMNS, CSV_DECLARED_SCHEMA
 from embertide.session import (
     fresh_output,
+    materialize,
     prepare,
     read_table,
     committed_writes,
@@ -140,21 +141,23 @@ def raw_preview(lines: DataFrame, n: int = 20) -> DataFrame:
 
 
 def load_new_files(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
-    """Load files that ``target`` lacks or holds in another version; return its rows.
+    """Load files that ``target`` lacks or holds in another version; return the
+    rows of all files in ``lines``, and of no others.
 
     Every load is a write of its own and counts only once it is committed, so
     a rerun after a stop loads each file exactly once. Files are told apart by
     name and content: the newest load of a file replaces earlier ones.
     """
     content = F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)")).cast("string")
-    current = lines.groupBy("file_name").agg(F.concat_ws(":", F.count("line"), content).alias("version"))
+    versions = lines.groupBy("file_name").agg(F.concat_ws(":", F.count("line"), content).alias("version"))
+    current = versions = materialize(versions, spark, "export-file-versions")
     loads = committed_writes(spark, target, "load=*")
     if loads:
         current = current.join(_newest_versions(_read_loads(spark, target, loads)), ["file_name", "version"], "left_anti")
     rows = parse_call_csv(lines).join(current, "file_name")
     write_parquet(rows, f"{target}/load={len(loads):06d}-{uuid.uuid4().hex}")
     table = _read_loads(spark, target, committed_writes(spark, target, "load=*"))
-    newest = _newest_versions(table)
+    newest = _newest_versions(table).join(versions, ["file_name", "version"], "left_semi")
     return table.join(newest, ["file_name", "version", "load"], "left_semi").drop("version", "load")
 
 

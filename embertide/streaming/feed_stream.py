@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from embertide.functions.times import parse_feed_time, seconds_between
 from embertide.operators.pick import pick_one_per_key
-from embertide.session import committed_writes, is_folder, prepare, stable_output
+from embertide.session import committed_writes, is_folder, prepare, source_signature, stable_output
 from embertide.sources.feed import page_records
 
 LATENESS_HOURS = 6
@@ -219,12 +219,18 @@ def stream_calls_per_hour(spark: SparkSession, pages_path: str, state_dir: str)
     """Distinct records per hour of receipt and call type from the feed,
     late versions excluded.
 
-    All hours are counted from the kept versions, so hours still open at the
-    end of the input are there too (a later page could still add to them), and
-    so is what arrived after an hour was emitted.
+    Emitted hours are read as they were counted, or as they were last corrected
+    for what arrived after that. Only hours still open at the end of the input are
+    counted here (a later page could still add to them).
     """
     run_hourly_stream(spark, pages_path, state_dir)
-    return _window_counts(read_state(spark, f"{state_dir}/kept", f"{KEPT_SCHEMA}, batch_id int"))
+    kept, windows, corrections = (f"{state_dir}/{table}" for table in ("kept", "windows", "corrections"))
+    emitted = read_state(spark, windows, f"{WINDOW_SCHEMA}, batch_id int").unionByName(
+        read_state(spark, corrections, f"{WINDOW_SCHEMA}, batch_id int")
+    )
+    columns = ["window_start", "window_end", "call_type", "records"]
+    newest = pick_one_per_key(emitted, ["window_start", "call_type"], [-F.col("batch_id")], columns)
+    return newest.unionByName(_window_counts(_open_hours(spark, kept, windows)))
 
 
 def stream_late_records(spark: SparkSession, pages_path: str, state_dir: str) -> DataFrame:
@@ -348,7 +354,9 @@ def _job(name: str, fn):
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
         prepare(spark)
         pages = f"{tables_dir.rstrip('/')}/call_feed_pages.parquet"
-        return fn(spark, pages, stable_output(spark, name, pages))
+        # A folder only gains files. A single file that was replaced is another source.
+        version = [] if is_folder(spark, pages) else [source_signature(spark, pages)]
+        return fn(spark, pages, stable_output(spark, name, pages, *version))
 
     run.__name__ = f"run_{name}"
     run.__doc__ = f"Run ``{name}`` over the page table as a stream, resuming from its checkpoint."

@@ -60,6 +60,8 @@ def test_every_file_is_loaded_exactly_once(spark, scratch):
     replaced = lines(spark, ("a", [1, 5]), ("b", [3]))
     for _ in range(2):
         assert loaded(csv_lines.load_new_files(spark, replaced, target)) == [("a", 1), ("a", 5), ("b", 3)]
+    assert loaded(csv_lines.load_new_files(spark, lines(spark, ("b", [3])), target)) == [("b", 3)]
+    assert loaded(csv_lines.load_new_files(spark, both, target)) == [("a", 1), ("a", 2), ("b", 3)]
 
 
 def test_damaged_workbooks_are_reported(spark):

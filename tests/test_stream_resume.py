@@ -1,6 +1,7 @@
 """Streams over page files that arrive over time: a stop and a restart lose
 nothing and count nothing twice."""
 
+import glob
 import os
 import time
 from collections import defaultdict
@@ -70,3 +71,29 @@ def test_continuous_stream_takes_new_files(spark, data_root, scratch):
     got = feed_stream.current_records(versions)
     latest = feed.run_feed_records(spark, tables).select(*got.columns)
     assert got.exceptAll(latest).count() == 0 and latest.exceptAll(got).count() == 0
+
+
+def test_a_replaced_page_file_is_another_source(spark, data_root, scratch):
+    pages = pd.read_parquet(f"{data_root}/sf0.001/call_feed_pages.parquet")
+    for size in (len(pages), len(pages) // 2):
+        pages.head(size).to_parquet(f"{scratch}/call_feed_pages.parquet", index=False)
+        got = feed_stream.run_stream_feed_upsert(spark, scratch)
+        want = feed.run_feed_records(spark, scratch)
+        assert sorted(r.rowid for r in got.collect()) == sorted(r.rowid for r in want.collect())
+
+
+def test_emitted_hours_are_not_counted_again(spark, scratch):
+    # Made-up pages of one record each, fetched an hour after its call over four days.
+    hours = pd.date_range("2024-05-01", periods=96, freq="h")
+    bodies = [f'[{{"rowid": "{i}", "call_type": "Fire", "received_dttm": "{h:%Y-%m-%dT%H:00:00.000}"}}]' for i, h in enumerate(hours)]
+    fetched = (hours + pd.Timedelta(hours=1)).as_unit("us").tz_localize("UTC")
+    pages = pd.DataFrame({"page_id": range(96), "fetched_at": fetched, "http_status": 200, "body": bodies})
+    folder, state = f"{scratch}/landing", f"{scratch}/state"
+    hourly = lambda: sorted((r.window_start, r.records) for r in feed_stream.stream_calls_per_hour(spark, folder, state).collect())
+    land_pages(pages, folder, 0, 80, 40)
+    assert hourly() == [(hour, 1) for hour in hours[:80]]
+    # What was stored about the first day is not needed any more.
+    for file in glob.glob(f"{state}/kept/*/*/day_key={hours[0].timestamp() // 86400:.0f}/*.parquet"):
+        os.rename(file, f"{scratch}/{os.path.basename(file)}")
+    land_pages(pages, folder, 80, 96, 16)
+    assert hourly() == [(hour, 1) for hour in hours]
