@@ -10,12 +10,15 @@ same results over a view named ``fire_calls``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from embertide.functions.text import normalize_spaces
 from embertide.functions.times import parse_call_date, parse_call_time, seconds_between
+from embertide.operators.day_sets import day_sets, rolling_distinct
 from embertide.operators.intervals import peak_overlap_per_day
 from embertide.operators.percentiles import nearest_rank_percentiles
 from embertide.operators.pick import pick_one_per_key
@@ -271,6 +274,16 @@ def frequent_addresses(df: DataFrame, k: int = 100) -> DataFrame:
     return counts.orderBy(F.desc("incidents"), F.asc("address_key")).limit(k)
 
 
+def rolling_distinct_addresses(df: DataFrame, windows: Sequence[int] = (7, 30, 365)) -> DataFrame:
+    """Per incident date, the distinct normalized addresses of the trailing ``windows`` of days.
+
+    The summary of addresses per day is stored, so other periods can be counted from it.
+    """
+    rows = df.select(parse_call_date("CallDate").alias("day"), normalize_spaces("Address", "upper").alias("address"))
+    counts = rolling_distinct(day_sets(rows, "day", "address"), windows)
+    return counts.withColumnsRenamed({f"distinct_{n}": f"addresses_{n}" for n in windows})
+
+
 def normalized_call_type_counts(df: DataFrame) -> DataFrame:
     """Rows per call type ignoring case and spacing, with its spellings."""
     d = df.where(F.col("CallType").isNotNull())
@@ -365,6 +378,7 @@ run_neighborhood_year_rank = _job(neighborhood_year_rank)
 run_station_area_yoy = _dispatch_job(station_area_yoy)
 run_priority_escalation_matrix = _dispatch_job(priority_escalation_matrix)
 run_frequent_addresses = _job(frequent_addresses)
+run_rolling_distinct_addresses = _job(rolling_distinct_addresses)
 run_normalized_call_type_counts = _job(normalized_call_type_counts)
 run_call_log_quality_report = _job(call_log_quality_report)
 run_incident_rollup = _job(incident_rollup)
@@ -545,3 +559,11 @@ HOURLY_DELAY_HEATMAP_SQL = f"""WITH {DEDUPED_PARSED_CTE}
 SELECT CAST(isodow(t_ReceivedDtTm) AS INTEGER) AS day_of_week, CAST(hour(t_ReceivedDtTm) AS INTEGER) AS hour,
        count(*) AS rows, avg(ResponseDelayedinSecs) AS avg_delay
 FROM dcalls WHERE t_ReceivedDtTm IS NOT NULL AND ResponseDelayedinSecs > 0 GROUP BY 1, 2"""
+
+ROLLING_ADDRESSES_SQL = f"""WITH {CALLS_PARSED_CTE},
+seen AS (SELECT DISTINCT CAST(IncidentDate AS DATE) AS day, {normalized_sql('Address', 'upper')} AS address
+         FROM calls WHERE IncidentDate IS NOT NULL AND Address IS NOT NULL)
+SELECT d.day, count(DISTINCT CASE WHEN s.day > d.day - 7 THEN address END) AS addresses_7,
+       count(DISTINCT CASE WHEN s.day > d.day - 30 THEN address END) AS addresses_30,
+       count(DISTINCT address) AS addresses_365
+FROM (SELECT DISTINCT day FROM seen) d JOIN seen s ON s.day <= d.day AND s.day > d.day - 365 GROUP BY d.day"""

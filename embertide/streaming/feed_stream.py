@@ -79,7 +79,7 @@ def read_state(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("basePath", table).parquet(*writes).drop("attempt")
 
 
-def _page_stream(spark: SparkSession, pages_path: str, files_per_batch: int | None) -> DataFrame:
+def page_stream(spark: SparkSession, pages_path: str, files_per_batch: int | None) -> DataFrame:
     schema = spark.read.parquet(pages_path).schema
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -99,7 +99,7 @@ def start_stream(spark: SparkSession, pages_path: str, state_dir: str, handler:
     interval) it keeps running and takes new files as they land; without it
     it processes what is there and stops."""
     prepare(spark)
-    stream = _page_stream(spark, pages_path, files_per_batch)
+    stream = page_stream(spark, pages_path, files_per_batch)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         handler(record_versions(batch), batch_id)
