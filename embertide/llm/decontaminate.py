@@ -155,7 +155,8 @@ def _match_pass(index: DataFrame, windows: DataFrame, near: int) -> DataFrame:
             close = find_phrase(postings, words, near)
             if not len(close):
                 continue
-            for d in np.unique(doc_of(np.maximum(close, 0))):
+            # The first word may stand up to ``near`` places later than where the match begins.
+            for d in np.unique(doc_of(close + near)):
                 near_items[d].add(item)
             exact = find_phrase(postings, words)
             docs_hit = doc_of(exact)

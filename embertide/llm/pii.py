@@ -48,6 +48,7 @@ IBAN_HEAD = 4
 BASE_KINDS = ("email", "ip", "card", "phone")
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.1
+RESULTS_PER_ARRAY = 128
 
 
 def _digits(value: Column) -> Column:
@@ -88,15 +89,41 @@ def account_number(window: Column) -> Column:
     return F.get(F.reverse(F.filter(starts, lambda v: F.when(whole(v), mod97_valid(v)).otherwise(False))), F.lit(0))
 
 
+def running(items: Column, first: Column, step) -> Column:
+    """What ``step(before, item)`` gives for each item in turn, beginning with ``first``.
+
+    Results are gathered in short arrays, as each addition copies the whole array
+    that it goes to. So time grows hardly faster than the number of items.
+    """
+    last = lambda found: F.element_at(found, -1)
+
+    def gather_all(items: Column) -> Column:
+        def gather(found: Column, nth: Column) -> Column:
+            part = F.slice(items, nth * RESULTS_PER_ARRAY + 1, F.lit(RESULTS_PER_ARRAY))
+            add = lambda out, item: F.concat(out, F.array(step(last(out), item)))
+            return F.concat(found, F.array(F.aggregate(part, F.array(last(last(found))), add)))
+
+        parts = F.sequence(F.lit(0), F.floor((F.size(items) - 1) / RESULTS_PER_ARRAY).cast("int"))
+        return F.aggregate(parts, F.array(F.array(first)), gather)
+
+    # As the argument of a function the items are worked out once, not once per part.
+    found = F.get(F.transform(F.array(items), gather_all), F.lit(0))
+    # Each array begins with the last result of the one before.
+    return F.flatten(F.transform(found, lambda part: F.slice(part, F.lit(2), F.size(part))))
+
+
 def _apart(spans: Column) -> Column:
     """Spans in order, without those that start within an earlier one."""
-    return F.aggregate(
-        spans,
-        F.slice(spans, 1, 0),
-        lambda kept, s: F.when(
-            F.coalesce(F.get(kept, F.size(kept) - 1)["end"] > s["start"], F.lit(False)), kept
-        ).otherwise(F.concat(kept, F.array(s))),
+    state = lambda end, kept: F.struct(end.cast("int").alias("end"), kept.alias("kept"))
+    judged = running(
+        F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))),
+        state(F.lit(0), F.lit(False)),
+        lambda before, s: state(
+            F.greatest(before["end"], F.when(before["end"] <= s["start"], s["end"])), before["end"] <= s["start"]
+        ),
     )
+    kept = F.zip_with(spans, judged, lambda s, before: F.when(before["kept"], s))
+    return F.when(F.size(spans) > 1, F.array_compact(kept)).otherwise(spans)
 
 
 def _confirmed(kind: str, value: Column) -> Column:
@@ -115,16 +142,11 @@ def _confirmed(kind: str, value: Column) -> Column:
 def _spans(gaps: Column, values: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind from its matches and the texts between them."""
     is_iban = kind.name == "iban"
-    matched = lambda i: F.lit(IBAN_HEAD) if is_iban else F.length(F.get(values, i))
-    # Start of match i: all gaps up to it and all matches before it.
-    starts = F.aggregate(
-        F.sequence(F.lit(0), F.size(values) - 1),
-        F.struct(F.lit(0).alias("end"), F.slice(F.array(F.lit(0)), 1, 0).alias("starts")),
-        lambda s, i: F.struct(
-            (s["end"] + F.length(F.get(gaps, i)) + matched(i)).alias("end"),
-            F.concat(s["starts"], F.array(s["end"] + F.length(F.get(gaps, i)))).alias("starts"),
-        ),
-    )["starts"]
+    matched = lambda value: F.lit(IBAN_HEAD) if is_iban else F.length(value)
+    # A match ends after all gaps up to it and all matches with it.
+    lengths = F.transform(values, lambda value, i: F.length(F.get(gaps, i)) + matched(value))
+    ends = running(lengths, F.lit(0), lambda end, length: end + length)
+    starts = F.zip_with(ends, values, lambda end, value: end - matched(value))
 
     def span(value: Column, i: Column) -> Column:
         after = F.get(gaps, i + 1)
