@@ -1,6 +1,9 @@
 """Physical plans: pruned scans, pushed filters, bounded top-k, no Python."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from embertide.plans import calls
 
@@ -57,3 +60,16 @@ def test_csv_and_json_parsing_stay_in_the_jvm(spark, small):
 def test_dedupe_combines_before_the_shuffle(fire_calls):
     text = plan_text(calls.dedupe_call_log(fire_calls))
     assert "partial_min" in text
+
+
+@pytest.mark.parametrize("year, n", [(2023, 20), (2018, 7), (1999, 20)])
+def test_response_sample_takes_rows_of_the_year(fire_calls, year, n):
+    # The year comes from a column that the sample no longer has.
+    qualifying = Counter(
+        (row.Neighborhood, row.ResponseDelayedinSecs)
+        for row in calls.derive_call_times(fire_calls).where(F.year("IncidentDate") == year).collect()
+    )
+    sample = calls.response_sample(fire_calls, year=year, n=n)
+    rows = [tuple(row) for row in sample.collect()]
+    assert sample.columns == ["Neighborhood", "ResponseDelayedinSecs"]
+    assert len(rows) == min(n, qualifying.total()) and not Counter(rows) - qualifying
