@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -101,6 +103,34 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Write tables that only the next step reads, like ``materialize`` does.
+
+    Each table replaces the one last written under its name, and that one is
+    removed. So are shuffle files, once the table that they led to is there. A long
+    chain of steps thus takes the room of its largest step, not of all together.
+    """
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(cleanup, "false")
+    held: dict[str, str] = {}
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        path = fresh_output(spark, name)
+        write_parquet(df, path)
+        if name in held:
+            hpath, fs = _hadoop_path(spark, held[name])
+            fs.delete(hpath, True)
+        held[name] = path
+        return spark.read.parquet(path)
+
+    spark.conf.set(cleanup, "true")
+    try:
+        yield write
+    finally:
+        spark.conf.set(cleanup, before)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
     hpath, fs = _hadoop_path(spark, path)
