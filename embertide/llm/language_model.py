@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embertide.llm.text import byte_words
-from embertide.session import materialize, prepare, read_table
+from embertide.session import prepare, read_table, scratch_tables
 
-ORDER = 2
+ORDER = 3
 # Counts above this are taken as they are.
 DISCOUNTED = 5
 HELD_OUT_OF, HELD_OUT = 7, 2
@@ -104,7 +104,7 @@ def _scores(doc_id, held, n_tokens, n_known, base, score) -> pa.StructArray:
 
 
 def number_words(docs: DataFrame) -> DataFrame:
-    """Stored blocks of documents with their words as numbers, see ``BLOCKS``."""
+    """Blocks of documents with their words as numbers, see ``BLOCKS``."""
 
     def close(number, doc_ids, held, texts, words):
         ids = pd.util.hash_array(np.array([*words, None], object)[:-1], categorize=False).view("i8")
@@ -134,7 +134,7 @@ def number_words(docs: DataFrame) -> DataFrame:
             yield close(number, doc_ids, flags, texts, words)
 
     rows = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
-    return materialize(rows.mapInArrow(read, BLOCKS), docs.sparkSession, "numbered-texts")
+    return rows.mapInArrow(read, BLOCKS)
 
 
 def good_turing(having: np.ndarray) -> np.ndarray:
@@ -266,25 +266,24 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     each time and give equal results; other columns are ignored; an empty table
     gives an empty result.
     """
-    spark = docs.sparkSession
-    blocks = number_words(docs)
-    each = F.col("scores.n_tokens")
-    tokens = blocks.agg(F.sum(F.aggregate(each, F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
-    parts, hot = 1 + tokens // TOKENS_PER_PART, tokens * HOT_SHARE
-    train_tokens = 0
-    for o in range(1, order + 1):
-        answers = materialize(_ask(blocks, o, parts, hot, o < order), spark, f"{o}-gram-counts")
-        fact = F.col("fact")
-        sums = (
-            answers.select(F.explode("sums").alias("fact")).groupBy(fact[0])
-            .agg(*[F.sum(fact[i]) for i in range(1, DISCOUNTED + 5)]).collect()
-        )
-        sums = np.array(sorted(map(tuple, sums)), float)
-        if o == 1 and len(sums):
-            train_tokens = int(sums[-1, 1])
-        blocks = _settle(blocks, answers.where("block IS NOT NULL"), o, parts, hot, sums, o == order)
-        if o < order:
-            blocks = materialize(blocks, spark, f"{o}-gram-probabilities")
+    with scratch_tables(docs.sparkSession) as store:
+        blocks = store(number_words(docs), "texts-in-numbers")
+        each = F.col("scores.n_tokens")
+        tokens = blocks.agg(F.sum(F.aggregate(each, F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+        parts, hot = 1 + tokens // TOKENS_PER_PART, tokens * HOT_SHARE
+        train_tokens = 0
+        for o in range(1, order + 1):
+            answers = store(_ask(blocks, o, parts, hot, o < order), "gram-counts")
+            fact = F.col("fact")
+            sums = (
+                answers.select(F.explode("sums").alias("fact")).groupBy(fact[0])
+                .agg(*[F.sum(fact[i]) for i in range(1, DISCOUNTED + 5)]).collect()
+            )
+            sums = np.array(sorted(map(tuple, sums)), float)
+            if o == 1 and len(sums):
+                train_tokens = int(sums[-1, 1])
+            settled = _settle(blocks, answers.where("block IS NOT NULL"), o, parts, hot, sums, o == order)
+            blocks = store(settled, "texts-in-numbers")
     return blocks.select(F.inline("scores")).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
         "base_score", "score",
