@@ -223,7 +223,10 @@ def count_grams(questions: pa.Table, parts: int, name: bool = True) -> pa.Table:
     rows, end = [], 0
     for block, size in zip(questions["block"].to_pylist(), sizes):
         mine, end = slice(end, end + size), end + size
-        about = facts[nth[gram[mine][_runs(context[mine])]]]
+        starts = np.flatnonzero(_runs(context[mine]))
+        about = facts[nth[gram[mine][starts]]]
+        # A block backs off only in contexts where it met a follower not learnt from.
+        about[~np.logical_or.reduceat(total[gram[mine]] == 0, starts), -1] = 0
         having = about[:, 2 : 2 + DISCOUNTED].astype(np.int64)
         rows.append((part, block, pack(total[gram[mine]]), pack(ids[gram[mine]]) if name else None, pack(having.ravel()), pack(about[:, -1]), None))
     rows.append((part, None, None, None, None, None, sums))
