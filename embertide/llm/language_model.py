@@ -179,7 +179,11 @@ class Grams:
         part = np.mod(self.ids[np.where(spread, last, context)], parts)
         # Contexts whose followers are dealt over all parts have negative keys.
         key = np.where(spread, -1 - self.ids[context], self.ids[context])
-        self.places = np.lexsort((self.ids[last], key, part))
+        # Sorts by part, then key, then last; ranks let one number hold the latter two.
+        rank = np.empty(len(self.ids), np.int64)
+        rank[np.argsort(self.ids)] = np.arange(len(rank))
+        places = np.argsort(np.where(spread, -1 - rank[context], rank[context]) << 32 | rank[last])
+        self.places = places[np.argsort(part[places], kind="stable")]
         self.part, self.key = part[self.places], key[self.places]
         self.context, self.last = context[self.places], last[self.places]
         self.p = _column(block, "p", unpack_levels)[self.last]
