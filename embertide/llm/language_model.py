@@ -112,7 +112,7 @@ def number_words(docs: DataFrame) -> DataFrame:
         none = np.zeros(len(texts))
         scores = _scores(pa.array(doc_ids, pa.int64()), pa.array(held), sizes, none.astype("i8"), none, none)
         unseen = np.zeros(len(ids) + 1)
-        packed = pack(np.concatenate(texts)), pack(np.r_[0, ids]), pack(unseen.astype("i8")), pack_levels(unseen + 1)
+        packed = pack(np.concatenate(texts)), pack_steps(np.r_[0, ids]), pack(unseen.astype("i8")), pack_levels(unseen + 1)
         return _block(number, scores, *packed).to_batches()[0]
 
     def read(batches):
@@ -160,7 +160,7 @@ class Grams:
 
     def __init__(self, block: pa.Table, order: int, parts: int, hot: float):
         self.scores = block["scores"][0].values
-        self.ids, self.seen = _column(block, "ids"), _column(block, "seen")
+        self.ids, self.seen = _column(block, "ids", unpack_steps), _column(block, "seen")
         tokens = _column(block, "tokens")
         # The place before each text sorts first and stays number 0.
         pairs = np.where(tokens == 0, -1, tokens)
@@ -343,7 +343,11 @@ def _settle(
             return _block(block["block"][0].as_py(), scores, b"", b"", b"", b"")
         ids = np.zeros(len(n), np.int64)
         ids[1 + grams.places] = _column(answers, "ids")
-        return _block(block["block"][0].as_py(), scores, pack(grams.tokens.astype(np.int64)), pack(ids), pack(n), pack_levels(p))
+        # Frequent n-grams have small ids. Numbered in that order, all columns take less room.
+        order_of_ids, number = np.argsort(ids), np.empty(len(ids), np.int64)
+        number[order_of_ids] = np.arange(len(ids))
+        ids, n, p = ids[order_of_ids], n[order_of_ids], p[order_of_ids]
+        return _block(block["block"][0].as_py(), scores, pack(number[grams.tokens]), pack_steps(ids), pack(n), pack_levels(p))
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(settle, BLOCKS)
 
