@@ -104,22 +104,22 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Write tables that only the next step reads, like ``materialize`` does.
 
     Each table replaces the one last written under its name, and that one is
-    removed. So are shuffle files, once the table that they led to is there. A long
+    removed, as are the tables named in ``done``. So are shuffle files, once the table that they led to is there. A long
     chain of steps thus takes the room of its largest step, not of all together.
     """
     cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(cleanup, "false")
     held: dict[str, str] = {}
 
-    def write(df: DataFrame, name: str) -> DataFrame:
+    def write(df: DataFrame, name: str, *done: str) -> DataFrame:
         path = fresh_output(spark, name)
         write_parquet(df, path)
-        if name in held:
-            hpath, fs = _hadoop_path(spark, held[name])
+        for old in {name, *done} & held.keys():
+            hpath, fs = _hadoop_path(spark, held.pop(old))
             fs.delete(hpath, True)
         held[name] = path
         return spark.read.parquet(path)
