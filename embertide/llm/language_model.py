@@ -290,7 +290,7 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
             if o == 1 and len(sums):
                 train_tokens = int(sums[-1, 1])
             settled = _settle(blocks, answers.where("block IS NOT NULL"), o, parts, hot, sums, o == order)
-            blocks = store(settled, "texts-in-numbers")
+            blocks = store(settled, "texts-in-numbers", "gram-counts")
     return blocks.select(F.inline("scores")).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
         "base_score", "score",
