@@ -13,7 +13,7 @@ context, where the n-grams are counted, and the counts go back to the blocks.
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -218,8 +218,11 @@ def count_grams(questions: pa.Table, parts: int, name: bool = True) -> pa.Table:
 
     keys = context[order][new]
     first = _runs(keys)
-    facts = [total, total > 0, *(total == r for r in range(1, DISCOUNTED + 2)), p[order][new] * (total > 0)]
-    facts = np.stack([np.add.reduceat(f.astype(float), np.flatnonzero(first)) for f in facts], axis=1)
+    shorter = p[order[new]] * (total > 0)
+    del last, n, p, order, new
+    # One at a time, as each is as long as the list of n-grams.
+    facts = chain([total, total > 0], (total == r for r in range(1, DISCOUNTED + 2)), [shorter])
+    facts = np.stack([np.add.reduceat(f, np.flatnonzero(first), dtype=float) for f in facts], axis=1)
     nth = np.cumsum(first) - 1
     spread = keys[first] < 0
     sums = [[0.0, *facts.sum(axis=0)], *np.column_stack([keys[first], facts])[spread].tolist()]
