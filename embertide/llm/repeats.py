@@ -39,8 +39,10 @@ CODES = np.random.default_rng(50).integers(1, 1 << 63, 256, np.uint64)
 # Within a part, half the trigger's hash tells triggers well enough apart: two
 # that agree only cost a comparison. Phrases that agree count as copies, so
 # they keep the whole hash.
-KINDS = {"trigger": "u4", "phrase": "u8", "doc": "u4", "start": "i4", "size": "u1", "before": "u1"}
-PACKED = "doc_ids array<long>, text_keys array<long>, " + ", ".join(f"{c} binary" for c in KINDS)
+DOCS = {"doc_id": "i8", "text_key": "i8"}
+SPANS = {"doc": "u4", "start": "i4", "size": "u1"}
+HASHES = {"trigger": "u4", "phrase": "u8", "before": "u1"}
+PACKED = "docs binary, spans binary, hashes binary"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -101,37 +103,56 @@ def _encode(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
 
-def _to_planes(values: np.ndarray) -> bytes:
-    """First bytes of all values, then second bytes and so on, which compresses well."""
-    return values.view("u1").reshape(len(values), -1).T.tobytes()
+def _to_bytes(rows: pd.DataFrame, kinds: dict[str, str]) -> np.ndarray:
+    """The bytes of each row side by side; a column that is not there is zero."""
+    columns = [rows[c].to_numpy().astype(t) if c in rows else np.zeros(len(rows), t) for c, t in kinds.items()]
+    return np.concatenate([np.ascontiguousarray(c).view("u1").reshape(len(rows), c.dtype.itemsize) for c in columns], axis=1)
 
 
-def _from_planes(planes: bytes, kind: str) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.frombuffer(planes, "u1").reshape(width, -1).T.copy().view(kind).ravel()
+def _from_bytes(planes: pd.Series, kinds: dict[str, str]) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The columns of all packed rows together, and how many rows each one held."""
+    widths = [np.dtype(t).itemsize for t in kinds.values()]
+    packed = [np.frombuffer(p, "u1").reshape(sum(widths), -1) for p in planes]
+    held = np.concatenate([np.empty((sum(widths), 0), "u1"), *packed], axis=1)
+    parts = np.split(held, np.cumsum(widths)[:-1])
+    columns = {c: np.ascontiguousarray(p.T).view(t).ravel() for (c, t), p in zip(kinds.items(), parts)}
+    return columns, np.array([p.shape[1] for p in packed], np.int64)
 
 
 def pack(rows: pd.DataFrame, by: np.ndarray, name: str) -> pd.DataFrame:
-    """One packed row for each value of ``by``. ``rows`` has ``doc_id``, ``text_key``."""
-    packed = []
-    for value, group in rows.groupby(np.asarray(by)):
-        keys = group["doc_id"].to_numpy() * 31 + group["text_key"].to_numpy()
-        _, first, doc = np.unique(keys, return_index=True, return_inverse=True)
-        row = {name: value, "doc_ids": group["doc_id"].to_numpy()[first], "text_keys": group["text_key"].to_numpy()[first]}
-        group = group.assign(doc=doc)
-        packed.append(row | {c: _to_planes(group[c].to_numpy().astype(t)) if c in group else b"" for c, t in KINDS.items()})
-    return pd.DataFrame(packed, columns=[name, "doc_ids", "text_keys", *KINDS])
-
-
-def unpack(packed: pd.DataFrame) -> pd.DataFrame:
-    """The rows that ``pack`` put together."""
-    rows = []
-    for row in packed.itertuples():
-        columns = {c: _from_planes(getattr(row, c), t) for c, t in KINDS.items() if getattr(row, c)}
-        doc = columns.pop("doc")
-        rows.append(pd.DataFrame(columns | {"doc_id": row.doc_ids[doc], "text_key": row.text_keys[doc]}))
-    empty = {c: np.empty(0, t) for c, t in KINDS.items()} | {"doc_id": np.empty(0, "i8"), "text_key": np.empty(0, "i8")}
-    return pd.concat(rows, ignore_index=True) if rows else pd.DataFrame(empty)
+    """One packed row for each value of ``by``. ``rows`` has ``doc_id``, ``text_key``.
+
+    A large corpus has many values with few rows each, so all are laid out at
+    once and a value only takes its slice: first bytes of all its rows, then
+    second bytes and so on, which compresses well.
+    """
+    by, ids, keys = np.asarray(by), rows["doc_id"].to_numpy(), rows["text_key"].to_numpy()
+    changes = lambda *columns: np.logical_or.reduce([np.r_[True, c[1:] != c[:-1]][: len(c)] for c in columns])
+    by_doc = np.lexsort((keys, ids, by))
+    first_of_doc = changes(by[by_doc], ids[by_doc], keys[by_doc])
+    starts = np.flatnonzero(changes(by[by_doc]))
+    number = np.cumsum(first_of_doc) - 1
+    doc_edges = np.r_[number[starts], first_of_doc.sum()]
+    edges = np.r_[starts, len(rows)]
+    doc = np.empty(len(rows), np.int64)
+    doc[by_doc] = number - np.repeat(doc_edges[:-1], np.diff(edges))
+
+    docs = _to_bytes(rows[["doc_id", "text_key"]].iloc[by_doc[first_of_doc]], DOCS)
+    order = np.argsort(by, kind="stable")
+    spans = _to_bytes(rows.assign(doc=doc), SPANS)[order]
+    hashes = _to_bytes(rows, HASHES)[order] if "trigger" in rows else np.empty((len(rows), 0), "u1")
+    cut = lambda held, at: [held[a:b].T.tobytes() for a, b in zip(at[:-1], at[1:])]
+    columns = {"docs": cut(docs, doc_edges), "spans": cut(spans, edges), "hashes": cut(hashes, edges)}
+    return pd.DataFrame({name: by[by_doc[starts]], **columns})
+
+
+def unpack(packed: pd.DataFrame, hashes: bool = True) -> pd.DataFrame:
+    """The rows that ``pack`` put together, with their ``hashes`` or only where they stand."""
+    docs, n_docs = _from_bytes(packed["docs"], DOCS)
+    rows, n_rows = _from_bytes(packed["spans"], SPANS)
+    doc = rows.pop("doc") + np.repeat(np.cumsum(n_docs) - n_docs, n_rows)
+    rows |= _from_bytes(packed["hashes"], HASHES)[0] if hashes else {}
+    return pd.DataFrame(rows | {c: docs[c][doc] for c in DOCS})
 
 
 def _slot(rows: pd.DataFrame, slots: int) -> np.ndarray:
@@ -255,10 +276,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def settle(packed: pd.DataFrame) -> pd.DataFrame:
         part = packed["part"].iloc[0]
         if part < 0:
-            return packed.drop(columns="part").assign(slot=-1 - part, settled=True)
+            copies = unpack(packed, hashes=False)
+            return pack(copies, np.full(len(copies), -1 - part), "slot").assign(settled=True)
         rows = settle_by_parse(unpack(packed)).drop(columns=["phrase", "before"])
-        out = pack(rows, _slot(rows, slots) * 2 + rows["settled"], "slot")
-        return out.assign(settled=out["slot"] % 2 == 1, slot=out["slot"] // 2)
+        settled = rows["settled"].to_numpy()
+        copies, rest = rows[settled].drop(columns="trigger"), rows[~settled]
+        packs = [pack(r, _slot(r, slots), "slot").assign(settled=r is copies) for r in (copies, rest)]
+        return pd.concat(packs, ignore_index=True)
 
     parsed = _parse(texts, parts, slots).groupBy("part").applyInPandas(settle, f"slot long, settled boolean, {PACKED}")
     parsed = materialize(parsed, spark, "phrases")
@@ -274,11 +298,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pack(rows, part, "part").assign(text=joined)
 
     def compare(packed: pd.DataFrame) -> pd.DataFrame:
-        spans = compare_suffixes(unpack(packed), b"".join(packed["text"]))
+        spans = compare_suffixes(unpack(packed, hashes=False), b"".join(packed["text"]))
         return pack(spans, _slot(spans, slots), "slot")
 
     def remove(texts: pd.DataFrame, packed: pd.DataFrame) -> pd.DataFrame:
-        spans = unpack(packed)
+        spans = unpack(packed, hashes=False)
         found = spans.groupby(["doc_id", "text_key"]).indices
         starts, sizes = spans["start"].to_numpy().astype(np.int64), spans["size"].to_numpy().astype(np.int64)
         none, out = np.empty(0, np.int64), []

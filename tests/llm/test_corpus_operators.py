@@ -8,6 +8,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -114,6 +115,16 @@ def test_phrases_that_agree_in_half_their_hash_are_no_copies():
     assert not repeats.settle_by_parse(repeats.unpack(repeats.pack(rows, np.zeros(2), "part")))["settled"].any()
 
 
+def test_packing_phrases_into_many_parts_is_quick():
+    n = 60_000
+    rows = pd.DataFrame({"start": np.arange(n), "size": 60, "doc_id": np.arange(n) // 3, "text_key": 5})
+    begin = time.process_time()
+    packed = repeats.pack(rows, np.arange(n) % 30_000, "part")
+    assert time.process_time() - begin < 5
+    back = repeats.unpack(packed, hashes=False).sort_values("start", ignore_index=True)
+    assert len(packed) == 30_000 and (back[rows.columns].to_numpy() == rows.to_numpy()).all()
+
+
 def test_shards_are_balanced_and_numbered(docs):
     rows = sharding.pack_shards(docs.unionByName(docs), shards=4).collect()
     assert len(rows) == 2 * len(ROWS)
