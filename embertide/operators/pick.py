@@ -2,7 +2,8 @@
 
 ``pick_one_per_key`` is an aggregation, not a window: Spark combines rows of a
 key map-side before the shuffle, so a key holding a large share of the rows
-never lands whole in one task.
+never lands whole in one task. ``pick_one_per_rarely_repeated_key`` gives the same
+rows and moves only those whose key may repeat.
 """
 
 from __future__ import annotations
@@ -45,6 +46,39 @@ def pick_one_per_key(
     return picked.select(*[F.col(f"_best._v{i}").alias(name) for i, name in enumerate(columns)])
 
 
+# Bits that tell which keys may repeat; 16 MB, however many keys there are.
+KEY_BITS = 1 << 27
+
+
+def pick_one_per_rarely_repeated_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """The rows of ``pick_one_per_key``, for a wide table in which few keys repeat.
+
+    Hashes of the keys are counted first, and those met twice are marked in a bitmap.
+    Rows that it clears are alone with their key and stay where they are; only the
+    others are shuffled. Keys that share a mark by chance do no harm, so many
+    repeated keys cost time but never change the result. ``df`` is read three times.
+    """
+    columns = list(columns) if columns is not None else list(df.columns)
+    key = F.xxhash64(*keys)
+    mark = F.pmod(key, F.lit(KEY_BITS))
+    repeated = df.groupBy(key.alias("_key")).count().where("count > 1")
+    marked = repeated.select(F.pmod("_key", F.lit(KEY_BITS)).alias("_mark"))
+    bitmaps = marked.groupBy(F.bitmap_bucket_number("_mark").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_mark")).alias("_bits")
+    )
+    position = F.bitmap_bit_position(mark)
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_marked = F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
+    rows = df.withColumn("_bucket", F.bitmap_bucket_number(mark)).join(F.broadcast(bitmaps), "_bucket", "left")
+    alone = rows.where(~is_marked).select(*columns)
+    return alone.unionByName(pick_one_per_key(rows.where(is_marked).select(*df.columns), keys, order, columns))
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     """The first ``k`` rows by ``order``; planned as a bounded top-k."""
     return df.orderBy(*order).limit(k)

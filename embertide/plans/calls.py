@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embertide.functions.times import parse_call_date, parse_call_time, seconds_between
-from embertide.operators.pick import asc_nulls_last, desc_nulls_last_numeric, pick_one_per_key
+from embertide.operators.pick import asc_nulls_last, desc_nulls_last_numeric, pick_one_per_rarely_repeated_key
 from embertide.plans.sql import CALLS_PARSED_CTE, DEDUPED_CTE
 from embertide.schemas import CALL_LOG_COLUMNS
 from embertide.session import derived_table, materialize, prepare, read_table
@@ -77,7 +77,7 @@ def dedupe_call_log(df: DataFrame) -> DataFrame:
     """One row per RowID: exact repeats collapse, and of different versions
     the one whose AvailableDtTm is latest wins (unparsable ranks lowest), then
     the smallest disposition, then the smallest row column by column."""
-    return pick_one_per_key(df, ["RowID"], version_order(), CALL_LOG_COLUMNS)
+    return pick_one_per_rarely_repeated_key(df, ["RowID"], version_order(), CALL_LOG_COLUMNS)
 
 
 def deduped_calls(spark: SparkSession, tables_dir: str) -> DataFrame:

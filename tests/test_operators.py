@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from embertide.operators.intervals import peak_overlap_per_day
 from embertide.operators.kmeans import kmeans_fixed_point
 from embertide.operators.percentiles import exact_median, nearest_rank_percentiles
-from embertide.operators.pick import asc_nulls_last, pick_one_per_key
+from embertide.operators.pick import asc_nulls_last, pick_one_per_key, pick_one_per_rarely_repeated_key
 from embertide.operators.sessions import sessionize
 
 groups = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(-5, 40)), min_size=1, max_size=40)
@@ -40,6 +40,16 @@ def test_median_matches_statistics(spark, rows):
         assert got[key] == statistics.median([v for k, v in rows if k == key])
 
 
+def test_rarely_repeated_keys_give_the_same_rows(spark, monkeypatch):
+    wide = spark.range(3000).select((F.col("id") % 2950).alias("k"), F.col("id").alias("n"), F.lit("x").alias("text"))
+    wide = wide.unionByName(spark.createDataFrame([(None, 1, None), (None, 0, None)], "k long, n long, text string"))
+    want = sorted(pick_one_per_key(wide, ["k"], [F.col("n")]).collect(), key=str)
+    for bits in (1 << 27, 64, 1):  # few bits mark keys that do not repeat as well
+        monkeypatch.setattr("embertide.operators.pick.KEY_BITS", bits)
+        got = pick_one_per_rarely_repeated_key(wide, ["k"], [F.col("n")])
+        assert sorted(got.collect(), key=str) == want and len(want) == 2951
+
+
 def test_pick_one_per_key_orders_nulls_last(spark):
     rows = [("x", None, "b"), ("x", 3, None), ("x", 3, "a"), ("y", None, None), ("y", None, "c")]
     df = spark.createDataFrame(rows, "k string, n long, s string")

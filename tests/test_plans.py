@@ -62,6 +62,12 @@ def test_dedupe_combines_before_the_shuffle(fire_calls):
     assert "partial_min" in text
 
 
+def test_dedupe_leaves_rows_with_a_key_of_their_own_in_place(fire_calls):
+    # Only one side of the result, the rows whose key may repeat, passes an exchange by RowID.
+    text = plan_text(calls.dedupe_call_log(fire_calls))
+    assert "Union" in text and text.count("hashpartitioning(RowID") == 1
+
+
 @pytest.mark.parametrize("year, n", [(2023, 20), (2018, 7), (1999, 20)])
 def test_response_sample_takes_rows_of_the_year(fire_calls, year, n):
     # The year comes from a column that the sample no longer has.
