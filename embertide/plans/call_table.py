@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embertide.operators.pick import pick_one_per_key
+from embertide.operators.pick import pick_one_per_rarely_repeated_key
 from embertide.plans.calls import derive_call_times, load_calls, version_order
 from embertide.schemas import CALL_LOG_COLUMNS, CALL_LOG_FIELDS
 from embertide.session import derived_table, materialize, read_table
@@ -20,11 +20,15 @@ def unified_call_table(calls: DataFrame, exported: DataFrame, pages: DataFrame)
     ``dedupe_call_log``; a feed record replaces what they hold. ``source`` is
     where the row comes from, ``log`` if equal rows stand in log and export.
     """
+    spark = calls.sparkSession
     widened = exported.select(*[F.col(name).cast(kind).alias(name) for name, kind in CALL_LOG_FIELDS])
-    stored = calls.select(*CALL_LOG_COLUMNS, F.lit(0).alias("rank")).unionByName(widened.withColumn("rank", F.lit(1)))
-    kept = pick_one_per_key(stored, ["RowID"], version_order(), [*CALL_LOG_COLUMNS, "rank"])
-    latest = materialize(records_as_call_log(feed_records(pages)), calls.sparkSession, "latest_feed_records")
-    merged = kept.join(latest.select("RowID"), "RowID", "left_anti").unionByName(latest.withColumn("rank", F.lit(2)))
+    # Both take long to parse, and choosing the rows reads them more than once.
+    widened = materialize(widened, spark, "exported_calls")
+    latest = materialize(records_as_call_log(feed_records(pages)), spark, "latest_feed_records")
+    tables = [t.select(*CALL_LOG_COLUMNS, F.lit(rank).alias("rank")) for rank, t in enumerate([calls, widened, latest])]
+    stored = tables[0].unionByName(tables[1]).unionByName(tables[2])
+    order = [F.col("rank") != 2, *version_order()]
+    merged = pick_one_per_rarely_repeated_key(stored, ["RowID"], order, [*CALL_LOG_COLUMNS, "rank"])
     source = F.element_at(F.array(F.lit("log"), F.lit("csv"), F.lit("feed")), F.col("rank") + 1)
     derived = derive_call_times(merged.withColumn("source", source).drop("rank"))
     return derived.withColumn("IncidentYear", F.year("IncidentDate"))
