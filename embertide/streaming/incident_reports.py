@@ -8,10 +8,8 @@ that was kept about it is dropped, so state grows with the open incidents alone.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import UTC, timedelta
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -22,59 +20,68 @@ from embertide.streaming.feed_stream import page_stream
 QUIET_HOURS = 24
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-REPORT = "opened_at timestamp, last_at timestamp, versions long, records long, units long"
+# Times are microseconds in the state, and timestamps in the stored reports.
+REPORT = "opened_at long, last_at long, versions long, records long, units long"
 REPORT_SCHEMA = f"incident_number string, {REPORT}"
+STORED_SCHEMA = REPORT_SCHEMA.replace("_at long", "_at timestamp")
 COLUMNS = ["incident_number", "opened_at", "last_at", "versions", "records", "units"]
+Report = Row(*COLUMNS)
 
 
 class IncidentReports(StatefulProcessor):
-    """Opens, extends and closes the reports of one incident."""
+    """Opens, extends and closes the reports of one incident.
+
+    Each use of the state is a call to another process, so an incident's state is
+    read and written once per batch, however many versions arrive.
+    """
 
     def __init__(self, quiet_hours: int = QUIET_HOURS):
-        self.quiet = timedelta(hours=quiet_hours)
+        self.quiet = quiet_hours * 3_600_000_000
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.report = handle.getValueState("report", REPORT)
         # Record and unit ids met so far, so that each counts once.
-        self.met = handle.getMapState("met", "kind string, id string", "known boolean")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        versions = pd.concat(rows).sort_values("fetched_at", kind="stable")
-        report = list(self.report.get()) if self.report.exists() else None
-        closed = []
-        for at, record, unit in versions[["fetched_at", "rowid", "unit_id"]].itertuples(index=False):
-            at = at.to_pydatetime()
-            if report and at - report[1] > self.quiet:
-                closed.append((*key, *report))
-                self.met.clear()
-                report = None
-            report = report or [at, at, 0, 0, 0]
-            report[1], report[2] = at, report[2] + 1
-            for place, kind, member in ((3, "record", record), (4, "unit", unit)):
-                if member is not None and not self.met.containsKey((kind, member)):
-                    self.met.updateValue((kind, member), (True,))
-                    report[place] += 1
-        self.report.update(tuple(report))
-        for timer in list(self.handle.listTimers()):
-            self.handle.deleteTimer(timer)
-        self.handle.registerTimer(self._runs_out(report[1]))
-        yield pd.DataFrame(closed, columns=COLUMNS)
-
-    def _runs_out(self, last_at) -> int:
+        self.met = handle.getValueState("met", "records array<string>, units array<string>")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        report = self.report.get()
+        timer = self._runs_out(report[1]) if report else None
+        opened, last, versions = report[:3] if report else (None, None, 0)
+        records, units = map(set, self.met.get() if report else ((), ()))
+        for at, record, unit in sorted(((r.at, r.rowid, r.unit_id) for r in rows), key=lambda version: version[0]):
+            if versions and at - last > self.quiet:
+                yield Report(*key, opened, last, versions, len(records), len(units))
+                versions, records, units = 0, set(), set()
+            opened, last, versions = opened if versions else at, at, versions + 1
+            records |= {record} - {None}
+            units |= {unit} - {None}
+        self.report.update((opened, last, versions, len(records), len(units)))
+        self.met.update((sorted(records), sorted(units)))
+        if timer != self._runs_out(last):
+            if timer:
+                self.handle.deleteTimer(timer)
+            self.handle.registerTimer(self._runs_out(last))
+
+    def _runs_out(self, last_at: int) -> int:
         """The first millisecond at which the report is closed."""
-        return int((last_at.replace(tzinfo=UTC) + self.quiet).timestamp() * 1000) + 1
+        return (last_at + self.quiet) // 1000 + 1
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         report = self.report.get()
         self.report.clear()
         self.met.clear()
-        yield pd.DataFrame([(*key, *report)], columns=COLUMNS)
+        yield Report(*key, *report)
 
     def close(self) -> None:
         pass
 
 
+def _stored(reports: DataFrame) -> DataFrame:
+    """Reports with their times as timestamps."""
+    return reports.select(*[F.timestamp_micros(c).alias(c) if c.endswith("_at") else F.col(c) for c in COLUMNS])
+
+
 def start_incident_reports(
     spark: SparkSession, pages_path: str, state_dir: str, files_per_batch: int | None = None, every: str | None = None
 ):
@@ -87,13 +94,13 @@ def start_incident_reports(
     pages = ok_pages(page_stream(spark, pages_path, files_per_batch))
     versions = page_records(pages, "fetched_at").where("incident_number IS NOT NULL")
     reports = (
-        versions.select("incident_number", "fetched_at", "rowid", "unit_id")
+        versions.select("incident_number", "fetched_at", F.unix_micros("fetched_at").alias("at"), "rowid", "unit_id")
         # Pages fetched at the same time may come in two batches.
         .withWatermark("fetched_at", "1 second")
         .groupBy("incident_number")
-        .transformWithStateInPandas(IncidentReports(), REPORT_SCHEMA, "append", "eventTime")
+        .transformWithState(IncidentReports(), REPORT_SCHEMA, "append", "eventTime")
     )
-    writer = reports.writeStream.format("parquet").option("checkpointLocation", f"{state_dir}/checkpoint")
+    writer = _stored(reports).writeStream.format("parquet").option("checkpointLocation", f"{state_dir}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start(f"{state_dir}/reports")
 
@@ -102,10 +109,10 @@ def incident_reports(spark: SparkSession, pages_path: str, state_dir: str, files
     """All reports on the pages that are there: the emitted ones, and those still
     open, which the end of the pages closes."""
     start_incident_reports(spark, pages_path, state_dir, files_per_batch).awaitTermination()
-    emitted = spark.read.schema(REPORT_SCHEMA).parquet(f"{state_dir}/reports")
+    emitted = spark.read.schema(STORED_SCHEMA).parquet(f"{state_dir}/reports")
     state = spark.read.format("statestore").option("stateVarName", "report").load(f"{state_dir}/checkpoint")
     still_open = state.select("key.incident_number", "value.*")
-    return emitted.select(*COLUMNS).unionByName(still_open.select(*COLUMNS))
+    return emitted.select(*COLUMNS).unionByName(_stored(still_open))
 
 
 def run_stream_incident_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
