@@ -12,17 +12,16 @@ context, where the n-grams are counted, and the counts go back to the blocks.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from itertools import chain, count
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embertide.llm.text import byte_words
 from embertide.session import prepare, read_table, scratch_tables
 
 ORDER = 3
@@ -54,14 +53,25 @@ def held_out(doc_id: Column) -> Column:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compressed 8-byte values: all first bytes, then all second bytes and so on."""
-    planes = np.ascontiguousarray(values).view("u1").reshape(-1, 8).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+    """Compressed numbers: all lowest bytes, then all second bytes and so on, up to the last that any needs."""
+    size = values.dtype.itemsize
+    values = np.ascontiguousarray(values)
+    width = (int(values.view(f"u{size}").max(initial=0)).bit_length() + 7) // 8
+    planes = values.view("u1").reshape(-1, size)[:, :width].T.tobytes()
+    return len(values).to_bytes(7, "little") + bytes([width]) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def packed_size(packed: bytes) -> int:
+    """How many numbers ``pack`` was given."""
+    return int.from_bytes(packed[:7], "little")
 
 
 def unpack(packed: bytes, kind: str = "i8") -> np.ndarray:
-    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
-    return np.frombuffer(planes, "u1").reshape(8, -1).T.copy().view(kind).ravel()
+    size, width = packed_size(packed), packed[7]
+    planes = pa.decompress(memoryview(packed)[8:], size * width, "zstd")
+    values = np.zeros((size, np.dtype(kind).itemsize), "u1")
+    values[:, :width] = np.frombuffer(planes, "u1").reshape(width, size).T
+    return values.view(kind).ravel()
 
 
 def pack_steps(values: np.ndarray) -> bytes:
@@ -75,16 +85,18 @@ def unpack_steps(packed: bytes) -> np.ndarray:
     return np.cumsum(steps >> 1 & LARGEST ^ -(steps & 1))
 
 
-def pack_levels(values: np.ndarray) -> bytes:
-    """Like ``pack``, for numbers of which many are equal."""
-    levels, nth = np.unique(values, return_inverse=True)
-    return pack(np.concatenate([[len(levels)], levels.view("i8"), nth]))
+def pack_levels(levels: np.ndarray, nth: np.ndarray) -> bytes:
+    """Like ``pack``, for the numbers ``levels[nth]``, of which many are equal."""
+    used = np.unique(nth)
+    number = np.empty(len(levels), np.int32)
+    number[used] = np.arange(len(used))
+    packed = pack(levels[used])
+    return len(packed).to_bytes(8, "little") + packed + pack(number[nth])
 
 
-def unpack_levels(packed: bytes) -> np.ndarray:
-    values = unpack(packed)
-    levels, nth = np.split(values[1:], [values[0]])
-    return levels.view("f8")[nth]
+def unpack_levels(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    end = 8 + int.from_bytes(packed[:8], "little")
+    return unpack(packed[8:end], "f8"), unpack(packed[end:], "i4")
 
 
 def _column(table: pa.Table, name: str, read=unpack) -> np.ndarray:
@@ -106,32 +118,42 @@ def _scores(doc_id, held, n_tokens, n_known, base, score) -> pa.StructArray:
 def number_words(docs: DataFrame) -> DataFrame:
     """Blocks of documents with their words as numbers, see ``BLOCKS``."""
 
-    def close(number, doc_ids, held, texts, words):
-        ids = pd.util.hash_array(np.array([*words, None], object)[:-1], categorize=False).view("i8")
-        sizes = np.array([len(t) - 1 for t in texts])
-        none = np.zeros(len(texts))
-        scores = _scores(pa.array(doc_ids, pa.int64()), pa.array(held), sizes, none.astype("i8"), none, none)
-        unseen = np.zeros(len(ids) + 1)
-        packed = pack(np.concatenate(texts)), pack_steps(np.r_[0, ids]), pack(unseen.astype("i8")), pack_levels(unseen + 1)
+    def close(number, rows):
+        rows = pa.Table.from_batches(rows).combine_chunks()
+        texts = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(rows["text"].chunk(0), "")))
+        found, text = texts.flatten(), pc.list_parent_indices(texts).to_numpy()
+        # White space at either end of a text splits off an empty word.
+        real = pc.greater(pc.binary_length(found), 0)
+        n_words = np.bincount(text[real.to_numpy(zero_copy_only=False)], minlength=len(rows))
+        found = found.filter(real).dictionary_encode()
+        words = found.dictionary.cast(pa.large_binary()).to_pylist()
+        ids = pd.util.hash_array(np.array([*words, END, None], object)[:-1], categorize=False).view("i8")
+        by_id, nth = np.argsort(ids), np.empty(len(ids), np.int32)
+        nth[by_id] = np.arange(1, len(ids) + 1)
+        ends = np.cumsum(n_words + 2) - 1
+        tokens, inside = np.zeros(len(found) + 2 * len(rows), np.int32), np.ones(len(found) + 2 * len(rows), bool)
+        inside[ends] = inside[ends - n_words - 1] = False
+        tokens[inside], tokens[ends] = nth[found.indices.to_numpy()], nth[-1]
+        none = np.zeros(len(rows))
+        doc_id, held = (rows[c].chunk(0) for c in ("doc_id", "held_out"))
+        scores = _scores(doc_id.cast(pa.int64()), held, n_words + 1, none.astype("i8"), none, none)
+        unseen = np.zeros(len(ids) + 1, np.int32)
+        packed = pack(tokens), pack_steps(np.r_[0, ids[by_id]]), pack(unseen), pack_levels(np.ones(1), unseen)
         return _block(number, scores, *packed).to_batches()[0]
 
     def read(batches):
-        number, size = TaskContext.get().partitionId() << 32, 0
+        number, size, rows = TaskContext.get().partitionId() << 32, 0, []
         for batch in batches:
-            for doc_id, held, text in zip(*(batch.column(c) for c in ("doc_id", "held_out", "text"))):
-                if not size:
-                    doc_ids, flags, texts, words = [], [], [], defaultdict(count(1).__next__)
-                found = [*byte_words(text.as_py()), END]
-                doc_ids.append(doc_id.as_py())
-                flags.append(held.as_py())
-                texts.append(np.fromiter(map(words.__getitem__, found), np.int64, len(found)))
-                texts[-1] = np.r_[0, texts[-1]]
-                size += 1 + len(text.as_py() or "")
+            while len(batch):
+                sizes = np.cumsum(1 + pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy())
+                taken = min(len(batch), 1 + int(np.searchsorted(sizes, BLOCK_BYTES - size)))
+                rows.append(batch.slice(0, taken))
+                size, batch = size + int(sizes[taken - 1]), batch.slice(taken)
                 if size >= BLOCK_BYTES:
-                    yield close(number, doc_ids, flags, texts, words)
-                    number, size = number + 1, 0
-        if size:
-            yield close(number, doc_ids, flags, texts, words)
+                    yield close(number, rows)
+                    number, size, rows = number + 1, 0, []
+        if rows:
+            yield close(number, rows)
 
     rows = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
     return rows.mapInArrow(read, BLOCKS)
@@ -159,34 +181,41 @@ class Grams:
     """The distinct n-grams of a block, in the order in which it asks for them."""
 
     def __init__(self, block: pa.Table, order: int, parts: int, hot: float):
-        self.scores = block["scores"][0].values
+        self.scores, self.n_parts = block["scores"][0].values, parts
         self.ids, self.seen = _column(block, "ids", unpack_steps), _column(block, "seen")
-        tokens = _column(block, "tokens")
-        # The place before each text sorts first and stays number 0.
-        pairs = np.where(tokens == 0, -1, tokens)
+        tokens = unpack(block["tokens"][0].as_py(), "i4")
+        pairs = tokens.astype(np.int64)
         if order > 1:
-            pairs[1:] |= tokens[:-1] << 32
+            pairs.view("i4")[3::2] = tokens[:-1]
+        # The place before each text sorts first and stays number 0.
+        pairs[tokens == 0] = -1
         del tokens
         places = np.argsort(pairs)
         pairs = pairs[places]
         new = _runs(pairs)
         self.tokens = np.empty(len(places), np.int32)
         self.tokens[places] = np.cumsum(new, dtype=np.int32) - 1
+        del places
         pairs = pairs[new][1:]
-        del places, new
-        context, last = (pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32)
-        spread = (context == 0) | (self.seen[context] > hot)
-        part = np.mod(self.ids[np.where(spread, last, context)], parts)
-        # Contexts whose followers are dealt over all parts have negative keys.
-        key = np.where(spread, -1 - self.ids[context], self.ids[context])
-        # Sorts by part, then key, then last; ranks let one number hold the latter two.
-        rank = np.empty(len(self.ids), np.int64)
-        rank[np.argsort(self.ids)] = np.arange(len(rank))
-        places = np.argsort(np.where(spread, -1 - rank[context], rank[context]) << 32 | rank[last])
-        self.places = places[np.argsort(part[places], kind="stable")]
-        self.part, self.key = part[self.places], key[self.places]
+        context, last = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+        del pairs, new
+        self.spread = (self.seen > hot) | (np.arange(len(self.seen)) == 0)
+        part = np.mod(self.ids, parts).astype(np.min_scalar_type(parts))[np.where(self.spread[context], last, context)]
+        # Tokens are numbered in order of their ids, so in each part a context's followers are in order, too.
+        self.places = np.argsort(part, kind="stable").astype(np.int32)
         self.context, self.last = context[self.places], last[self.places]
-        self.p = _column(block, "p", unpack_levels)[self.last]
+        ends = np.cumsum(np.bincount(part, minlength=parts)).tolist()
+        self.parts = [(i, slice(a, b)) for i, (a, b) in enumerate(zip([0, *ends], ends)) if b > a]
+        self.levels, self.level = unpack_levels(block["p"][0].as_py())
+
+    def keys(self, mine: slice) -> np.ndarray:
+        """Names of the contexts in one part.
+
+        Those whose followers are dealt over all parts have negative keys. The ids
+        of the others in a part differ by multiples of the number of parts.
+        """
+        ids = self.ids[self.context[mine]]
+        return np.where(self.spread[self.context[mine]], -1 - ids, ids // self.n_parts)
 
 
 def _runs(*columns: np.ndarray) -> np.ndarray:
@@ -194,6 +223,16 @@ def _runs(*columns: np.ndarray) -> np.ndarray:
     return np.r_[True, np.logical_or.reduce([c[1:] != c[:-1] for c in columns])]
 
 
+def _sorted_places(context: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Places of the rows in order of context and last, from runs of equal contexts."""
+    starts = _runs(context)
+    distinct, nth = np.unique(context[starts], return_inverse=True)
+    free = 63 - len(distinct).bit_length()
+    if last.min() < 0 or last.max() >> free:
+        return np.lexsort((last, context))
+    return np.argsort(nth[np.cumsum(starts) - 1] << free | last)
+
+
 def count_grams(questions: pa.Table, parts: int, name: bool = True) -> pa.Table:
     """Counts of the n-grams of one part, returned to each block that asks.
 
@@ -205,21 +244,24 @@ def count_grams(questions: pa.Table, parts: int, name: bool = True) -> pa.Table:
     """
     part = questions["part"][0].as_py()
     context, last = (_column(questions, c, unpack_steps) for c in ("context", "id"))
-    n = _column(questions, "n")
-    p = _column(questions, "p", unpack_levels)
-    sizes = [len(unpack(x.as_py())) for x in questions["n"]]
-    order = np.lexsort((last, context))
+    sizes = [packed_size(x.as_py()) for x in questions["n"]]
+    order = _sorted_places(context, last)
     new = _runs(context[order], last[order])
-    gram = np.empty(len(order), np.int64)
-    gram[order] = np.cumsum(new) - 1
+    del last
+    gram = np.empty(len(order), np.int32)
+    gram[order] = np.cumsum(new, dtype=np.int32) - 1
+    n = _column(questions, "n")
     total = np.bincount(gram, n).astype(np.int64)
-    ids = np.empty(len(total), np.int64)
-    ids[np.argsort(-total, kind="stable")] = 1 + part + parts * np.arange(len(total))
+    if name:
+        rank = np.empty(len(total), np.int32)
+        rank[np.argsort(np.iinfo("u2").max - np.minimum(total, np.iinfo("u2").max).astype("u2"), kind="stable")] = np.arange(len(total))
 
     keys = context[order][new]
     first = _runs(keys)
-    shorter = p[order[new]] * (total > 0)
-    del last, n, p, order, new
+    # Probabilities come only with n-grams learnt from; nothing else needs them.
+    p, shorter = _column(questions, "p", lambda x: np.take(*unpack_levels(x))), np.zeros(len(total))
+    shorter[gram[n > 0]] = p[n > 0]
+    del n, p, order, new
     # One at a time, as each is as long as the list of n-grams.
     facts = chain([total, total > 0], (total == r for r in range(1, DISCOUNTED + 2)), [shorter])
     facts = np.stack([np.add.reduceat(f, np.flatnonzero(first), dtype=float) for f in facts], axis=1)
@@ -233,26 +275,29 @@ def count_grams(questions: pa.Table, parts: int, name: bool = True) -> pa.Table:
         starts = np.flatnonzero(_runs(context[mine]))
         about = facts[nth[gram[mine][starts]]]
         # A block backs off only in contexts where it met a follower not learnt from.
-        about[~np.logical_or.reduceat(total[gram[mine]] == 0, starts), -1] = 0
+        # Of the others it must know only whether any follower has a small count.
+        whole = ~np.logical_or.reduceat(total[gram[mine]] == 0, starts)
+        about[whole, -1] = 0
         having = about[:, 2 : 2 + DISCOUNTED].astype(np.int64)
-        rows.append((part, block, pack(total[gram[mine]]), pack(ids[gram[mine]]) if name else None, pack(having.ravel()), pack(about[:, -1]), None))
+        having[whole, 0], having[whole, 1:] = having[whole].any(axis=1), 0
+        rows.append((part, block, pack(total[gram[mine]]), pack(rank[gram[mine]]) if name else None, pack(having.T.ravel()), pack(about[:, -1]), None))
     rows.append((part, None, None, None, None, None, sums))
     kinds = [pa.int64()] * 2 + [pa.binary()] * 4 + [pa.list_(pa.list_(pa.float64()))]
     names = [c.split()[0] for c in ANSWERS.split(", ")]
     return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
 
-def refine(grams: Grams, answers: pa.Table, order: int, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts and probabilities of a block's n-grams, in the order of asking.
+def refine(grams: Grams, mine: slice, answer: dict, order: int, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Counts and probabilities of a block's n-grams in one part, in the order of asking.
 
     In every context, probabilities sum to one over the known words and one
     unknown word. A context whose followers all keep their whole count gives
     the rest of the vocabulary the share of one more token.
     """
-    n = _column(answers, "n")
-    first = _runs(grams.part, grams.key)
-    key, total = grams.key[first], grams.seen[grams.context[first]].astype(float)
-    having, shorter = _column(answers, "having").reshape(-1, DISCOUNTED).astype(float), _column(answers, "shorter", lambda x: unpack(x, "f8"))
+    n, key = unpack(answer["n"]), grams.keys(mine)
+    first = _runs(key)
+    key, total = key[first], grams.seen[grams.context[mine][first]].astype(float)
+    having, shorter = unpack(answer["having"]).reshape(DISCOUNTED, -1).T.astype(float), unpack(answer["shorter"], "f8")
     # Spread contexts are complete only in the sums, which are sorted by key.
     at, spread = np.searchsorted(sums[:, 0], key), key < 0
     total[spread], having[spread], shorter[spread] = (
@@ -265,7 +310,7 @@ def refine(grams: Grams, answers: pa.Table, order: int, sums: np.ndarray) -> tup
     weight = (1 - kept / whole) / (1 - (shorter if order > 1 else 0))
     run = np.cumsum(first) - 1
     factor = np.r_[0, discounts, 1][np.minimum(n, DISCOUNTED + 1)]
-    return n, np.where(n > 0, n * factor / whole[run], weight[run] * grams.p)
+    return n, np.where(n > 0, n * factor / whole[run], weight[run] * grams.levels[grams.level[grams.last[mine]]])
 
 
 def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
@@ -309,13 +354,12 @@ def _ask(blocks: DataFrame, order: int, parts: int, hot: float, name: bool) -> D
                 block = pa.Table.from_batches([batch.slice(i, 1)])
                 grams = Grams(block, order, parts, hot)
                 learnt = ~np.array(grams.scores.field("held_out").to_pylist(), bool)
-                learnt = learnt[np.cumsum(grams.tokens == 0) - 1]
-                n = np.bincount(grams.tokens, learnt)[1:].astype(np.int64)[grams.places]
-                starts = np.flatnonzero(_runs(grams.part))
+                learnt = learnt[np.cumsum(grams.tokens == 0, dtype=np.int32) - 1]
+                n = np.bincount(grams.tokens[learnt], minlength=len(grams.places) + 1)[1:][grams.places]
                 rows = [
-                    (int(grams.part[a]), block["block"][0].as_py(), pack_steps(grams.key[a:b]), pack_steps(grams.ids[grams.last[a:b]]),
-                     pack(n[a:b]), pack_levels(grams.p[a:b]))
-                    for a, b in zip(starts, np.r_[starts[1:], len(n)])
+                    (part, block["block"][0].as_py(), pack_steps(grams.keys(mine)), pack_steps(grams.ids[grams.last[mine]]),
+                     pack(n[mine]), pack_levels(grams.levels, np.where(n[mine] > 0, grams.level[grams.last[mine]], 0)))
+                    for part, mine in grams.parts
                 ]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], [c.split()[0] for c in QUESTIONS.split(", ")])
 
@@ -331,9 +375,16 @@ def _settle(
     """Blocks with the counts and probabilities of this order, and their scores so far."""
 
     def settle(block: pa.Table, answers: pa.Table) -> pa.Table:
-        grams, answers = Grams(block, order, parts, hot), answers.sort_by("part")
+        grams = Grams(block, order, parts, hot)
         n, p = np.zeros(len(grams.places) + 1, np.int64), np.ones(len(grams.places) + 1)
-        n[1 + grams.places], p[1 + grams.places] = refine(grams, answers, order, sums)
+        ids = None if done else np.zeros(len(n), np.int64)
+        where = {part: i for i, part in enumerate(answers["part"].to_pylist())}
+        for part, mine in grams.parts:
+            # One part at a time, as the answers unpacked take much room.
+            answer, at = answers.slice(where[part], 1).to_pylist()[0], 1 + grams.places[mine]
+            n[at], p[at] = refine(grams, mine, answer, order, sums)
+            if not done:
+                ids[at] = 1 + part + parts * unpack(answer["ids"])
         starts = np.flatnonzero(grams.tokens == 0)
         by_text = lambda values: np.add.reduceat(values[grams.tokens], starts)
         doc_id, held, n_tokens, n_known, base, _ = grams.scores.flatten()
@@ -344,13 +395,11 @@ def _settle(
         scores = _scores(doc_id, held, n_tokens, n_known, base, by_text(np.log10(p)))
         if done:
             return _block(block["block"][0].as_py(), scores, b"", b"", b"", b"")
-        ids = np.zeros(len(n), np.int64)
-        ids[1 + grams.places] = _column(answers, "ids")
         # Frequent n-grams have small ids. Numbered in that order, all columns take less room.
-        order_of_ids, number = np.argsort(ids), np.empty(len(ids), np.int64)
+        order_of_ids, number = np.argsort(ids), np.empty(len(ids), np.int32)
         number[order_of_ids] = np.arange(len(ids))
         ids, n, p = ids[order_of_ids], n[order_of_ids], p[order_of_ids]
-        return _block(block["block"][0].as_py(), scores, pack(number[grams.tokens]), pack_steps(ids), pack(n), pack_levels(p))
+        return _block(block["block"][0].as_py(), scores, pack(number[grams.tokens]), pack_steps(ids), pack(n), pack_levels(*np.unique(p, return_inverse=True)))
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(settle, BLOCKS)
 

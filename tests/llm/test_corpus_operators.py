@@ -9,6 +9,7 @@ import math
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -230,6 +231,18 @@ def test_language_model(docs, order, monkeypatch):
             assert math.isclose(sum(chance((*gram[:-1], w)) for w in [*vocabulary, "\r"]), 1, rel_tol=1e-9)
 
 
+def test_language_model_memory(docs):
+    # Made-up text in which most word pairs differ.
+    text = " ".join(str(random.randrange(20_000)) for _ in range(200_000))
+    blocks = language_model.number_words(docs.sparkSession.createDataFrame([(1, text)], "doc_id long, text string"))
+    block = blocks.toArrow()
+    tracemalloc.start()
+    language_model.Grams(block, 2, 50, 1e9)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 55 * 200_000, peak / 200_000
+
+
 def test_base_scores(docs):
     words = {i: re.findall("[^\x20\x09-\x0D]+", lower(t)) + [" "] for i, t, *_ in ROWS}
     got = by_id(language_model.score_texts(docs))
