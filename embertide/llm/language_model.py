@@ -6,13 +6,14 @@ shorter one. The orders are worked off from the shortest: each refines the
 probabilities that the one before found.
 
 Texts are kept as numbers, in blocks of documents. A block asks for each of its
-distinct n-grams once. The questions meet in stored tables partitioned by
-context, where the n-grams are counted, and the counts go back to the blocks.
+distinct n-grams once, unless it can tell the answer from what it knows of the
+context. The questions meet in stored tables partitioned by context, where the
+n-grams are counted, and the counts go back to the blocks.
 """
 
 from __future__ import annotations
 
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -33,7 +34,7 @@ LARGEST = np.iinfo(np.int64).max
 END = b" "
 
 # Text in a block and tokens counted at once; both bound the memory of a task.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 TOKENS_PER_PART = 1_000_000
 # Followers of a context with more than this share of all tokens are dealt over
 # all parts. At most 1000 contexts have one.
@@ -41,9 +42,10 @@ HOT_SHARE = 0.001
 
 # In a block, token 0 stands before each text, in every order. ``ids`` name the
 # other n-grams across blocks, ``seen`` and ``p`` are their count and probability.
+# Counts (``seen`` and ``n``) are doubled; the last bit is set if held-out texts have the n-gram.
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 BLOCKS = f"block long, scores array<struct<{SCORES.replace(' ', ':').replace(',:', ',')}>>, tokens binary, ids binary, seen binary, p binary"
-QUESTIONS = "part long, block long, context binary, id binary, n binary, p binary"
+QUESTIONS = "part long, block long, context binary, id binary, n binary, p binary, single long"
 ANSWERS = "part long, block long, n binary, ids binary, having binary, shorter binary, sums array<array<double>>"
 
 
@@ -178,32 +180,44 @@ def good_turing(having: np.ndarray) -> np.ndarray:
 
 
 class Grams:
-    """The distinct n-grams of a block, in the order in which it asks for them."""
+    """The distinct n-grams of a block, in the order in which it asks for them.
+
+    It doesn't ask about those in ``known``. Their context was either never learnt
+    from, or once in this block and is in no held-out text. So its only follower
+    was learnt from once, too, and no other block has it.
+    """
 
     def __init__(self, block: pa.Table, order: int, parts: int, hot: float):
         self.scores, self.n_parts = block["scores"][0].values, parts
         self.ids, self.seen = _column(block, "ids", unpack_steps), _column(block, "seen")
+        self.tested = self.seen & 1 > 0
+        self.seen >>= 1
+        # All texts have the place before them.
+        self.tested[0] = True
         tokens = unpack(block["tokens"][0].as_py(), "i4")
-        pairs = tokens.astype(np.int64)
+        pairs, bits = tokens.astype(np.int64), int(tokens.max()).bit_length()
         if order > 1:
-            pairs.view("i4")[3::2] = tokens[:-1]
+            pairs[1:] |= tokens[:-1].astype(np.int64) << bits
         # The place before each text sorts first and stays number 0.
         pairs[tokens == 0] = -1
         del tokens
-        places = np.argsort(pairs)
-        pairs = pairs[places]
+        pairs, places = _sorted(pairs)
         new = _runs(pairs)
         self.tokens = np.empty(len(places), np.int32)
         self.tokens[places] = np.cumsum(new, dtype=np.int32) - 1
         del places
         pairs = pairs[new][1:]
-        context, last = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+        context, last = (pairs >> bits).astype(np.int32), (pairs & (1 << bits) - 1).astype(np.int32)
         del pairs, new
         self.spread = (self.seen > hot) | (np.arange(len(self.seen)) == 0)
+        asked = (self.spread | (self.seen + self.tested > 1))[context]
+        self.size, self.known = 1 + len(asked), np.flatnonzero(~asked).astype(np.int32)
+        self.known_n, self.known_last = self.seen[context[self.known]], last[self.known]
+        places, context, last = np.flatnonzero(asked).astype(np.int32), context[asked], last[asked]
         part = np.mod(self.ids, parts).astype(np.min_scalar_type(parts))[np.where(self.spread[context], last, context)]
         # Tokens are numbered in order of their ids, so in each part a context's followers are in order, too.
-        self.places = np.argsort(part, kind="stable").astype(np.int32)
-        self.context, self.last = context[self.places], last[self.places]
+        by_part = np.argsort(part, kind="stable")
+        self.places, self.context, self.last = places[by_part], context[by_part], last[by_part]
         ends = np.cumsum(np.bincount(part, minlength=parts)).tolist()
         self.parts = [(i, slice(a, b)) for i, (a, b) in enumerate(zip([0, *ends], ends)) if b > a]
         self.levels, self.level = unpack_levels(block["p"][0].as_py())
@@ -223,6 +237,21 @@ def _runs(*columns: np.ndarray) -> np.ndarray:
     return np.r_[True, np.logical_or.reduce([c[1:] != c[:-1] for c in columns])]
 
 
+def _sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers, from -1 on, in order, and their places.
+
+    Sorting each together with its place is several times faster than ``argsort``.
+    """
+    bits = len(values).bit_length()
+    if int(values.max()) >> 63 - bits:
+        places = np.argsort(values)
+        return values[places], places
+    both = values << bits
+    both |= np.arange(len(values))
+    both.sort()
+    return both >> bits, both & (1 << bits) - 1
+
+
 def _sorted_places(context: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Places of the rows in order of context and last, from runs of equal contexts."""
     starts = _runs(context)
@@ -233,6 +262,25 @@ def _sorted_places(context: np.ndarray, last: np.ndarray) -> np.ndarray:
     return np.argsort(nth[np.cumsum(starts) - 1] << free | last)
 
 
+def ask_grams(block: pa.Table, order: int, parts: int, hot: float) -> pa.RecordBatch:
+    """What a block asks about its n-grams, a row for each part."""
+    grams = Grams(block, order, parts, hot)
+    learnt = ~np.array(grams.scores.field("held_out").to_pylist(), bool)
+    learnt = learnt[np.cumsum(grams.tokens == 0, dtype=np.int32) - 1]
+    n = np.bincount(grams.tokens[learnt], minlength=grams.size) << 1
+    n[grams.tokens[~learnt]] |= 1
+    n = n[1 + grams.places]
+    level = np.where((n > 1) & grams.tested[grams.context], grams.level[grams.last], 0)
+    del learnt, grams.tokens
+    single = chain([int(grams.known_n.sum())], repeat(0))
+    rows = [
+        (part, block["block"][0].as_py(), pack_steps(grams.keys(mine)), pack_steps(grams.ids[grams.last[mine]]),
+         pack(n[mine]), pack_levels(grams.levels, level[mine]), next(single))
+        for part, mine in grams.parts
+    ]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], [c.split()[0] for c in QUESTIONS.split(", ")])
+
+
 def count_grams(questions: pa.Table, parts: int, name: bool = True) -> pa.Table:
     """Counts of the n-grams of one part, returned to each block that asks.
 
@@ -251,14 +299,19 @@ def count_grams(questions: pa.Table, parts: int, name: bool = True) -> pa.Table:
     gram = np.empty(len(order), np.int32)
     gram[order] = np.cumsum(new, dtype=np.int32) - 1
     n = _column(questions, "n")
+    tested = gram[n & 1 > 0]
+    n >>= 1
     total = np.bincount(gram, n).astype(np.int64)
+    told = total << 1
+    told[tested] |= 1
+    del tested
     if name:
         rank = np.empty(len(total), np.int32)
         rank[np.argsort(np.iinfo("u2").max - np.minimum(total, np.iinfo("u2").max).astype("u2"), kind="stable")] = np.arange(len(total))
 
     keys = context[order][new]
     first = _runs(keys)
-    # Probabilities come only with n-grams learnt from; nothing else needs them.
+    # Probabilities come only with n-grams learnt from in contexts that held-out texts have; nothing else needs them.
     p, shorter = _column(questions, "p", lambda x: np.take(*unpack_levels(x))), np.zeros(len(total))
     shorter[gram[n > 0]] = p[n > 0]
     del n, p, order, new
@@ -267,7 +320,10 @@ def count_grams(questions: pa.Table, parts: int, name: bool = True) -> pa.Table:
     facts = np.stack([np.add.reduceat(f, np.flatnonzero(first), dtype=float) for f in facts], axis=1)
     nth = np.cumsum(first) - 1
     spread = keys[first] < 0
-    sums = [[0.0, *facts.sum(axis=0)], *np.column_stack([keys[first], facts])[spread].tolist()]
+    everything = facts.sum(axis=0)
+    # N-grams learnt from once that no block had to ask about.
+    everything[:3] += sum(questions["single"].to_pylist())
+    sums = [[0.0, *everything], *np.column_stack([keys[first], facts])[spread].tolist()]
 
     rows, end = [], 0
     for block, size in zip(questions["block"].to_pylist(), sizes):
@@ -280,21 +336,24 @@ def count_grams(questions: pa.Table, parts: int, name: bool = True) -> pa.Table:
         about[whole, -1] = 0
         having = about[:, 2 : 2 + DISCOUNTED].astype(np.int64)
         having[whole, 0], having[whole, 1:] = having[whole].any(axis=1), 0
-        rows.append((part, block, pack(total[gram[mine]]), pack(rank[gram[mine]]) if name else None, pack(having.T.ravel()), pack(about[:, -1]), None))
+        rows.append((part, block, pack(told[gram[mine]]), pack(rank[gram[mine]]) if name else None, pack(having.T.ravel()), pack(about[:, -1]), None))
     rows.append((part, None, None, None, None, None, sums))
     kinds = [pa.int64()] * 2 + [pa.binary()] * 4 + [pa.list_(pa.list_(pa.float64()))]
     names = [c.split()[0] for c in ANSWERS.split(", ")]
     return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
 
-def refine(grams: Grams, mine: slice, answer: dict, order: int, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def refine(
+    grams: Grams, mine: slice, answer: dict, order: int, sums: np.ndarray, discounts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Counts and probabilities of a block's n-grams in one part, in the order of asking.
 
     In every context, probabilities sum to one over the known words and one
     unknown word. A context whose followers all keep their whole count gives
     the rest of the vocabulary the share of one more token.
     """
-    n, key = unpack(answer["n"]), grams.keys(mine)
+    told, key = unpack(answer["n"]), grams.keys(mine)
+    n = told >> 1
     first = _runs(key)
     key, total = key[first], grams.seen[grams.context[mine][first]].astype(float)
     having, shorter = unpack(answer["having"]).reshape(DISCOUNTED, -1).T.astype(float), unpack(answer["shorter"], "f8")
@@ -303,14 +362,13 @@ def refine(grams: Grams, mine: slice, answer: dict, order: int, sums: np.ndarray
     total[spread], having[spread], shorter[spread] = (
         sums[at[spread], 1], sums[at[spread], 3 : 3 + DISCOUNTED], sums[at[spread], -1]
     )
-    discounts = good_turing(sums[sums[:, 0] == 0][0, 3:-1])
     small = np.arange(1, DISCOUNTED + 1)
     kept = total - having @ (small * (1 - discounts))
     whole = total + (kept >= total)
     weight = (1 - kept / whole) / (1 - (shorter if order > 1 else 0))
     run = np.cumsum(first) - 1
     factor = np.r_[0, discounts, 1][np.minimum(n, DISCOUNTED + 1)]
-    return n, np.where(n > 0, n * factor / whole[run], weight[run] * grams.levels[grams.level[grams.last[mine]]])
+    return told, np.where(n > 0, n * factor / whole[run], weight[run] * grams.levels[grams.level[grams.last[mine]]])
 
 
 def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
@@ -351,17 +409,7 @@ def _ask(blocks: DataFrame, order: int, parts: int, hot: float, name: bool) -> D
     def ask(batches):
         for batch in batches:
             for i in range(len(batch)):
-                block = pa.Table.from_batches([batch.slice(i, 1)])
-                grams = Grams(block, order, parts, hot)
-                learnt = ~np.array(grams.scores.field("held_out").to_pylist(), bool)
-                learnt = learnt[np.cumsum(grams.tokens == 0, dtype=np.int32) - 1]
-                n = np.bincount(grams.tokens[learnt], minlength=len(grams.places) + 1)[1:][grams.places]
-                rows = [
-                    (part, block["block"][0].as_py(), pack_steps(grams.keys(mine)), pack_steps(grams.ids[grams.last[mine]]),
-                     pack(n[mine]), pack_levels(grams.levels, np.where(n[mine] > 0, grams.level[grams.last[mine]], 0)))
-                    for part, mine in grams.parts
-                ]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], [c.split()[0] for c in QUESTIONS.split(", ")])
+                yield ask_grams(pa.Table.from_batches([batch.slice(i, 1)]), order, parts, hot)
 
     def tally(questions: pa.Table) -> pa.Table:
         return count_grams(questions, parts, name)
@@ -376,30 +424,45 @@ def _settle(
 
     def settle(block: pa.Table, answers: pa.Table) -> pa.Table:
         grams = Grams(block, order, parts, hot)
-        n, p = np.zeros(len(grams.places) + 1, np.int64), np.ones(len(grams.places) + 1)
-        ids = None if done else np.zeros(len(n), np.int64)
+        discounts = good_turing(sums[sums[:, 0] == 0][0, 3:-1])
+        n, p = np.zeros(grams.size, np.int64), np.ones(grams.size)
+        # Those not learnt are in a held-out text, the others in none.
+        n[1 + grams.known] = np.where(grams.known_n > 0, 2, 1)
+        p[1 + grams.known] = np.where(grams.known_n > 0, discounts[0], grams.levels[grams.level[grams.known_last]])
+        # No longer n-gram with a known one is asked about, so these need no ids of their own.
+        ids = None if done else np.full(len(n), 1 + parts * (1 + np.iinfo(np.int32).max))
         where = {part: i for i, part in enumerate(answers["part"].to_pylist())}
         for part, mine in grams.parts:
             # One part at a time, as the answers unpacked take much room.
             answer, at = answers.slice(where[part], 1).to_pylist()[0], 1 + grams.places[mine]
-            n[at], p[at] = refine(grams, mine, answer, order, sums)
+            n[at], p[at] = refine(grams, mine, answer, order, sums, discounts)
             if not done:
                 ids[at] = 1 + part + parts * unpack(answer["ids"])
-        starts = np.flatnonzero(grams.tokens == 0)
-        by_text = lambda values: np.add.reduceat(values[grams.tokens], starts)
-        doc_id, held, n_tokens, n_known, base, _ = grams.scores.flatten()
+        tokens, (doc_id, held, n_tokens, n_known, base, _) = grams.tokens, grams.scores.flatten()
+        # The rest of it takes more room than what follows needs.
+        del grams
+        starts = np.flatnonzero(tokens == 0)
+        by_text = lambda values: np.add.reduceat(values[tokens], starts)
         if order == 1:
             _, total, types, *_ = sums[-1]
-            n_known = by_text((n > 0).astype(np.int64))
-            base = by_text(np.r_[0, np.log10((n[1:] + 1) / (total + types + 1))])
+            n_known = by_text((n > 1).astype(np.int64))
+            base = by_text(np.r_[0, np.log10(((n[1:] >> 1) + 1) / (total + types + 1))])
         scores = _scores(doc_id, held, n_tokens, n_known, base, by_text(np.log10(p)))
         if done:
             return _block(block["block"][0].as_py(), scores, b"", b"", b"", b"")
+        ids[0] = 0
         # Frequent n-grams have small ids. Numbered in that order, all columns take less room.
-        order_of_ids, number = np.argsort(ids), np.empty(len(ids), np.int32)
+        (ids, order_of_ids), number = _sorted(ids), np.empty(len(ids), np.int32)
         number[order_of_ids] = np.arange(len(ids))
-        ids, n, p = ids[order_of_ids], n[order_of_ids], p[order_of_ids]
-        return _block(block["block"][0].as_py(), scores, pack(number[grams.tokens]), pack_steps(ids), pack(n), pack_levels(*np.unique(p, return_inverse=True)))
+        tokens, n, p = number[tokens], n[order_of_ids], p[order_of_ids]
+        # The next order needs probabilities only of what follows an n-gram that held-out texts have.
+        tested, used = n & 1 > 0, np.zeros(len(n), bool)
+        tested[0] = used[0] = True
+        used[tokens[1:][tested[tokens[:-1]]]] = True
+        levels, level = np.unique(p[used], return_inverse=True)
+        nth = np.zeros(len(n), np.int32)
+        nth[used] = level
+        return _block(block["block"][0].as_py(), scores, pack(tokens), pack_steps(ids), pack(n), pack_levels(levels, nth))
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(settle, BLOCKS)
 

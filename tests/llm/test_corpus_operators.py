@@ -10,6 +10,7 @@ import random
 import re
 import time
 import tracemalloc
+import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -231,6 +232,19 @@ def test_language_model(docs, order, monkeypatch):
             assert math.isclose(sum(chance((*gram[:-1], w)) for w in [*vocabulary, "\r"]), 1, rel_tol=1e-9)
 
 
+def test_language_model_scores_runs_of_unknown_words(spark):
+    # Made-up texts: of those held out, every other run of words was never learnt from.
+    held = {i for i in range(80) if zlib.crc32(str(i).encode()) % 7 == 2}
+    word = lambda i, k: f"new{random.randrange(30)}" if i in held and k // 5 % 2 else f"w{int(random.paretovariate(0.5)) % 400}"
+    words = {i: [word(i, k) for k in range(60)] + [" "] for i in range(80)}
+    frame = spark.createDataFrame([(i, " ".join(w[:-1])) for i, w in words.items()], "doc_id long, text string")
+    chance, _ = katz([w for i, w in words.items() if i not in held], 3)
+    for r in language_model.score_texts(frame).collect():
+        padded = ["\n"] * 2 + words[r.doc_id]
+        score = sum(math.log10(chance(tuple(padded[k : k + 3]))) for k in range(len(padded) - 2))
+        assert math.isclose(r.score, score, rel_tol=1e-9)
+
+
 def test_language_model_memory(docs):
     # Made-up text in which most word pairs differ.
     text = " ".join(str(random.randrange(20_000)) for _ in range(200_000))
@@ -243,6 +257,19 @@ def test_language_model_memory(docs):
     assert peak < 55 * 200_000, peak / 200_000
 
 
+def test_language_model_asks_only_what_a_block_cannot_know(docs):
+    # Made-up text: 300 words that occur once, then 100 that occur twice.
+    text = " ".join(map(str, [*range(400), *range(399, 299, -1)]))
+    blocks = language_model.number_words(docs.sparkSession.createDataFrame([(1, text)], "doc_id long, text string"))
+    block = blocks.toArrow()
+    seen = np.bincount(language_model.unpack(block["tokens"][0].as_py(), "i4")) << 1
+    block = block.set_column(block.column_names.index("seen"), "seen", [[language_model.pack(seen)]])
+    questions = language_model.ask_grams(block, 2, 3, 1e9)
+    # The first word and, for each word that occurs twice, what follows it; 399 follows itself.
+    assert sum(language_model.packed_size(x.as_py()) for x in questions["n"]) == 1 + 200
+    assert sum(questions["single"].to_pylist()) == 300
+
+
 def test_base_scores(docs):
     words = {i: re.findall("[^\x20\x09-\x0D]+", lower(t)) + [" "] for i, t, *_ in ROWS}
     got = by_id(language_model.score_texts(docs))
